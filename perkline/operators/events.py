@@ -20,13 +20,13 @@ def restrict_to_known(df: DataFrame, parent: DataFrame, keys: Sequence[str]) ->
     for k in keys:
         known = known.where(F.col(k).isNotNull())
     known = known.distinct()
-    return df.join(known, list(keys), "left_semi")
+    return df.join(known, list(keys), "left_semi").select(*df.columns)
 
 
 def drop_known(df: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The complement of ``restrict_to_known``: rows whose keys have no parent."""
     known = parent.select(*keys).distinct()
-    return df.join(known, list(keys), "left_anti")
+    return df.join(known, list(keys), "left_anti").select(*df.columns)
 
 
 def unify_events(frames: Mapping[str, DataFrame] | Sequence[DataFrame],

@@ -11,7 +11,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkline.plans import partner, timelines
+from perkline.plans import activity, api, errors, finance, funnel, partner, timelines, vouchers
+from perkline.sources import quality
+from perkline.sources.schemas import SOURCE_NAMES
+from perkline.sources.staging import unknown_user_rows
 from perkline.settings import DEPLOYMENT, ReportSettings
 from perkline.sources.staging import SourceTables
 
@@ -60,3 +63,107 @@ class ReportBuilder:
     @cached_property
     def partner_daily_kpis(self) -> DataFrame:
         return partner.partner_daily_kpis(self.partner_user_snapshot, self.partner_card_holders)
+
+    # activity
+    @cached_property
+    def transactions_enriched(self) -> DataFrame:
+        return activity.transactions_enriched(self.src.transactions, self.src.loyalty_cards, self.user_brands)
+
+    @cached_property
+    def user_registrations_daily(self) -> DataFrame:
+        return activity.user_registrations_daily(self.src.user_events)
+
+    @cached_property
+    def user_transaction_recency(self) -> DataFrame:
+        return activity.user_transaction_recency(self.src.user_events, self.src.transactions, self.settings.as_of)
+
+    @cached_property
+    def card_link_outcomes(self) -> DataFrame:
+        return activity.card_link_outcomes(self.src.card_adds, self.src.card_removals)
+
+    # finance
+    @cached_property
+    def revenue_active_members(self) -> DataFrame:
+        return finance.revenue_active_members(self.src.transactions, self.src.user_events,
+                                              self.settings.partner_channel)
+
+    @cached_property
+    def approx_monthly_active_members(self) -> DataFrame:
+        return finance.approx_monthly_active_members(self.src.transactions, self.src.user_events,
+                                                     self.settings.partner_channel)
+
+    @cached_property
+    def revenue_new_cards(self) -> DataFrame:
+        return finance.revenue_new_cards(self.src.card_adds, self.settings.partner_channel)
+
+    @cached_property
+    def monthly_spend_by_plan(self) -> DataFrame:
+        return finance.monthly_spend_by_plan(self.src.transactions)
+
+    # api
+    @cached_property
+    def api_response_histogram(self) -> DataFrame:
+        return api.api_response_histogram(self.src.api_calls, self.src.calendar,
+                                          self.settings.partner_api_channel, self.settings.as_of)
+
+    @cached_property
+    def api_latency_quantiles(self) -> DataFrame:
+        return api.api_latency_quantiles(self.src.api_calls)
+
+    # card status errors
+    @cached_property
+    def card_errors(self) -> DataFrame:
+        return errors.card_errors(self.src.status_changes, self.src.loyalty_cards, self.src.status_lookup,
+                                  self.user_brands)
+
+    @cached_property
+    def error_resolution_daily(self) -> DataFrame:
+        return errors.error_resolution_daily(self.card_errors)
+
+    @cached_property
+    def status_change_owner(self) -> DataFrame:
+        return errors.status_change_owner(self.src.status_changes, self.src.card_ownership)
+
+    # card-add funnel
+    @cached_property
+    def card_add_episodes(self) -> DataFrame:
+        return funnel.card_add_episodes(self.src.card_adds)
+
+    @cached_property
+    def retry_funnel(self) -> DataFrame:
+        return funnel.retry_funnel(self.src.card_adds, self.settings.partner_channel, self.settings.excluded_plans)
+
+    # vouchers
+    @cached_property
+    def voucher_attribution(self) -> DataFrame:
+        return vouchers.voucher_attribution(self.src.vouchers, self.src.card_ownership, self.src.loyalty_cards)
+
+    @cached_property
+    def voucher_pseudonymised(self) -> DataFrame:
+        return vouchers.voucher_pseudonymised(self.voucher_attribution, self.user_brands,
+                                              self.settings.brand_channel)
+
+    @cached_property
+    def voucher_redemption_summary(self) -> DataFrame:
+        return vouchers.voucher_redemption_summary(self.src.vouchers, self.src.loyalty_cards)
+
+    @cached_property
+    def card_ownership_on_date(self) -> DataFrame:
+        return vouchers.card_ownership_on_date(self.src.card_ownership, self.settings.ownership_instant)
+
+    # data checks
+    @cached_property
+    def validate_sources(self) -> DataFrame:
+        return quality.validate_sources({n: self.src.raw(n) for n in SOURCE_NAMES})
+
+    @cached_property
+    def reconcile_receipt_totals(self) -> DataFrame:
+        return quality.reconcile_receipt_totals(self.src.raw("transactions").select("transaction_id", "spend_amount"),
+                                                self.src.receipt_lines)
+
+    @cached_property
+    def unknown_user_rows(self) -> DataFrame:
+        ue = self.src.user_events
+        return (unknown_user_rows(self.src.raw("card_adds"), ue, "card_adds")
+                .unionByName(unknown_user_rows(self.src.raw("card_removals"), ue, "card_removals"))
+                .unionByName(unknown_user_rows(self.src.raw("transactions"), ue, "transactions")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perkline.plans.builder import ReportBuilder
+from perkline.sources.staging import SourceTables
 
 
 def _open(spark: SparkSession, source_dir: str) -> ReportBuilder:
@@ -46,3 +47,141 @@ def partner_card_holders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partner_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return _open(spark, source_dir).partner_daily_kpis
+
+
+def transactions_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).transactions_enriched
+
+
+def user_registrations_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).user_registrations_daily
+
+
+def user_transaction_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).user_transaction_recency
+
+
+def card_link_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).card_link_outcomes
+
+
+def revenue_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).revenue_active_members
+
+
+def approx_monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).approx_monthly_active_members
+
+
+def revenue_new_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).revenue_new_cards
+
+
+def monthly_spend_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).monthly_spend_by_plan
+
+
+def api_response_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).api_response_histogram
+
+
+def api_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).api_latency_quantiles
+
+
+def card_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).card_errors
+
+
+def error_resolution_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).error_resolution_daily
+
+
+def status_change_owner(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).status_change_owner
+
+
+def card_add_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).card_add_episodes
+
+
+def retry_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).retry_funnel
+
+
+def voucher_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).voucher_attribution
+
+
+def voucher_pseudonymised(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).voucher_pseudonymised
+
+
+def voucher_redemption_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).voucher_redemption_summary
+
+
+def card_ownership_on_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).card_ownership_on_date
+
+
+def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).validate_sources
+
+
+def reconcile_receipt_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).reconcile_receipt_totals
+
+
+def unknown_user_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).unknown_user_rows
+
+
+# staged sources
+
+def stage_user_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).user_events
+
+
+def stage_card_adds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).card_adds
+
+
+def stage_card_removals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).card_removals
+
+
+def stage_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).transactions
+
+
+def stage_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).status_changes
+
+
+def stage_vouchers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).vouchers
+
+
+def stage_loyalty_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).loyalty_cards
+
+
+def stage_card_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).card_ownership
+
+
+def stage_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).calendar
+
+
+def stage_api_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).api_calls
+
+
+def stage_status_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).status_lookup
+
+
+def stage_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceTables(spark, source_dir).users

@@ -89,3 +89,20 @@ def join_journey_events(card_adds: DataFrame, card_removals: DataFrame) -> DataF
 
 def link_journey_events(card_adds: DataFrame, card_removals: DataFrame) -> DataFrame:
     return journey_events(card_adds, card_removals, LINK_AUTH_TYPES)
+
+
+_JOURNEY_SQL = """
+WITH ue AS (SELECT * FROM user_events WHERE event_type IS NOT NULL),
+known AS (SELECT DISTINCT user_id FROM ue),
+adds AS (SELECT * FROM card_adds WHERE user_id IN (SELECT user_id FROM known)),
+rems AS (SELECT * FROM card_removals WHERE user_id IN (SELECT user_id FROM known)),
+j AS (SELECT * FROM adds WHERE auth_type IN ({types}))
+SELECT DISTINCT * FROM (
+  SELECT event_id, event_date_time, event_type, loyalty_card_id, channel, user_id FROM j
+  UNION ALL
+  SELECT r.event_id, r.event_date_time, 'REMOVED', r.loyalty_card_id, r.channel, r.user_id FROM rems r
+  WHERE EXISTS (SELECT 1 FROM j WHERE j.loyalty_card_id = r.loyalty_card_id AND j.channel = r.channel
+                AND j.user_id = r.user_id))
+"""
+JOIN_JOURNEY_EVENTS_SQL = _JOURNEY_SQL.format(types="'JOIN', 'REGISTER'")
+LINK_JOURNEY_EVENTS_SQL = _JOURNEY_SQL.format(types="'AUTH', 'ADD AUTH'")

@@ -170,3 +170,18 @@ class SourceTables:
     @cached_property
     def users(self) -> DataFrame:
         return stage_users(self.user_events)
+
+
+# DuckDB statements stating each staged source over the raw tables.
+_KNOWN_USERS = "(SELECT user_id FROM user_events WHERE event_type IS NOT NULL)"
+STAGE_USER_EVENTS_SQL = "SELECT * FROM user_events WHERE event_type IS NOT NULL"
+STAGE_CARD_ADDS_SQL = f"SELECT * FROM card_adds WHERE user_id IN {_KNOWN_USERS}"
+STAGE_CARD_REMOVALS_SQL = f"SELECT * FROM card_removals WHERE user_id IN {_KNOWN_USERS}"
+STAGE_TRANSACTIONS_SQL = f"SELECT * FROM transactions WHERE user_id IN {_KNOWN_USERS}"
+STAGE_STATUS_CHANGES_SQL = "SELECT * FROM status_changes"
+STAGE_VOUCHERS_SQL = "SELECT * FROM vouchers"
+STAGE_LOYALTY_CARDS_SQL = "SELECT * FROM loyalty_cards"
+STAGE_CARD_OWNERSHIP_SQL = "SELECT * FROM card_ownership"
+STAGE_CALENDAR_SQL = "SELECT * FROM calendar"
+STAGE_API_CALLS_SQL = "SELECT * FROM api_calls"
+STAGE_STATUS_LOOKUP_SQL = "SELECT * FROM status_lookup"
