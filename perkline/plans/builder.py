@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkline.plans import activity, api, errors, finance, funnel, partner, timelines, vouchers
+from perkline.plans import activity, api, errors, finance, funnel, journeys, partner, timelines, vouchers
 from perkline.sources import quality
 from perkline.sources.schemas import SOURCE_NAMES
 from perkline.sources.staging import unknown_user_rows
@@ -167,3 +167,24 @@ class ReportBuilder:
         return (unknown_user_rows(self.src.raw("card_adds"), ue, "card_adds")
                 .unionByName(unknown_user_rows(self.src.raw("card_removals"), ue, "card_removals"))
                 .unionByName(unknown_user_rows(self.src.raw("transactions"), ue, "transactions")))
+
+    # card journeys
+    @cached_property
+    def card_journey_daily(self) -> DataFrame:
+        return journeys.card_journey_daily(self.src.card_adds, self.src.card_removals, self.src.loyalty_cards,
+                                           self.user_brands)
+
+    @cached_property
+    def card_journey_snapshot(self) -> DataFrame:
+        return journeys.card_journey_snapshot(self.join_journey_events, self.link_journey_events,
+                                              self.src.loyalty_cards, self.user_brands, self.src.calendar,
+                                              self.settings.as_of)
+
+    @cached_property
+    def card_journey_combined(self) -> DataFrame:
+        return journeys.card_journey_combined(self.card_journey_daily, self.card_journey_snapshot)
+
+    @cached_property
+    def card_holders_running(self) -> DataFrame:
+        return journeys.card_holders_running(self.src.user_events, self.src.card_adds, self.src.card_removals,
+                                             self.user_brands, self.src.calendar)

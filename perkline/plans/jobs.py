@@ -137,6 +137,22 @@ def unknown_user_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return _open(spark, source_dir).unknown_user_rows
 
 
+def card_journey_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).card_journey_daily
+
+
+def card_journey_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).card_journey_snapshot
+
+
+def card_journey_combined(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).card_journey_combined
+
+
+def card_holders_running(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).card_holders_running
+
+
 # staged sources
 
 def stage_user_events(spark: SparkSession, source_dir: str) -> DataFrame:
