@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkline.plans import activity, api, errors, finance, funnel, journeys, partner, timelines, vouchers
+from perkline.plans import activity, api, errors, finance, funnel, journeys, partner, timelines, user_status, vouchers
 from perkline.sources import quality
 from perkline.sources.schemas import SOURCE_NAMES
 from perkline.sources.staging import unknown_user_rows
@@ -188,3 +188,38 @@ class ReportBuilder:
     def card_holders_running(self) -> DataFrame:
         return journeys.card_holders_running(self.src.user_events, self.src.card_adds, self.src.card_removals,
                                              self.user_brands, self.src.calendar)
+
+    # activity statuses
+    @cached_property
+    def user_timeline(self) -> DataFrame:
+        s = self.src
+        return timelines.user_timeline(s.user_events, s.card_adds, s.card_removals, s.transactions,
+                                       s.loyalty_cards, self.user_brands)
+
+    @cached_property
+    def user_status_history(self) -> DataFrame:
+        return user_status.user_status_history(self.user_timeline, self.settings.as_of,
+                                               self.settings.inactivity_days)
+
+    @cached_property
+    def plan_status_history(self) -> DataFrame:
+        return user_status.plan_status_history(self.user_timeline, self.settings.as_of,
+                                               self.settings.inactivity_days)
+
+    @cached_property
+    def user_status_snapshot(self) -> DataFrame:
+        return user_status.user_status_snapshot(self.user_status_history, self.src.calendar, self.settings.as_of,
+                                                self.settings.inactivity_days)
+
+    @cached_property
+    def plan_status_snapshot(self) -> DataFrame:
+        return user_status.plan_status_snapshot(self.plan_status_history, self.src.calendar, self.settings.as_of,
+                                                self.settings.inactivity_days)
+
+    @cached_property
+    def plan_registrations_daily(self) -> DataFrame:
+        return user_status.plan_registrations_daily(self.plan_status_history)
+
+    @cached_property
+    def user_status_on_date(self) -> DataFrame:
+        return user_status.user_status_on_date(self.user_status_history, self.settings.as_of)

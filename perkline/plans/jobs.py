@@ -153,6 +153,34 @@ def card_holders_running(spark: SparkSession, source_dir: str) -> DataFrame:
     return _open(spark, source_dir).card_holders_running
 
 
+def user_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).user_timeline
+
+
+def user_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).user_status_history
+
+
+def plan_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).plan_status_history
+
+
+def user_status_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).user_status_snapshot
+
+
+def plan_status_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).plan_status_snapshot
+
+
+def plan_registrations_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).plan_registrations_daily
+
+
+def user_status_on_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).user_status_on_date
+
+
 # staged sources
 
 def stage_user_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -106,3 +106,102 @@ SELECT DISTINCT * FROM (
 """
 JOIN_JOURNEY_EVENTS_SQL = _JOURNEY_SQL.format(types="'JOIN', 'REGISTER'")
 LINK_JOURNEY_EVENTS_SQL = _JOURNEY_SQL.format(types="'AUTH', 'ADD AUTH'")
+
+
+def lifecycle_events(user_events: DataFrame) -> DataFrame:
+    """Valid registrations and deletions of each user.
+
+    Over all of a user's typed events ordered by time and event id, a CREATED
+    becomes ``CREATE`` only if the next event is DELETED or absent, and that
+    DELETED becomes ``DELETE`` at its own time and id.  Any other CREATED or
+    DELETED is dropped, so created-refresh-deleted yields neither.
+    """
+    w = Window.partitionBy("user_id").orderBy("event_date_time", "event_id")
+    nxt = user_events.select(
+        "user_id", "event_date_time", "event_id", "event_type",
+        F.lead("event_type").over(w).alias("_next_type"),
+        F.lead("event_date_time").over(w).alias("_next_time"),
+        F.lead("event_id").over(w).alias("_next_id"),
+        F.lead(F.lit(1)).over(w).alias("_has_next"))
+    created = nxt.where((F.col("event_type") == "CREATED")
+                        & (F.col("_has_next").isNull() | (F.col("_next_type") == "DELETED")))
+    pair = F.array(
+        F.struct(F.col("event_date_time").alias("event_date_time"), F.col("event_id").alias("event_id"),
+                 F.lit("CREATE").alias("event")),
+        F.when(F.col("_next_type") == "DELETED",
+               F.struct(F.col("_next_time").alias("event_date_time"), F.col("_next_id").alias("event_id"),
+                        F.lit("DELETE").alias("event"))))
+    return (created.select("user_id", F.inline(F.filter(pair, lambda x: x.isNotNull()))))
+
+
+def user_timeline(user_events: DataFrame, card_adds: DataFrame, card_removals: DataFrame,
+                  transactions: DataFrame, cards: DataFrame, brands: DataFrame) -> DataFrame:
+    """One activity log per user: CREATE, DELETE, REFRESH, TRANSACT, LC_REGISTER and LC_REMOVE.
+
+    Card events and transactions take the plan name (as ``loyalty_plan``) and
+    company from the card dimension.  Every row is repeated per brand of its
+    user (NULL brand if none).  Finally each REFRESH is replaced by one copy per
+    LC_REGISTER of the same user and brand at a strictly earlier time, taking
+    that registration's plan; a refresh without one stays once with no plan.
+    Only refreshes are joined to registrations, and the other rows are stacked
+    back, so the timeline is never joined to itself whole.
+    """
+    cols = ["user_id", "event_date_time", "event_id"]
+    lifecycle = lifecycle_events(user_events)
+    refreshes = user_events.where(F.col("event_type") == "REFRESH").select(*cols, F.lit("REFRESH").alias("event"))
+    card_rows = unify_events([
+        transactions.select(*cols, "loyalty_card_id", F.lit("TRANSACT").alias("event")),
+        card_adds.where(F.col("event_type") == "SUCCESS").select(*cols, "loyalty_card_id",
+                                                                 F.lit("LC_REGISTER").alias("event")),
+        card_removals.select(*cols, "loyalty_card_id", F.lit("LC_REMOVE").alias("event")),
+    ])
+    card_rows = lookup(card_rows, cards, "loyalty_card_id",
+                       {"loyalty_plan_name": "loyalty_plan", "loyalty_plan_company": "loyalty_plan_company"}
+                       ).drop("loyalty_card_id")
+    others = with_brands(unify_events([lifecycle, card_rows]), brands)
+    refreshes = with_brands(refreshes, brands)
+    regs = others.where(F.col("event") == "LC_REGISTER").select(
+        F.col("user_id").alias("_ru"), F.col("brand").alias("_rb"), F.col("event_date_time").alias("_rt"),
+        F.col("loyalty_plan").alias("_rp"), F.col("loyalty_plan_company").alias("_rc"))
+    fanned = refreshes.join(regs, (F.col("user_id") == F.col("_ru")) & (F.col("brand") == F.col("_rb"))
+                            & (F.col("_rt") < F.col("event_date_time")), "left")
+    fanned = fanned.select(*cols, "event", F.col("_rp").alias("loyalty_plan"),
+                           F.col("_rc").alias("loyalty_plan_company"), "brand")
+    out = unify_events([others, fanned])
+    return out.select("user_id", "event_date_time", "event", "loyalty_plan", "loyalty_plan_company", "brand",
+                      "event_id")
+
+
+USER_TIMELINE_SQL = """
+WITH ue AS (SELECT * FROM user_events WHERE event_type IS NOT NULL),
+known AS (SELECT DISTINCT user_id FROM ue),
+adds AS (SELECT * FROM card_adds WHERE user_id IN (SELECT user_id FROM known)),
+rems AS (SELECT * FROM card_removals WHERE user_id IN (SELECT user_id FROM known)),
+txn AS (SELECT * FROM transactions WHERE user_id IN (SELECT user_id FROM known)),
+brands AS (SELECT DISTINCT user_id, brand FROM (SELECT user_id, brand FROM ue UNION ALL SELECT user_id, brand FROM adds)
+           WHERE brand IS NOT NULL AND brand <> ''),
+cd AS (SELECT user_id, event_date_time, event_id, event_type,
+              LEAD(event_type) OVER w AS nt, LEAD(event_date_time) OVER w AS ntime, LEAD(event_id) OVER w AS nid,
+              LEAD(1) OVER w AS has_next
+       FROM ue WINDOW w AS (PARTITION BY user_id ORDER BY event_date_time, event_id)),
+v AS (SELECT * FROM cd WHERE event_type = 'CREATED' AND (has_next IS NULL OR nt = 'DELETED')),
+allev AS (
+  SELECT user_id, event_date_time, 'CREATE' AS event, CAST(NULL AS VARCHAR) AS loyalty_plan,
+         CAST(NULL AS VARCHAR) AS loyalty_plan_company, event_id FROM v
+  UNION ALL SELECT user_id, ntime, 'DELETE', NULL, NULL, nid FROM v WHERE nt = 'DELETED'
+  UNION ALL SELECT user_id, event_date_time, 'REFRESH', NULL, NULL, event_id FROM ue WHERE event_type = 'REFRESH'
+  UNION ALL SELECT t.user_id, t.event_date_time, 'TRANSACT', c.loyalty_plan_name, c.loyalty_plan_company, t.event_id
+            FROM txn t LEFT JOIN loyalty_cards c ON t.loyalty_card_id = c.loyalty_card_id
+  UNION ALL SELECT a.user_id, a.event_date_time, 'LC_REGISTER', c.loyalty_plan_name, c.loyalty_plan_company, a.event_id
+            FROM adds a LEFT JOIN loyalty_cards c ON a.loyalty_card_id = c.loyalty_card_id WHERE a.event_type = 'SUCCESS'
+  UNION ALL SELECT r.user_id, r.event_date_time, 'LC_REMOVE', c.loyalty_plan_name, c.loyalty_plan_company, r.event_id
+            FROM rems r LEFT JOIN loyalty_cards c ON r.loyalty_card_id = c.loyalty_card_id),
+ab AS (SELECT a.*, b.brand FROM allev a LEFT JOIN brands b ON a.user_id = b.user_id)
+SELECT u.user_id, u.event_date_time, u.event,
+       COALESCE(u.loyalty_plan, u2.loyalty_plan) AS loyalty_plan,
+       COALESCE(u.loyalty_plan_company, u2.loyalty_plan_company) AS loyalty_plan_company,
+       u.brand, u.event_id
+FROM ab u LEFT JOIN ab u2
+  ON u.user_id = u2.user_id AND u.brand = u2.brand AND u.event = 'REFRESH' AND u2.event = 'LC_REGISTER'
+     AND u2.event_date_time < u.event_date_time
+"""
