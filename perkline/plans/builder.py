@@ -60,6 +60,11 @@ class ReportBuilder:
     def partner_card_holders(self) -> DataFrame:
         return partner.partner_card_holders(self.partner_timeline, self.src.calendar, self.settings)
 
+    @cached_property
+    def partner_card_journeys(self) -> DataFrame:
+        s = self.src
+        return partner.partner_card_journeys(s.card_adds, s.card_removals, s.loyalty_cards, s.calendar, self.settings)
+
     @cached_property
     def partner_daily_kpis(self) -> DataFrame:
         return partner.partner_daily_kpis(self.partner_user_snapshot, self.partner_card_holders)

@@ -181,6 +181,10 @@ def user_status_on_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return _open(spark, source_dir).user_status_on_date
 
 
+def partner_card_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).partner_card_journeys
+
+
 # staged sources
 
 def stage_user_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ CASES = [
     (jobs.partner_plan_snapshot, partner.PARTNER_PLAN_SNAPSHOT_SQL),
     (jobs.partner_card_holders, partner.PARTNER_CARD_HOLDERS_SQL),
     (jobs.partner_daily_kpis, partner.PARTNER_DAILY_KPIS_SQL),
+    (jobs.partner_card_journeys, partner.PARTNER_CARD_JOURNEYS_SQL),
     (jobs.transactions_enriched, activity.TRANSACTIONS_ENRICHED_SQL),
     (jobs.user_registrations_daily, activity.USER_REGISTRATIONS_DAILY_SQL),
     (jobs.user_transaction_recency, activity.USER_TRANSACTION_RECENCY_SQL),
