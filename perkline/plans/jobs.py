@@ -185,6 +185,13 @@ def partner_card_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     return _open(spark, source_dir).partner_card_journeys
 
 
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deployed run: all 22 reports stored under the session's report warehouse."""
+    from perkline.plans.refresh import full_refresh as run
+    from perkline.session import report_warehouse
+    return run(spark, source_dir, report_warehouse(spark))
+
+
 # staged sources
 
 def stage_user_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,3 +52,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+WAREHOUSE_CONF = "perkline.warehouse.dir"
+
+
+def report_warehouse(spark: SparkSession) -> str:
+    """Where stored reports go: ``perkline.warehouse.dir`` if set, else a new
+    folder under the checkpoint folder (shared storage on a cluster)."""
+    configured = spark.conf.get(WAREHOUSE_CONF, None)
+    if configured:
+        return configured
+    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex[:12]}"
