@@ -30,13 +30,15 @@ def to_intervals(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: s
                  start: str = "valid_from", end: str = "valid_to") -> DataFrame:
     """Turn events into half-open date intervals.
 
-    Per key (NULL is a value), ordered by ``order``, each row covers the days
-    from its own date up to, excluding, the next row's date; the last row's
-    interval is open (``end`` NULL).
+    Per key (NULL is a value), ordered by ``order`` (which must start with
+    ``ts``), each row covers the days from its own date up to, excluding, the
+    next row's date; the last row's interval is open (``end`` NULL).  The next
+    row is found per key and day, so one huge key does not sit in one task.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return (df.withColumn(start, F.to_date(F.col(ts)))
-              .withColumn(end, F.lead(F.col(start)).over(w)))
+    from perkline.operators.bucketed import bucketed_window
+
+    dated = df.withColumn(start, F.to_date(F.col(ts)))
+    return bucketed_window(dated, keys, order, F.col(start), leads={end: F.col(start)})
 
 
 def bounded_calendar(calendar: DataFrame, last_day: dt.date, first_day: Column | dt.date | None = None,

@@ -74,11 +74,14 @@ def episodes(df: DataFrame, keys: Sequence[str], ts: str, ends: Column, name: st
     A row's episode is the number of closing rows at or before its timestamp
     (ties included), less one if the row itself closes: rows before the first
     close and that close are episode 0, the rows after it episode 1, and so on.
-    Closing rows sharing a timestamp share one episode.
+    Closing rows sharing a timestamp share one episode.  Counted per key and
+    day with the earlier days' totals carried in, so a key shared by most rows
+    (a NULL reference) is still spread over many tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(ts))  # RANGE frame: peers included
-    closes = F.sum(F.when(ends, 1).otherwise(0)).over(w)
-    return df.withColumn(name, (closes - F.when(ends, 1).otherwise(0)).cast("long"))
+    from perkline.operators.bucketed import bucketed_window
+
+    counted = bucketed_window(df, keys, [ts], F.to_date(ts), running_counts={"_closes": ends})
+    return counted.withColumn(name, (F.col("_closes") - F.when(ends, 1).otherwise(0)).cast("long")).drop("_closes")
 
 
 def state_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], state: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.time import BOUNDARY_UNITS, boundary_diff
 from perkline.operators.events import lookup
-from perkline.operators.sequences import ordered, with_eventually
+from perkline.operators.bucketed import bucketed_window
 from perkline.operators.temporal import point_in_time_join
 from perkline.plans.timelines import with_brands
 
@@ -25,7 +25,9 @@ def card_status_sequence(status_changes: DataFrame, cards: DataFrame, lookup_tab
     facts, within (plan name, user), cards mixed.
 
     Ordered by time, then event id, then brand, which is a total order.  The
-    status lookup is a fixed code table and is broadcast.
+    status lookup is a fixed code table and is broadcast.  One card can hold a
+    large share of all changes, so the window runs per (plan, user, day) with
+    the day borders carried by ``bucketed_window``.
     """
     rows = status_changes.select("event_id", "event_date_time", "loyalty_card_id", "loyalty_plan_name",
                                  "to_status_id", "to_status", "user_id")
@@ -35,15 +37,12 @@ def card_status_sequence(status_changes: DataFrame, cards: DataFrame, lookup_tab
                                             F.col("status_type").alias("_type"),
                                             "status_group", "status_rollup"))
     rows = rows.join(codes, "to_status_id", "left")
-    keys, order = ["loyalty_plan_name", "user_id"], ["event_date_time", "event_id", "brand"]
-    w = ordered(keys, order)
-    rows = rows.select(
-        "*",
-        F.lag("to_status_id").over(w).alias("_prev_id"),
-        F.lead("_type").over(w).alias("_next_type"),
-        F.lead("event_date_time").over(w).alias("_next_time"),
-    )
-    return with_eventually(rows, keys, order, F.col("_type") == "Success", "is_resolved")
+    return bucketed_window(
+        rows, ["loyalty_plan_name", "user_id"], ["event_date_time", "event_id", "brand"],
+        F.to_date("event_date_time"),
+        lags={"_prev_id": F.col("to_status_id")},
+        leads={"_next_type": F.col("_type"), "_next_time": F.col("event_date_time")},
+        any_later={"is_resolved": F.col("_type") == "Success"})
 
 
 def card_errors(status_changes: DataFrame, cards: DataFrame, lookup_table: DataFrame,

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from perkline.operators.events import lookup, unify_events
 from perkline.operators.intervals import bounded_calendar, daily_stock
-from perkline.operators.sequences import last_per_period, ordered
+from perkline.operators.bucketed import bucketed_window
+from perkline.operators.sequences import last_per_period
 from perkline.plans.timelines import CARD_PLAN, journey_of, with_brands
 
 KEYS = ["date", "brand", "loyalty_plan_name", "loyalty_plan_company"]
@@ -68,9 +69,9 @@ def journey_states(join_events: DataFrame, link_events: DataFrame, cards: DataFr
     rows = with_brands(rows, brands)
     rows = lookup(rows, cards, "loyalty_card_id", CARD_PLAN)
     keys, order = ["journey", "loyalty_plan_name", "user_id"], ["event_date_time", "event_id", "brand"]
-    w = ordered(keys, order)
-    rows = rows.select("*", F.lead("event_date_time").over(w).alias("_next_time"),
-                       F.lag("event_type").over(w).alias("_prev_type"))
+    rows = bucketed_window(rows, keys, order, F.to_date("event_date_time"),
+                           leads={"_next_time": F.col("event_date_time")},
+                           lags={"_prev_type": F.col("event_type")})
     kept = rows.where(F.coalesce(F.col("_prev_type"), F.lit("")) != F.col("event_type"))
     kept = kept.where((F.col("event_type") != "REMOVED") | (F.col("_prev_type") != "FAILED"))
     latest = last_per_period(kept, keys, "event_date_time")
@@ -167,20 +168,23 @@ def card_holders_running(user_events: DataFrame, card_adds: DataFrame, card_remo
     """
     spans = with_brands(card_holder_spans(user_events, card_adds, card_removals), brands)
     far = F.lit(FAR_END)
-    starts = spans.groupBy(F.col("start_date").alias("date"), "brand").agg(F.count(F.lit(1)).alias("_c"))
-    ends = (spans.where(F.col("end_date") != far)
-                 .groupBy(F.col("end_date").alias("date"), "brand").agg(F.count(F.lit(1)).alias("_d")))
-    bounds = spans.agg(F.min("start_date").alias("_lo"),
-                       F.max(F.when(F.col("end_date") != far, F.col("end_date"))).alias("_hi"))
+    # one pass: each (user, brand) span emits its start day and, if finite, its end day
+    marks = spans.select("brand", F.explode(F.array(
+        F.struct(F.col("start_date").alias("date"), F.lit(1).alias("_c"), F.lit(0).alias("_d")),
+        F.when(F.col("end_date") != far,
+               F.struct(F.col("end_date").alias("date"), F.lit(0).alias("_c"), F.lit(1).alias("_d"))))).alias("m"))
+    per_day = (marks.where(F.col("m").isNotNull()).select("brand", "m.*")
+                    .groupBy("date", "brand").agg(F.sum("_c").alias("_c"), F.sum("_d").alias("_d")))
+    # per (date, brand) a start count and an end count; a brand with only ends on a day has _c = 0
+    bounds = per_day.agg(F.min(F.when(F.col("_c") > 0, F.col("date"))).alias("_lo"),
+                         F.max(F.when(F.col("_d") > 0, F.col("date"))).alias("_hi"))
     days = (calendar.select("date")
             .join(F.broadcast(bounds), (F.col("date") >= F.col("_lo")) & (F.col("date") <= F.col("_hi")))
             .select("date"))
-    records = starts.select("date", "brand").unionByName(ends.select("date", "brand")).distinct()
-    rows = (days.join(records, "date", "left")
-                .join(starts.withColumnRenamed("brand", "_sb").withColumnRenamed("date", "_sd"),
-                      (F.col("date") == F.col("_sd")) & (F.col("brand") == F.col("_sb")), "left")
-                .join(ends.withColumnRenamed("brand", "_eb").withColumnRenamed("date", "_ed"),
-                      (F.col("date") == F.col("_ed")) & (F.col("brand") == F.col("_eb")), "left"))
+    rows = days.join(per_day, "date", "left")
+    # counts of users without a brand never match a brand, so they show as 0
+    rows = rows.withColumns({"_c": F.when(F.col("brand").isNotNull(), F.col("_c")),
+                             "_d": F.when(F.col("brand").isNotNull(), F.col("_d"))})
     created = F.coalesce(F.col("_c"), F.lit(0)).cast("long")
     deleted = F.coalesce(F.col("_d"), F.lit(0)).cast("long")
     out = rows.select("date", "brand", created.alias("lc_users_created"), deleted.alias("lc_users_deleted"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.operators.events import lookup, unify_events
@@ -116,13 +116,13 @@ def lifecycle_events(user_events: DataFrame) -> DataFrame:
     DELETED becomes ``DELETE`` at its own time and id.  Any other CREATED or
     DELETED is dropped, so created-refresh-deleted yields neither.
     """
-    w = Window.partitionBy("user_id").orderBy("event_date_time", "event_id")
-    nxt = user_events.select(
-        "user_id", "event_date_time", "event_id", "event_type",
-        F.lead("event_type").over(w).alias("_next_type"),
-        F.lead("event_date_time").over(w).alias("_next_time"),
-        F.lead("event_id").over(w).alias("_next_id"),
-        F.lead(F.lit(1)).over(w).alias("_has_next"))
+    from perkline.operators.bucketed import bucketed_window
+
+    nxt = bucketed_window(
+        user_events.select("user_id", "event_date_time", "event_id", "event_type"),
+        ["user_id"], ["event_date_time", "event_id"], F.to_date("event_date_time"),
+        leads={"_next_type": F.col("event_type"), "_next_time": F.col("event_date_time"),
+               "_next_id": F.col("event_id"), "_has_next": F.lit(1)})
     created = nxt.where((F.col("event_type") == "CREATED")
                         & (F.col("_has_next").isNull() | (F.col("_next_type") == "DELETED")))
     pair = F.array(

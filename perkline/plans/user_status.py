@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from perkline.functions.time import days_between
 from perkline.operators.intervals import bounded_calendar, daily_stock
-from perkline.operators.sequences import last_per_period, last_where, next_where, ordered
+from perkline.operators.bucketed import Matching, bucketed_window
+from perkline.operators.sequences import last_per_period, last_where, ordered
 
 INACTIVE_TIMER = "STATUS_CHANGE_INACTIVE"
 DORMANT_TIMER = "STATUS_CHANGE_DORMANT"
@@ -70,17 +71,19 @@ def with_timers(events: DataFrame, model: StatusModel, days: int) -> DataFrame:
     keys = list(model.keys)
     ts, ev = F.col("event_date_time"), F.col("event")
     rows = events.withColumn("_rank", _rank(model))
-    last_txn = last_where(keys, ORDER, ev == "TRANSACT", ts)
-    next_refresh = next_where(keys, ORDER, ev == "REFRESH", ts)
-    next_txn = next_where(keys, ORDER, ev == "TRANSACT", ts)
-    rows = rows.select("*", days_between(last_txn, ts).alias("_since_txn"),
-                       days_between(ts, next_refresh).alias("_to_refresh"),
-                       days_between(ts, next_txn).alias("_to_txn"))
+    rows = bucketed_window(rows, keys, ORDER, F.to_date(ts),
+                           last_matching={"_last_txn": Matching(ev == "TRANSACT", ts)},
+                           next_matching={"_next_refresh": Matching(ev == "REFRESH", ts),
+                                          "_next_txn": Matching(ev == "TRANSACT", ts)})
+    rows = rows.select("*", days_between("_last_txn", ts).alias("_since_txn"),
+                       days_between(ts, "_next_refresh").alias("_to_refresh"),
+                       days_between(ts, "_next_txn").alias("_to_txn"))
     none = F.lit(days + 1)
     fires = (ev != model.closing) & (F.coalesce(F.col("_to_txn"), none) > days)
     timer_kind = F.when(F.coalesce(F.col("_to_refresh"), none) <= days, F.lit(INACTIVE_TIMER)).otherwise(
         F.lit(DORMANT_TIMER))
     base = [c for c in events.columns if c not in ("event_date_time", "event")]
+    rows = rows.drop("_last_txn", "_next_refresh", "_next_txn")
     row = F.struct(*[F.col(c) for c in base], ts.alias("event_date_time"), ev.alias("event"),
                    F.col("_since_txn").alias("_since_txn"))
     timer = F.when(fires, F.struct(*[F.col(c) for c in base],
