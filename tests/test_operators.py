@@ -120,3 +120,39 @@ def test_eventually_matches_brute_force(spark):
            for r in with_eventually(df, ["k"], ["pos"], F.col("t") == "S", "later").collect()}
     for k, pos, _ in rows:
         assert got[(k, pos)] == any(kk == k and p > pos and t == "S" for kk, p, t in rows)
+
+
+def test_bucketed_window_equals_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from perkline.operators.bucketed import Matching, bucketed_window
+    from perkline.operators.sequences import last_where, ordered
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(1500):
+        ts = dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 30))
+        value = rnd.randint(0, 5) if rnd.random() < 0.9 else None
+        rows.append((rnd.choice(["a", "b", None]), ts, i, rnd.choice(["S", "E", "P", None]), value))
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id int, t string, v int")
+    order = ["ts", "id"]
+    got = bucketed_window(
+        df, ["k"], order, F.to_date("ts"),
+        lags={"pv": F.col("v"), "pt": F.col("t")}, leads={"nv": F.col("v"), "nts": F.col("ts")},
+        last_matching={"lm": Matching(F.col("t") == "S", F.col("v")),
+                       "lmx": Matching(F.col("t") == "E", F.col("ts"), False)},
+        next_matching={"nm": Matching(F.col("t") == "P", F.col("v"))},
+        running_counts={"rc": F.col("t") == "S"}, any_later={"al": F.col("t") == "E"})
+    w = ordered(["k"], order)
+    back = ordered(["k"], order, True).rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select(
+        "*", F.lag("v").over(w).alias("pv"), F.lag("t").over(w).alias("pt"), F.lead("v").over(w).alias("nv"),
+        F.lead("ts").over(w).alias("nts"),
+        F.last(F.when(F.col("t") == "S", F.struct(F.col("v").alias("x"))), True)
+         .over(w.rowsBetween(Window.unboundedPreceding, 0)).getField("x").alias("lm"),
+        last_where(["k"], order, F.col("t") == "E", F.col("ts"), include_current=False).alias("lmx"),
+        F.last(F.when(F.col("t") == "P", F.struct(F.col("v").alias("x"))), True).over(back).getField("x").alias("nm"),
+        F.sum(F.when(F.col("t") == "S", 1).otherwise(0)).over(Window.partitionBy("k").orderBy("ts")).alias("rc"),
+        F.coalesce(F.max(F.when(F.col("t") == "E", True)).over(back), F.lit(False)).alias("al"))
+    cols = ["k", "id", "pv", "pt", "nv", "nts", "lm", "lmx", "nm", "rc", "al"]
+    assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
