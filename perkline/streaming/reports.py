@@ -113,3 +113,100 @@ def revenue_active_members_from_state(spark: SparkSession, table_path: str, user
     qualified = restrict_to_known(seen, partner_registered_users(user_events, channel), ["user_id"])
     return (qualified.groupBy("date", "merchant", F.lit(channel).alias("channel"))
                      .agg(F.count_distinct("loyalty_id").alias("active_user")))
+
+
+# Streams whose earlier output rows change when later rows arrive ---------------
+#
+# Each micro-batch is first landed (its own folder per batch id, so a replay
+# rewrites the same folder).  The report is stored partitioned by a hash
+# bucket of the key its windows run over; a batch recomputes only the buckets
+# of the keys it touched, from the landed history of those buckets, and
+# replaces exactly those partitions (dynamic partition overwrite).  Work per
+# batch grows with the touched buckets, not with the whole history.
+
+def key_bucket(columns: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+def _replace_buckets(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("bucket").parquet(path))
+
+
+def card_errors_stream(spark: SparkSession, stream_dir: str, history_path: str, table_path: str,
+                       checkpoint: str, cards: DataFrame, lookup_table: DataFrame, brands: DataFrame,
+                       buckets: int = 64, once: bool = True) -> StreamingQuery:
+    """Card error table kept current as status changes arrive, late ones included.
+
+    A change arriving late can become the next change of a stored error,
+    flipping its resolution flags and end time; recomputing the whole
+    (plan, user) bucket from the landed history makes every such row right.
+    """
+    from perkline.plans.errors import card_errors
+
+    keys = ["loyalty_plan_name", "user_id"]
+    changes = read_stream(spark, "status_changes", stream_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.withColumn("bucket", key_bucket(keys, buckets))
+        landed.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
+        touched = landed.select("bucket").distinct()
+        history = spark.read.parquet(history_path).join(touched, "bucket", "left_semi")
+        errors = card_errors(history.drop("bucket", "batch_id"), cards, lookup_table, brands)
+        _replace_buckets(errors.withColumn("bucket", key_bucket(keys, buckets)), table_path)
+
+    return _start(changes, "append", process, checkpoint, once)
+
+
+def transactions_enriched_stream(spark: SparkSession, stream_dir: str, history_path: str, table_path: str,
+                                 state_path: str, checkpoint: str, user_events: DataFrame, card_adds: DataFrame,
+                                 cards: DataFrame, buckets: int = 64, once: bool = True) -> StreamingQuery:
+    """Transactions enriched with date, plan company and brand as they arrive.
+
+    The stored table is partitioned by a hash bucket of the user.  A batch
+    recomputes the buckets of its own users and of every user whose
+    recognition or brands changed since the previous batch (found by
+    comparing the current (user, brand) set with the one stored last time),
+    so a transaction whose user or brand becomes known later is rewritten
+    with it.
+    """
+    from perkline.plans.activity import transactions_enriched
+    from perkline.plans.timelines import user_brands
+    from perkline.sources.staging import known_users
+
+    txns = read_stream(spark, "transactions", stream_dir)
+
+    def user_state() -> DataFrame:
+        known = known_users(user_events).where(F.col("user_id").isNotNull()).distinct()
+        brands = user_brands(user_events, card_adds)
+        return known.join(brands, "user_id", "left").select("user_id", "brand")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.withColumn("bucket", key_bucket(["user_id"], buckets))
+        landed.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
+        state = user_state()
+        touched = landed.select("bucket")
+        if _exists(spark, state_path):
+            before = spark.read.parquet(state_path)
+            changed = state.subtract(before).unionByName(before.subtract(state))
+            touched = touched.unionByName(changed.select(key_bucket(["user_id"], buckets).alias("bucket")))
+        else:
+            touched = touched.unionByName(spark.range(buckets).select(F.col("id").cast("int").alias("bucket")))
+        history = (spark.read.parquet(history_path).join(touched.distinct(), "bucket", "left_semi")
+                   .drop("batch_id", "bucket"))
+        known_txns = restrict_to_known(history, user_events, ["user_id"])
+        enriched = transactions_enriched(known_txns, cards, user_brands(user_events, card_adds))
+        _replace_buckets(enriched.withColumn("bucket", key_bucket(["user_id"], buckets)), table_path)
+        state.write.mode("overwrite").parquet(state_path)
+
+    return _start(txns, "append", process, checkpoint, once)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_bucketed_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).drop("bucket")
