@@ -9,10 +9,9 @@ along the key's order.  The window runs per (key, bucket); a one-row-per-
 row, last and next matching values, running counts) through a small window
 per key over its buckets, and is joined back on (key, bucket).
 
-The key columns are packed into one struct column: struct equality treats
-NULL fields as equal, so NULL stays a value of the key, the join needs no
-null-safe predicate, and the local window and the join share one hash
-partitioning on (key, bucket).
+Each key column becomes a never-NULL (value, is_null) pair, so NULL stays a
+value of the key, the join back needs no null-safe predicate, and the local
+window and the join share one hash partitioning on (key, bucket).
 """
 
 from __future__ import annotations
@@ -22,11 +21,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-KEY = "_bk_key"
 BUCKET = "_bk_bucket"
 
 
+def _placeholder(dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    return F.lit(0).cast(dtype)
+
+
+def key_columns(df: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """Each key as a never-NULL (value, is_null) pair, so plain equality on the
+    pairs treats NULL as a value and partitioning stays on primitive columns."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = {}
+    for i, k in enumerate(keys):
+        out[f"_bk_v{i}"] = F.coalesce(F.col(k), _placeholder(types[k]))
+        out[f"_bk_n{i}"] = F.col(k).isNull()
+    return out
+
+
 @dataclass(frozen=True)
 class Matching:
     condition: Column
@@ -67,7 +87,9 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     last_matching, next_matching = dict(last_matching or {}), dict(next_matching or {})
     running_counts, any_later = dict(running_counts or {}), dict(any_later or {})
     base = df.columns
-    rows = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys])).withColumn(BUCKET, bucket)
+    kcols = key_columns(df, keys)
+    KEY = list(kcols)
+    rows = df.withColumns(kcols).withColumn(BUCKET, bucket)
     # materialise the inputs of every expression so the summary can read them
     inputs: dict[str, Column] = {}
     for n, c in lags.items():
@@ -85,15 +107,14 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     for n, c in any_later.items():
         inputs[f"_al_in_{n}"] = c
     rows = rows.withColumns(inputs) if inputs else rows
-    ord_struct = F.struct(*[F.col(c) for c in order])
 
-    local = Window.partitionBy(KEY, BUCKET).orderBy(*_order_cols(order))
-    local_desc = Window.partitionBy(KEY, BUCKET).orderBy(*_order_cols(order, descending=True))
-    local_range = Window.partitionBy(KEY, BUCKET).orderBy(F.col(order[0]))
+    local = Window.partitionBy(*KEY, BUCKET).orderBy(*_order_cols(order))
+    local_desc = Window.partitionBy(*KEY, BUCKET).orderBy(*_order_cols(order, descending=True))
+    local_range = Window.partitionBy(*KEY, BUCKET).orderBy(F.col(order[0]))
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     after_desc = local_desc.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(KEY, BUCKET)
+    whole = Window.partitionBy(*KEY, BUCKET)
     loc = {"_bk_first": F.row_number().over(local) == 1, "_bk_last": F.lead(F.lit(1)).over(local).isNull()}
     for n in lags:
         loc[f"_lag_loc_{n}"] = F.lag(f"_lag_in_{n}").over(local)
@@ -109,37 +130,50 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
         loc[f"_rc_loc_{n}"] = F.sum(f"_rc_in_{n}").over(local_range)
     if any_later:
         loc["_bk_pos"] = F.row_number().over(local)
+    for n, m in last_matching.items():
+        if not m.include_current:
+            loc[f"_lm_all_{n}"] = F.last(f"_lm_in_{n}", ignorenulls=True).over(upto)
+            loc[f"_lm_allhas_{n}"] = F.max(F.col(f"_lm_ok_{n}").cast("int")).over(upto)
     rows = rows.withColumns(loc)
     if any_later:
         rows = rows.withColumns({f"_al_lastpos_{n}": F.max(F.when(F.col(f"_al_in_{n}"), F.col("_bk_pos"))).over(whole)
                                  for n in any_later})
 
+    # One summary row per (key, bucket), read off the bucket's first and last
+    # rows.  The rows are already partitioned by (key, bucket), so this needs no
+    # shuffle, and every aggregate is a plain max over primitive columns.
+    first, last = F.col("_bk_first"), F.col("_bk_last")
+    pick = lambda flag, c: F.max(F.when(flag, c))
     aggs = [F.count(F.lit(1)).alias("_bk_rows")]
-    if lags:
-        aggs.append(F.max_by(F.struct(*[F.col(f"_lag_in_{n}").alias(n) for n in lags]), ord_struct).alias("_bk_tail"))
-    if leads:
-        aggs.append(F.min_by(F.struct(*[F.col(f"_lead_in_{n}").alias(n) for n in leads]), ord_struct)
-                    .alias("_bk_head"))
-    for n in last_matching:
-        aggs.append(F.max_by(F.col(f"_lm_in_{n}"), F.when(F.col(f"_lm_ok_{n}"), ord_struct)).alias(f"_lm_b_{n}"))
-        aggs.append(F.max(F.col(f"_lm_ok_{n}").cast("int")).alias(f"_lm_bh_{n}"))
+    for n in lags:
+        aggs.append(pick(last, F.col(f"_lag_in_{n}")).alias(f"_tail_{n}"))
+    for n in leads:
+        aggs.append(pick(first, F.col(f"_lead_in_{n}")).alias(f"_head_{n}"))
+    for n, m in last_matching.items():
+        val = f"_lm_loc_{n}" if m.include_current else f"_lm_all_{n}"
+        has = f"_lm_has_{n}" if m.include_current else f"_lm_allhas_{n}"
+        aggs.append(pick(last, F.col(val).getField("v")).alias(f"_lm_b_{n}"))
+        aggs.append(pick(last, F.col(has)).alias(f"_lm_bh_{n}"))
     for n in next_matching:
-        aggs.append(F.min_by(F.col(f"_nm_in_{n}"), F.when(F.col(f"_nm_ok_{n}"), ord_struct)).alias(f"_nm_b_{n}"))
-        aggs.append(F.max(F.col(f"_nm_ok_{n}").cast("int")).alias(f"_nm_bh_{n}"))
+        own = F.col(f"_nm_ok_{n}")
+        aggs.append(pick(first, F.when(own, F.col(f"_nm_in_{n}")).otherwise(F.col(f"_nm_loc_{n}")).getField("v"))
+                    .alias(f"_nm_b_{n}"))
+        aggs.append(pick(first, F.greatest(own.cast("int"), F.coalesce(F.col(f"_nm_has_{n}"), F.lit(0))))
+                    .alias(f"_nm_bh_{n}"))
     for n in running_counts:
-        aggs.append(F.sum(f"_rc_in_{n}").alias(f"_rc_b_{n}"))
+        aggs.append(pick(last, F.col(f"_rc_loc_{n}")).alias(f"_rc_b_{n}"))
     for n in any_later:
-        aggs.append(F.max(F.col(f"_al_in_{n}").cast("int")).alias(f"_al_b_{n}"))
-    summary = rows.groupBy(KEY, BUCKET).agg(*aggs)
+        aggs.append(F.max(F.col(f"_al_lastpos_{n}").isNotNull().cast("int")).alias(f"_al_b_{n}"))
+    summary = rows.where(first | last).groupBy(*KEY, BUCKET).agg(*aggs)
 
-    per_key = Window.partitionBy(KEY).orderBy(BUCKET)
+    per_key = Window.partitionBy(*KEY).orderBy(BUCKET)
     earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(KEY).orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*KEY).orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = {}
-    if lags:
-        carry["_bk_prev_tail"] = F.lag("_bk_tail").over(per_key)
-    if leads:
-        carry["_bk_next_head"] = F.lead("_bk_head").over(per_key)
+    for n in lags:
+        carry[f"_prev_tail_{n}"] = F.lag(f"_tail_{n}").over(per_key)
+    for n in leads:
+        carry[f"_next_head_{n}"] = F.lead(f"_head_{n}").over(per_key)
     for n in last_matching:
         # the latest earlier bucket that has a match decides, even when its value is NULL
         carry[f"_lm_c_{n}"] = F.max_by(F.col(f"_lm_b_{n}"), F.when(F.col(f"_lm_bh_{n}") == 1, F.col(BUCKET))).over(earlier)
@@ -149,18 +183,18 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
         carry[f"_rc_c_{n}"] = F.coalesce(F.sum(f"_rc_b_{n}").over(earlier), F.lit(0))
     for n in any_later:
         carry[f"_al_c_{n}"] = F.coalesce(F.max(f"_al_b_{n}").over(later), F.lit(0)) == 1
-    carried = summary.select(KEY, BUCKET, *[v.alias(k) for k, v in carry.items()]) if carry else None
+    carried = summary.select(*KEY, BUCKET, *[v.alias(k) for k, v in carry.items()]) if carry else None
 
-    out = rows.join(carried, [KEY, BUCKET], "inner") if carried is not None else rows
+    out = rows.join(carried, [*KEY, BUCKET], "inner") if carried is not None else rows
     final = {}
     for n in lags:
-        final[n] = F.when(F.col("_bk_first"), F.col(f"_bk_prev_tail.{n}")).otherwise(F.col(f"_lag_loc_{n}"))
+        final[n] = F.when(F.col("_bk_first"), F.col(f"_prev_tail_{n}")).otherwise(F.col(f"_lag_loc_{n}"))
     for n in leads:
-        final[n] = F.when(F.col("_bk_last"), F.col(f"_bk_next_head.{n}")).otherwise(F.col(f"_lead_loc_{n}"))
+        final[n] = F.when(F.col("_bk_last"), F.col(f"_next_head_{n}")).otherwise(F.col(f"_lead_loc_{n}"))
     for n in last_matching:
-        final[n] = F.when(F.col(f"_lm_has_{n}") == 1, F.col(f"_lm_loc_{n}")).otherwise(F.col(f"_lm_c_{n}")).getField("v")
+        final[n] = F.when(F.col(f"_lm_has_{n}") == 1, F.col(f"_lm_loc_{n}").getField("v")).otherwise(F.col(f"_lm_c_{n}"))
     for n in next_matching:
-        final[n] = F.when(F.col(f"_nm_has_{n}") == 1, F.col(f"_nm_loc_{n}")).otherwise(F.col(f"_nm_c_{n}")).getField("v")
+        final[n] = F.when(F.col(f"_nm_has_{n}") == 1, F.col(f"_nm_loc_{n}").getField("v")).otherwise(F.col(f"_nm_c_{n}"))
     for n in running_counts:
         final[n] = (F.col(f"_rc_c_{n}") + F.col(f"_rc_loc_{n}")).cast("long")
     for n in any_later:
