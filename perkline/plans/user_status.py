@@ -208,3 +208,107 @@ def user_status_on_date(history: DataFrame, on: dt.date) -> DataFrame:
     return covering.select(d.alias("date"), "user_id", "brand", "current_status", "status_from_date",
                            "status_to_date", days_between("status_from_date", d).alias("days_in_status"),
                            "days_since_registration")
+
+
+# DuckDB statements of the same rules, naive form: forward window frames,
+# timers as a union, intervals joined to the calendar by range.
+def _history_sql(keys: str, opening: str, closing: str, keep: str, plan_cols: str) -> str:
+    from perkline.plans.timelines import USER_TIMELINE_SQL
+
+    order = ("event_date_time, rk, event_id, brand NULLS FIRST, loyalty_plan NULLS FIRST, "
+             "loyalty_plan_company NULLS FIRST")
+    rank = (f"CASE event WHEN '{opening}' THEN 0 WHEN 'REFRESH' THEN 1 WHEN 'TRANSACT' THEN 2 "
+            f"WHEN '{INACTIVE_TIMER}' THEN 3 WHEN '{DORMANT_TIMER}' THEN 4 WHEN '{closing}' THEN 5 END")
+    return f"""
+WITH tl AS ({USER_TIMELINE_SQL}),
+ev AS (SELECT *, {rank} AS rk FROM tl WHERE {keep}),
+h AS (SELECT *,
+   CAST(event_date_time AS DATE) - CAST(MAX(CASE WHEN event = 'TRANSACT' THEN event_date_time END)
+       OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DATE) AS since_txn,
+   CAST(MIN(CASE WHEN event = 'REFRESH' THEN event_date_time END)
+       OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS DATE) - CAST(event_date_time AS DATE) AS to_refresh,
+   CAST(MIN(CASE WHEN event = 'TRANSACT' THEN event_date_time END)
+       OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS DATE) - CAST(event_date_time AS DATE) AS to_txn
+  FROM ev WINDOW w AS (PARTITION BY {keys} ORDER BY {order})),
+al AS (
+  SELECT user_id, event_date_time, event, brand, event_id, loyalty_plan, loyalty_plan_company, since_txn FROM h
+  UNION ALL
+  SELECT user_id, event_date_time + INTERVAL 30 DAY,
+         CASE WHEN COALESCE(to_refresh, 31) <= 30 THEN '{INACTIVE_TIMER}' ELSE '{DORMANT_TIMER}' END,
+         brand, event_id, loyalty_plan, loyalty_plan_company, NULL
+  FROM h WHERE event <> '{closing}' AND COALESCE(to_txn, 31) > 30),
+st AS (SELECT *, {rank} AS rk, CAST(event_date_time AS DATE) AS d,
+         CASE WHEN event = '{DORMANT_TIMER}' THEN 'DORMANT' WHEN event = '{INACTIVE_TIMER}' THEN 'INACTIVE'
+              WHEN event = 'TRANSACT' THEN 'ACTIVE' WHEN event = '{opening}' THEN 'REGISTRATION'
+              WHEN event = 'REFRESH' AND COALESCE(since_txn, 31) > 30 THEN 'INACTIVE'
+              WHEN event = 'REFRESH' THEN 'ACTIVE' WHEN event = '{closing}' THEN 'REMOVED' END AS status
+       FROM al),
+de AS (SELECT * FROM st WHERE d <= DATE '2024-12-15'
+       QUALIFY event_date_time = MAX(event_date_time) OVER (PARTITION BY {keys}, d)),
+sc AS (SELECT *,
+   CASE WHEN status <> 'REGISTRATION' THEN LAG(status) OVER w2 END AS previous_status,
+   d - CAST(MAX(CASE WHEN event = '{opening}' THEN event_date_time END)
+       OVER (w2 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DATE) AS days_since_registration,
+   d - CAST(MAX(CASE WHEN event = '{closing}' THEN event_date_time END)
+       OVER (w2 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS DATE) AS since_del
+  FROM de WINDOW w2 AS (PARTITION BY {keys} ORDER BY {order})),
+k AS (SELECT * FROM sc WHERE (status <> previous_status OR previous_status IS NULL)
+                         AND (since_del IS NULL OR days_since_registration < since_del))
+SELECT user_id, d AS status_from_date, LEAD(d) OVER w3 AS status_to_date, {plan_cols}brand,
+       status AS current_status,
+       CAST(COALESCE(LEAD(d) OVER w3, DATE '2024-12-15') - d AS BIGINT) AS days_in_current_status,
+       previous_status,
+       CAST(CASE WHEN previous_status IS NOT NULL THEN d - LAG(d) OVER w3 END AS BIGINT) AS days_in_previous_status,
+       CAST(days_since_registration AS BIGINT) AS days_since_registration
+FROM k WINDOW w3 AS (PARTITION BY {keys} ORDER BY {order})
+"""
+
+
+USER_STATUS_HISTORY_SQL = _history_sql(
+    "user_id", "CREATE", "DELETE", "event NOT IN ('LC_REGISTER', 'LC_REMOVE') AND brand IS NOT NULL", "")
+PLAN_STATUS_HISTORY_SQL = _history_sql(
+    "user_id, loyalty_plan, loyalty_plan_company", "LC_REGISTER", "LC_REMOVE",
+    "event NOT IN ('CREATE', 'DELETE') AND loyalty_plan IS NOT NULL AND loyalty_plan_company IS NOT NULL "
+    "AND brand IS NOT NULL", "loyalty_plan, loyalty_plan_company, ")
+
+
+def _snapshot_sql(history_sql: str, dims: str) -> str:
+    return f"""
+WITH hist AS ({history_sql}),
+days AS (SELECT date FROM calendar WHERE date >= (SELECT MIN(status_from_date) FROM hist)
+         AND date <= DATE '2024-12-15'),
+c AS (
+  SELECT d.date, {dims},
+    CAST(COUNT(*) FILTER (WHERE current_status = 'ACTIVE') AS BIGINT) AS active_state,
+    CAST(COUNT(*) FILTER (WHERE current_status IN ('INACTIVE', 'REGISTRATION')) AS BIGINT) AS inactive_state,
+    CAST(COUNT(*) FILTER (WHERE current_status = 'DORMANT' AND days_since_registration >= 30) AS BIGINT) AS dormant_state,
+    CAST(COUNT(*) FILTER (WHERE current_status IN ('REGISTRATION', 'ACTIVE', 'INACTIVE', 'DORMANT')) AS BIGINT)
+      AS registered_users,
+    CAST(COUNT(*) FILTER (WHERE current_status = 'REMOVED') AS BIGINT) AS deregistered_users
+  FROM hist JOIN days d ON d.date >= hist.status_from_date AND d.date < COALESCE(hist.status_to_date, DATE '9999-12-31')
+  GROUP BY ALL)
+SELECT * FROM c
+WHERE active_state + inactive_state + dormant_state + registered_users + deregistered_users > 0
+"""
+
+
+USER_STATUS_SNAPSHOT_SQL = _snapshot_sql(USER_STATUS_HISTORY_SQL, "brand")
+PLAN_STATUS_SNAPSHOT_SQL = _snapshot_sql(PLAN_STATUS_HISTORY_SQL, "brand, loyalty_plan, loyalty_plan_company")
+
+PLAN_REGISTRATIONS_DAILY_SQL = f"""
+WITH hist AS ({PLAN_STATUS_HISTORY_SQL})
+SELECT * FROM (
+  SELECT status_from_date AS date, brand, loyalty_plan, loyalty_plan_company,
+         CAST(COUNT(*) FILTER (WHERE current_status = 'REGISTRATION') AS BIGINT) AS daily_registrations,
+         CAST(COUNT(*) FILTER (WHERE current_status = 'REMOVED') AS BIGINT) AS daily_deregistrations
+  FROM hist GROUP BY ALL)
+WHERE date IS NOT NULL AND (daily_registrations <> 0 OR daily_deregistrations <> 0)
+"""
+
+USER_STATUS_ON_DATE_SQL = f"""
+WITH hist AS ({USER_STATUS_HISTORY_SQL})
+SELECT DATE '2024-12-15' AS date, user_id, brand, current_status, status_from_date, status_to_date,
+       CAST(DATE '2024-12-15' - status_from_date AS BIGINT) AS days_in_status, days_since_registration
+FROM hist
+WHERE status_from_date <= DATE '2024-12-15' AND (status_to_date IS NULL OR DATE '2024-12-15' < status_to_date)
+"""

@@ -9,7 +9,8 @@ import os
 import duckdb
 import pytest
 
-from perkline.plans import activity, api, errors, finance, funnel, jobs, journeys, partner, timelines, vouchers
+from perkline.plans import (activity, api, errors, finance, funnel, jobs, journeys, partner, timelines, user_status,
+                            vouchers)
 from perkline.sources import quality, staging
 
 CASES = [
@@ -18,6 +19,12 @@ CASES = [
     (jobs.join_journey_events, timelines.JOIN_JOURNEY_EVENTS_SQL),
     (jobs.link_journey_events, timelines.LINK_JOURNEY_EVENTS_SQL),
     (jobs.user_timeline, timelines.USER_TIMELINE_SQL),
+    (jobs.user_status_history, user_status.USER_STATUS_HISTORY_SQL),
+    (jobs.plan_status_history, user_status.PLAN_STATUS_HISTORY_SQL),
+    (jobs.user_status_snapshot, user_status.USER_STATUS_SNAPSHOT_SQL),
+    (jobs.plan_status_snapshot, user_status.PLAN_STATUS_SNAPSHOT_SQL),
+    (jobs.plan_registrations_daily, user_status.PLAN_REGISTRATIONS_DAILY_SQL),
+    (jobs.user_status_on_date, user_status.USER_STATUS_ON_DATE_SQL),
     (jobs.partner_user_snapshot, partner.PARTNER_USER_SNAPSHOT_SQL),
     (jobs.partner_plan_snapshot, partner.PARTNER_PLAN_SNAPSHOT_SQL),
     (jobs.partner_card_holders, partner.PARTNER_CARD_HOLDERS_SQL),
@@ -96,7 +103,8 @@ def test_matches_oracle(spark, data_dir, duck, job, sql, scale):
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in (
     jobs.partner_user_snapshot, jobs.card_errors, jobs.card_journey_snapshot, jobs.card_holders_running,
-    jobs.retry_funnel, jobs.voucher_attribution, jobs.user_timeline, jobs.partner_card_holders)],
+    jobs.retry_funnel, jobs.voucher_attribution, jobs.user_timeline, jobs.partner_card_holders,
+    jobs.user_status_history, jobs.plan_status_history, jobs.partner_card_journeys, jobs.card_journey_daily)],
     ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_oracle_on_odd_rows(spark, data_dir, job, sql):
     folder = os.path.join(data_dir, "odd")
