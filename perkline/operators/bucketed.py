@@ -67,7 +67,8 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
                     last_matching: Mapping[str, Matching] | None = None,
                     next_matching: Mapping[str, Matching] | None = None,
                     running_counts: Mapping[str, Column] | None = None,
-                    any_later: Mapping[str, Column] | None = None) -> DataFrame:
+                    any_later: Mapping[str, Column] | None = None,
+                    prior_max: Mapping[str, Column] | None = None) -> DataFrame:
     """Add window columns per key over a total ``order``, computed bucket-wise.
 
     ``lags`` / ``leads``      value of the previous / next row of the key
@@ -78,6 +79,7 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
                               order column is at or before this row's (peers
                               included, like a RANGE frame)
     ``any_later``             whether some strictly later row meets a condition
+    ``prior_max``             the largest value over strictly earlier rows
 
     ``bucket`` must not decrease along ``order`` within a key, and rows with
     equal first order column must share a bucket.  ``order`` must be total
@@ -86,6 +88,7 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     lags, leads = dict(lags or {}), dict(leads or {})
     last_matching, next_matching = dict(last_matching or {}), dict(next_matching or {})
     running_counts, any_later = dict(running_counts or {}), dict(any_later or {})
+    prior_max = dict(prior_max or {})
     base = df.columns
     kcols = key_columns(df, keys)
     KEY = list(kcols)
@@ -106,6 +109,8 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
         inputs[f"_rc_in_{n}"] = F.when(c, 1).otherwise(0)
     for n, c in any_later.items():
         inputs[f"_al_in_{n}"] = c
+    for n, c in prior_max.items():
+        inputs[f"_pm_in_{n}"] = c
     rows = rows.withColumns(inputs) if inputs else rows
 
     local = Window.partitionBy(*KEY, BUCKET).orderBy(*_order_cols(order))
@@ -130,6 +135,9 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
         loc[f"_rc_loc_{n}"] = F.sum(f"_rc_in_{n}").over(local_range)
     if any_later:
         loc["_bk_pos"] = F.row_number().over(local)
+    for n in prior_max:
+        loc[f"_pm_loc_{n}"] = F.max(f"_pm_in_{n}").over(before)
+        loc[f"_pm_all_{n}"] = F.max(f"_pm_in_{n}").over(whole)
     for n, m in last_matching.items():
         if not m.include_current:
             loc[f"_lm_all_{n}"] = F.last(f"_lm_in_{n}", ignorenulls=True).over(upto)
@@ -164,6 +172,8 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
         aggs.append(pick(last, F.col(f"_rc_loc_{n}")).alias(f"_rc_b_{n}"))
     for n in any_later:
         aggs.append(F.max(F.col(f"_al_lastpos_{n}").isNotNull().cast("int")).alias(f"_al_b_{n}"))
+    for n in prior_max:
+        aggs.append(pick(last, F.col(f"_pm_all_{n}")).alias(f"_pm_b_{n}"))
     summary = rows.where(first | last).groupBy(*KEY, BUCKET).agg(*aggs)
 
     per_key = Window.partitionBy(*KEY).orderBy(BUCKET)
@@ -183,6 +193,8 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
         carry[f"_rc_c_{n}"] = F.coalesce(F.sum(f"_rc_b_{n}").over(earlier), F.lit(0))
     for n in any_later:
         carry[f"_al_c_{n}"] = F.coalesce(F.max(f"_al_b_{n}").over(later), F.lit(0)) == 1
+    for n in prior_max:
+        carry[f"_pm_c_{n}"] = F.max(f"_pm_b_{n}").over(earlier)
     carried = summary.select(*KEY, BUCKET, *[v.alias(k) for k, v in carry.items()]) if carry else None
 
     out = rows.join(carried, [*KEY, BUCKET], "inner") if carried is not None else rows
@@ -200,4 +212,6 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     for n in any_later:
         final[n] = (F.coalesce(F.col(f"_al_lastpos_{n}") > F.col("_bk_pos"), F.lit(False))
                     | F.col(f"_al_c_{n}"))
+    for n in prior_max:
+        final[n] = F.greatest(F.col(f"_pm_loc_{n}"), F.col(f"_pm_c_{n}"))
     return out.withColumns(final).select(*base, *final.keys())

@@ -108,20 +108,19 @@ def merge_overlaps(intervals: DataFrame, keys: Sequence[str],
     """Merge the overlapping or touching intervals of each key into one.
 
     Sorted by start, an interval opens a new run when it starts after the
-    latest end seen so far in the key (a running max, NULL end = open).
+    latest end seen so far in the key (a running max, NULL end = open); the
+    run number is the running count of openings.  Both run per key and start
+    day (``bucketed_window``), so a key holding most intervals, such as a NULL
+    reference, is still spread over many tasks.
     """
+    from perkline.operators.bucketed import bucketed_window
+
     far = F.lit(dt.date(9999, 12, 31))
-    order = [F.col(start), F.coalesce(F.col(end), far)]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    runs = (intervals
-            .select(*keys, start, end)
-            .withColumn("_reach", F.max(F.coalesce(F.col(end), far)).over(prior))
-            .withColumn("_new", F.when(F.col("_reach").isNull() | (F.col(start) > F.col("_reach")), 1)
-                        .otherwise(0))
-            .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    merged = runs.groupBy(*keys, "_run").agg(
-        F.min(start).alias(start), F.max(F.coalesce(F.col(end), far)).alias(end))
+    rows = intervals.select(*keys, start, F.coalesce(F.col(end), far).alias("_end"))
+    reach = bucketed_window(rows, keys, [start, "_end"], F.col(start), prior_max={"_reach": F.col("_end")})
+    flagged = reach.withColumn("_new", F.col("_reach").isNull() | (F.col(start) > F.col("_reach")))
+    runs = bucketed_window(flagged, keys, [start, "_end"], F.col(start), running_counts={"_run": F.col("_new")})
+    merged = runs.groupBy(*keys, "_run").agg(F.min(start).alias(start), F.max("_end").alias(end))
     return merged.select(*keys, start, F.when(F.col(end) == far, None).otherwise(F.col(end)).alias(end))
 
 
