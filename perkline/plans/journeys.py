@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkline.operators.bucketed import bucketed_window
 from perkline.operators.events import lookup, unify_events
 from perkline.operators.intervals import bounded_calendar, daily_stock
-from perkline.operators.bucketed import bucketed_window
+from perkline.operators.lifecycle import running_balance
 from perkline.operators.sequences import last_per_period
 from perkline.plans.timelines import CARD_PLAN, journey_of, with_brands
 
@@ -187,10 +188,9 @@ def card_holders_running(user_events: DataFrame, card_adds: DataFrame, card_remo
                              "_d": F.when(F.col("brand").isNotNull(), F.col("_d"))})
     created = F.coalesce(F.col("_c"), F.lit(0)).cast("long")
     deleted = F.coalesce(F.col("_d"), F.lit(0)).cast("long")
-    out = rows.select("date", "brand", created.alias("lc_users_created"), deleted.alias("lc_users_deleted"),
-                      (created - deleted).alias("daily_change_in_lc_users"))
-    w = Window.partitionBy("brand").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return out.withColumn("total_lc_users_count", F.sum("daily_change_in_lc_users").over(w).cast("long"))
+    out = rows.select("date", "brand", created.alias("lc_users_created"), deleted.alias("lc_users_deleted"))
+    return running_balance(out, ["brand"], "date", "lc_users_created", "lc_users_deleted",
+                           "daily_change_in_lc_users", "total_lc_users_count")
 
 
 _STAGED = """

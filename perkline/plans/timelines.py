@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.operators.events import lookup, unify_events
+from perkline.operators.lifecycle import fan_out_to_prior
 
 JOIN_AUTH_TYPES = ("JOIN", "REGISTER")
 LINK_AUTH_TYPES = ("AUTH", "ADD AUTH")
@@ -116,22 +117,10 @@ def lifecycle_events(user_events: DataFrame) -> DataFrame:
     DELETED becomes ``DELETE`` at its own time and id.  Any other CREATED or
     DELETED is dropped, so created-refresh-deleted yields neither.
     """
-    from perkline.operators.bucketed import bucketed_window
-
-    nxt = bucketed_window(
-        user_events.select("user_id", "event_date_time", "event_id", "event_type"),
-        ["user_id"], ["event_date_time", "event_id"], F.to_date("event_date_time"),
-        leads={"_next_type": F.col("event_type"), "_next_time": F.col("event_date_time"),
-               "_next_id": F.col("event_id"), "_has_next": F.lit(1)})
-    created = nxt.where((F.col("event_type") == "CREATED")
-                        & (F.col("_has_next").isNull() | (F.col("_next_type") == "DELETED")))
-    pair = F.array(
-        F.struct(F.col("event_date_time").alias("event_date_time"), F.col("event_id").alias("event_id"),
-                 F.lit("CREATE").alias("event")),
-        F.when(F.col("_next_type") == "DELETED",
-               F.struct(F.col("_next_time").alias("event_date_time"), F.col("_next_id").alias("event_id"),
-                        F.lit("DELETE").alias("event"))))
-    return (created.select("user_id", F.inline(F.filter(pair, lambda x: x.isNotNull()))))
+    from perkline.operators.lifecycle import pair_open_close
+
+    return pair_open_close(user_events, ["user_id"], "event_date_time", "event_id", "event_type",
+                           "CREATED", "DELETED", "CREATE", "DELETE")
 
 
 def user_timeline(user_events: DataFrame, card_adds: DataFrame, card_removals: DataFrame,
@@ -160,13 +149,10 @@ def user_timeline(user_events: DataFrame, card_adds: DataFrame, card_removals: D
                        ).drop("loyalty_card_id")
     others = with_brands(unify_events([lifecycle, card_rows]), brands)
     refreshes = with_brands(refreshes, brands)
-    regs = others.where(F.col("event") == "LC_REGISTER").select(
-        F.col("user_id").alias("_ru"), F.col("brand").alias("_rb"), F.col("event_date_time").alias("_rt"),
-        F.col("loyalty_plan").alias("_rp"), F.col("loyalty_plan_company").alias("_rc"))
-    fanned = refreshes.join(regs, (F.col("user_id") == F.col("_ru")) & (F.col("brand") == F.col("_rb"))
-                            & (F.col("_rt") < F.col("event_date_time")), "left")
-    fanned = fanned.select(*cols, "event", F.col("_rp").alias("loyalty_plan"),
-                           F.col("_rc").alias("loyalty_plan_company"), "brand")
+    regs = others.where(F.col("event") == "LC_REGISTER")
+    fanned = fan_out_to_prior(refreshes.withColumns({"loyalty_plan": F.lit(None).cast("string"),
+                                                     "loyalty_plan_company": F.lit(None).cast("string")}),
+                              regs, ["user_id", "brand"], "event_date_time", ["loyalty_plan", "loyalty_plan_company"])
     out = unify_events([others, fanned])
     return out.select("user_id", "event_date_time", "event", "loyalty_plan", "loyalty_plan_company", "brand",
                       "event_id")

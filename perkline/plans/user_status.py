@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.time import days_between
 from perkline.operators.intervals import bounded_calendar, daily_stock
-from perkline.operators.bucketed import Matching, bucketed_window
+from perkline.operators.lifecycle import event_recency, inactivity_timers
 from perkline.operators.sequences import last_per_period, last_where, ordered
 
 INACTIVE_TIMER = "STATUS_CHANGE_INACTIVE"
@@ -69,28 +69,18 @@ def with_timers(events: DataFrame, model: StatusModel, days: int) -> DataFrame:
     emitted by one ``inline``, so the sorted input is used once.
     """
     keys = list(model.keys)
-    ts, ev = F.col("event_date_time"), F.col("event")
-    rows = events.withColumn("_rank", _rank(model))
-    rows = bucketed_window(rows, keys, ORDER, F.to_date(ts),
-                           last_matching={"_last_txn": Matching(ev == "TRANSACT", ts)},
-                           next_matching={"_next_refresh": Matching(ev == "REFRESH", ts),
-                                          "_next_txn": Matching(ev == "TRANSACT", ts)})
-    rows = rows.select("*", days_between("_last_txn", ts).alias("_since_txn"),
-                       days_between(ts, "_next_refresh").alias("_to_refresh"),
-                       days_between(ts, "_next_txn").alias("_to_txn"))
+    ev = F.col("event")
+    rows = event_recency(events.withColumn("_rank", _rank(model)), keys, ORDER, "event_date_time",
+                         since={"_since_txn": ev == "TRANSACT"},
+                         until={"_to_refresh": ev == "REFRESH", "_to_txn": ev == "TRANSACT"})
     none = F.lit(days + 1)
     fires = (ev != model.closing) & (F.coalesce(F.col("_to_txn"), none) > days)
     timer_kind = F.when(F.coalesce(F.col("_to_refresh"), none) <= days, F.lit(INACTIVE_TIMER)).otherwise(
         F.lit(DORMANT_TIMER))
-    base = [c for c in events.columns if c not in ("event_date_time", "event")]
-    rows = rows.drop("_last_txn", "_next_refresh", "_next_txn")
-    row = F.struct(*[F.col(c) for c in base], ts.alias("event_date_time"), ev.alias("event"),
-                   F.col("_since_txn").alias("_since_txn"))
-    timer = F.when(fires, F.struct(*[F.col(c) for c in base],
-                                   F.timestamp_add("DAY", F.lit(days), ts).alias("event_date_time"),
-                                   timer_kind.alias("event"), F.lit(None).cast("long").alias("_since_txn")))
-    both = F.filter(F.array(row, timer), lambda x: x.isNotNull())
-    return rows.select(F.inline(both))
+    rows = rows.drop("_rank")
+    timed = inactivity_timers(rows, "event_date_time", "event", fires, timer_kind, days,
+                              reset={"_since_txn": F.lit(None).cast("long")})
+    return timed.drop("_to_refresh", "_to_txn")
 
 
 def status_history(events: DataFrame, model: StatusModel, as_of: dt.date, days: int = 30) -> DataFrame:

@@ -156,3 +156,45 @@ def test_bucketed_window_equals_plain_windows(spark):
         F.coalesce(F.max(F.when(F.col("t") == "E", True)).over(back), F.lit(False)).alias("al"))
     cols = ["k", "id", "pv", "pt", "nv", "nts", "lm", "lmx", "nm", "rc", "al"]
     assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
+
+
+def test_pair_open_close(spark):
+    from perkline.operators.lifecycle import pair_open_close
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, t, 1, "CREATED"), (1, t + dt.timedelta(days=1), 2, "DELETED"),
+            (2, t, 3, "CREATED"), (2, t + dt.timedelta(days=1), 4, "REFRESH"), (2, t + dt.timedelta(days=2), 5, "DELETED"),
+            (3, t, 6, "CREATED"), (None, t, 7, "CREATED"), (4, t, 8, "DELETED")]
+    df = spark.createDataFrame(rows, "u long, ts timestamp_ntz, id long, kind string")
+    got = sorted((r["u"] or 0, r["id"], r["event"])
+                 for r in pair_open_close(df, ["u"], "ts", "id", "kind", "CREATED", "DELETED", "OPEN", "CLOSE").collect())
+    assert got == [(0, 7, "OPEN"), (1, 1, "OPEN"), (1, 2, "CLOSE"), (3, 6, "OPEN")]
+
+
+def test_fan_out_to_prior(spark):
+    from perkline.operators.lifecycle import fan_out_to_prior
+
+    t = dt.datetime(2024, 1, 10)
+    events = spark.createDataFrame([(1, "b", t, None), (1, "c", t, None), (None, "b", t, None)],
+                                   "u long, brand string, ts timestamp_ntz, plan string")
+    anchors = spark.createDataFrame([(1, "b", t - dt.timedelta(days=2), "p1"), (1, "b", t - dt.timedelta(days=1), "p2"),
+                                     (1, "b", t, "same-time"), (None, "b", t - dt.timedelta(days=1), "null-key")],
+                                    "u long, brand string, ts timestamp_ntz, plan string")
+    got = sorted((r["u"] or 0, r["brand"], r["plan"] or "")
+                 for r in fan_out_to_prior(events, anchors, ["u", "brand"], "ts", ["plan"]).collect())
+    assert got == [(0, "b", ""), (1, "b", "p1"), (1, "b", "p2"), (1, "c", "")]
+
+
+def test_inactivity_timers_and_running_balance(spark):
+    from perkline.operators.lifecycle import inactivity_timers, running_balance
+
+    t = dt.datetime(2024, 1, 1, 9, 30)
+    df = spark.createDataFrame([(1, t, "A", 5), (2, t, "B", 6)], "k long, ts timestamp_ntz, kind string, x long")
+    out = inactivity_timers(df, "ts", "kind", F.col("kind") == "A", F.lit("TIMER"), 30, reset={"x": F.lit(None)})
+    got = sorted((r["k"], r["ts"], r["kind"], r["x"]) for r in out.collect())
+    assert got == [(1, t, "A", 5), (1, t + dt.timedelta(days=30), "TIMER", None), (2, t, "B", 6)]
+    ch = spark.createDataFrame([(dt.date(2024, 1, d), "b", p, m) for d, p, m in ((1, 2, 0), (2, 0, 1), (3, 1, 1))],
+                               "date date, brand string, plus long, minus long")
+    bal = sorted((r["date"], r["chg"], r["tot"]) for r in
+                 running_balance(ch, ["brand"], "date", "plus", "minus", "chg", "tot").collect())
+    assert [(c, t_) for _, c, t_ in bal] == [(2, 2), (-1, 1), (0, 1)]
