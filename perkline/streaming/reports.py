@@ -10,7 +10,7 @@ append keyed by batch id), so no row is counted or written twice.
 Late rows need no special handling: no watermark is set, so a row updates the
 day (or month) of its own event time however late it arrives.  The state is
 one row per report group (days x brands, days x response times), except for
-distinct membership numbers, which the contract asks to keep exactly.
+distinct membership numbers, which are kept exactly.
 """
 
 from __future__ import annotations

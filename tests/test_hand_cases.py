@@ -1,7 +1,6 @@
 """Hand-worked cases: small made-up event logs whose expected reports were
 worked out by hand from the report rules."""
 
-import datetime as dt
 import decimal
 
 import pytest
