@@ -19,11 +19,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bk_bucket"
+BUCKET_CONF = "perkline.window.bucket"
+
+
+def time_bucket(ts: str | Column) -> Column:
+    """The bucket of a timestamp for ``bucketed_window``: its day, or its hour
+    when the session sets ``perkline.window.bucket`` to ``hour`` (for keys so
+    hot that one key-day is too big for a task)."""
+    spark = SparkSession.getActiveSession()
+    unit = (spark.conf.get(BUCKET_CONF, "day") if spark is not None else "day").lower()
+    col = F.col(ts) if isinstance(ts, str) else ts
+    if unit == "hour":
+        return F.date_trunc("HOUR", col).cast("timestamp_ntz")
+    return F.to_date(col)
 
 
 def _placeholder(dtype: T.DataType) -> Column:

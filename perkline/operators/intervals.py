@@ -35,10 +35,10 @@ def to_intervals(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: s
     next row's date; the last row's interval is open (``end`` NULL).  The next
     row is found per key and day, so one huge key does not sit in one task.
     """
-    from perkline.operators.bucketed import bucketed_window
+    from perkline.operators.bucketed import bucketed_window, time_bucket
 
     dated = df.withColumn(start, F.to_date(F.col(ts)))
-    return bucketed_window(dated, keys, order, F.col(start), leads={end: F.col(start)})
+    return bucketed_window(dated, keys, order, time_bucket(ts), leads={end: F.col(start)})
 
 
 def bounded_calendar(calendar: DataFrame, last_day: dt.date, first_day: Column | dt.date | None = None,

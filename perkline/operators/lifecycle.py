@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkline.functions.time import days_between
-from perkline.operators.bucketed import Matching, bucketed_window
+from perkline.operators.bucketed import Matching, bucketed_window, time_bucket
 
 
 def pair_open_close(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, kind: str,
@@ -25,7 +25,7 @@ def pair_open_close(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,
     row is found per key and day (``bucketed_window``).
     """
     nxt = bucketed_window(
-        df.select(*keys, ts, tiebreak, kind), keys, [ts, tiebreak], F.to_date(ts),
+        df.select(*keys, ts, tiebreak, kind), keys, [ts, tiebreak], time_bucket(ts),
         leads={"_next_kind": F.col(kind), "_next_ts": F.col(ts), "_next_id": F.col(tiebreak),
                "_has_next": F.lit(1)})
     opened = nxt.where((F.col(kind) == open_kind)
@@ -68,7 +68,7 @@ def event_recency(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts:
     since, until = dict(since or {}), dict(until or {})
     t = F.col(ts)
     marked = bucketed_window(
-        df, keys, order, F.to_date(ts),
+        df, keys, order, time_bucket(ts),
         last_matching={f"_since_{n}": Matching(c, t) for n, c in since.items()},
         next_matching={f"_until_{n}": Matching(c, t) for n, c in until.items()})
     out = marked.withColumns({**{n: days_between(f"_since_{n}", t) for n in since},

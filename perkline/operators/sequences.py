@@ -78,9 +78,9 @@ def episodes(df: DataFrame, keys: Sequence[str], ts: str, ends: Column, name: st
     day with the earlier days' totals carried in, so a key shared by most rows
     (a NULL reference) is still spread over many tasks.
     """
-    from perkline.operators.bucketed import bucketed_window
+    from perkline.operators.bucketed import bucketed_window, time_bucket
 
-    counted = bucketed_window(df, keys, [ts], F.to_date(ts), running_counts={"_closes": ends})
+    counted = bucketed_window(df, keys, [ts], time_bucket(ts), running_counts={"_closes": ends})
     return counted.withColumn(name, (F.col("_closes") - F.when(ends, 1).otherwise(0)).cast("long")).drop("_closes")
 
 

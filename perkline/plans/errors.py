@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.time import BOUNDARY_UNITS, boundary_diff
 from perkline.operators.events import lookup
-from perkline.operators.bucketed import bucketed_window
+from perkline.operators.bucketed import bucketed_window, time_bucket
 from perkline.operators.temporal import point_in_time_join
 from perkline.plans.timelines import with_brands
 
@@ -39,7 +39,7 @@ def card_status_sequence(status_changes: DataFrame, cards: DataFrame, lookup_tab
     rows = rows.join(codes, "to_status_id", "left")
     return bucketed_window(
         rows, ["loyalty_plan_name", "user_id"], ["event_date_time", "event_id", "brand"],
-        F.to_date("event_date_time"),
+        time_bucket("event_date_time"),
         lags={"_prev_id": F.col("to_status_id")},
         leads={"_next_type": F.col("_type"), "_next_time": F.col("event_date_time")},
         any_later={"is_resolved": F.col("_type") == "Success"})

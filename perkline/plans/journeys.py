@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkline.operators.bucketed import bucketed_window
+from perkline.operators.bucketed import bucketed_window, time_bucket
 from perkline.operators.events import lookup, unify_events
 from perkline.operators.intervals import bounded_calendar, daily_stock
 from perkline.operators.lifecycle import running_balance
@@ -70,7 +70,7 @@ def journey_states(join_events: DataFrame, link_events: DataFrame, cards: DataFr
     rows = with_brands(rows, brands)
     rows = lookup(rows, cards, "loyalty_card_id", CARD_PLAN)
     keys, order = ["journey", "loyalty_plan_name", "user_id"], ["event_date_time", "event_id", "brand"]
-    rows = bucketed_window(rows, keys, order, F.to_date("event_date_time"),
+    rows = bucketed_window(rows, keys, order, time_bucket("event_date_time"),
                            leads={"_next_time": F.col("event_date_time")},
                            lags={"_prev_type": F.col("event_type")})
     kept = rows.where(F.coalesce(F.col("_prev_type"), F.lit("")) != F.col("event_type"))

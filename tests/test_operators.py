@@ -198,3 +198,20 @@ def test_inactivity_timers_and_running_balance(spark):
     bal = sorted((r["date"], r["chg"], r["tot"]) for r in
                  running_balance(ch, ["brand"], "date", "plus", "minus", "chg", "tot").collect())
     assert [(c, t_) for _, c, t_ in bal] == [(2, 2), (-1, 1), (0, 1)]
+
+
+def test_hour_buckets_give_the_same_answer(spark, data_dir):
+    import os
+
+    from perkline.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    day = sorted(map(repr, jobs.card_errors(spark, folder).collect()))
+    spark.conf.set("perkline.window.bucket", "hour")
+    try:
+        hour = sorted(map(repr, jobs.card_errors(spark, folder).collect()))
+        hist_hour = sorted(map(repr, jobs.user_status_history(spark, folder).collect()))
+    finally:
+        spark.conf.unset("perkline.window.bucket")
+    assert day == hour
+    assert hist_hour == sorted(map(repr, jobs.user_status_history(spark, folder).collect()))
