@@ -61,3 +61,21 @@ def test_sinks_replace_whole_tables(spark, scratch):
     assert mart_path(scratch, None, "t").endswith(f"/{DEFAULT_AREA}/t")
     with pytest.raises(MissingReport):
         read_mart(spark, scratch, "finance", "missing")
+
+
+def test_check_failure_is_raised(spark):
+    from perkline.sources.quality import CheckFailed, assert_passes
+
+    assert_passes(spark.range(0), "empty")
+    with pytest.raises(CheckFailed):
+        assert_passes(spark.range(1), "one row")
+
+
+def test_quarantine_is_stored_apart(spark, scratch):
+    from perkline.plans.refresh import write_quarantine
+
+    folder = write_sources(spark, scratch + "/src", user_events=[ue(1, T(2024, 1, 1), "CREATED")],
+                           card_adds=[add(1, 11, T(2024, 1, 2), "SUCCESS"), add(9, 19, T(2024, 1, 2), "SUCCESS")])
+    path = write_quarantine(spark, folder, scratch + "/wh")
+    rows = spark.read.parquet(path).collect()
+    assert [(r["source"], r["user_id"]) for r in rows] == [("card_adds", 9)]
