@@ -133,16 +133,20 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
        .partitionBy("bucket").parquet(path))
 
 
-def card_errors_stream(spark: SparkSession, stream_dir: str, history_path: str, table_path: str,
-                       checkpoint: str, cards: DataFrame, lookup_table: DataFrame, brands: DataFrame,
-                       buckets: int = 64, once: bool = True) -> StreamingQuery:
+def card_errors_stream(spark: SparkSession, stream_dir: str, tables_dir: str, history_path: str,
+                       table_path: str, checkpoint: str, buckets: int = 64, once: bool = True) -> StreamingQuery:
     """Card error table kept current as status changes arrive, late ones included.
 
     A change arriving late can become the next change of a stored error,
     flipping its resolution flags and end time; recomputing the whole
     (plan, user) bucket from the landed history makes every such row right.
+    The card dimension, status lookup and the user events and card adds that
+    give brands are read afresh from ``tables_dir`` in every batch, so rows
+    added to them meanwhile are seen.
     """
     from perkline.plans.errors import card_errors
+    from perkline.plans.timelines import user_brands
+    from perkline.sources.staging import SourceTables
 
     keys = ["loyalty_plan_name", "user_id"]
     changes = read_stream(spark, "status_changes", stream_dir)
@@ -152,15 +156,17 @@ def card_errors_stream(spark: SparkSession, stream_dir: str, history_path: str,
         landed.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
         touched = landed.select("bucket").distinct()
         history = spark.read.parquet(history_path).join(touched, "bucket", "left_semi")
-        errors = card_errors(history.drop("bucket", "batch_id"), cards, lookup_table, brands)
+        src = SourceTables(spark, tables_dir)
+        errors = card_errors(history.drop("bucket", "batch_id"), src.loyalty_cards, src.status_lookup,
+                             user_brands(src.user_events, src.card_adds))
         _replace_buckets(errors.withColumn("bucket", key_bucket(keys, buckets)), table_path)
 
     return _start(changes, "append", process, checkpoint, once)
 
 
-def transactions_enriched_stream(spark: SparkSession, stream_dir: str, history_path: str, table_path: str,
-                                 state_path: str, checkpoint: str, user_events: DataFrame, card_adds: DataFrame,
-                                 cards: DataFrame, buckets: int = 64, once: bool = True) -> StreamingQuery:
+def transactions_enriched_stream(spark: SparkSession, stream_dir: str, tables_dir: str, history_path: str,
+                                 table_path: str, state_path: str, checkpoint: str, buckets: int = 64,
+                                 once: bool = True) -> StreamingQuery:
     """Transactions enriched with date, plan company and brand as they arrive.
 
     The stored table is partitioned by a hash bucket of the user.  A batch
@@ -168,23 +174,22 @@ def transactions_enriched_stream(spark: SparkSession, stream_dir: str, history_p
     recognition or brands changed since the previous batch (found by
     comparing the current (user, brand) set with the one stored last time),
     so a transaction whose user or brand becomes known later is rewritten
-    with it.
+    with it.  User events, card adds and cards are read afresh from
+    ``tables_dir`` in every batch.
     """
     from perkline.plans.activity import transactions_enriched
     from perkline.plans.timelines import user_brands
-    from perkline.sources.staging import known_users
+    from perkline.sources.staging import SourceTables, known_users
 
     txns = read_stream(spark, "transactions", stream_dir)
 
-    def user_state() -> DataFrame:
-        known = known_users(user_events).where(F.col("user_id").isNotNull()).distinct()
-        brands = user_brands(user_events, card_adds)
-        return known.join(brands, "user_id", "left").select("user_id", "brand")
-
     def process(batch: DataFrame, batch_id: int) -> None:
+        src = SourceTables(spark, tables_dir)
+        known = known_users(src.user_events).where(F.col("user_id").isNotNull()).distinct()
+        brands = user_brands(src.user_events, src.card_adds)
+        state = known.join(brands, "user_id", "left").select("user_id", "brand")
         landed = batch.withColumn("bucket", key_bucket(["user_id"], buckets))
         landed.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
-        state = user_state()
         touched = landed.select("bucket")
         if _exists(spark, state_path):
             before = spark.read.parquet(state_path)
@@ -194,8 +199,8 @@ def transactions_enriched_stream(spark: SparkSession, stream_dir: str, history_p
             touched = touched.unionByName(spark.range(buckets).select(F.col("id").cast("int").alias("bucket")))
         history = (spark.read.parquet(history_path).join(touched.distinct(), "bucket", "left_semi")
                    .drop("batch_id", "bucket"))
-        known_txns = restrict_to_known(history, user_events, ["user_id"])
-        enriched = transactions_enriched(known_txns, cards, user_brands(user_events, card_adds))
+        known_txns = restrict_to_known(history, src.user_events, ["user_id"])
+        enriched = transactions_enriched(known_txns, src.loyalty_cards, brands)
         _replace_buckets(enriched.withColumn("bucket", key_bucket(["user_id"], buckets)), table_path)
         state.write.mode("overwrite").parquet(state_path)
 
