@@ -228,3 +228,7 @@ class ReportBuilder:
     @cached_property
     def user_status_on_date(self) -> DataFrame:
         return user_status.user_status_on_date(self.user_status_history, self.settings.as_of)
+
+    @cached_property
+    def card_ownership_overlaps(self) -> DataFrame:
+        return quality.ownership_overlaps(self.src.card_ownership)

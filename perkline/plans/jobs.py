@@ -192,6 +192,10 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return run(spark, source_dir, report_warehouse(spark))
 
 
+def card_ownership_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).card_ownership_overlaps
+
+
 # staged sources
 
 def stage_user_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -104,3 +104,42 @@ UNION ALL
 SELECT 'transactions', event_id, user_id, event_date_time FROM transactions
   WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM known)
 """
+
+
+FAR_FUTURE = "9999-12-31 23:59:59.999999"
+
+
+def ownership_overlaps(ownership: DataFrame) -> DataFrame:
+    """Ownership versions that overlap an earlier version of the same card.
+
+    Versions are ordered per card by start, end and user.  A version overlaps
+    when it starts at or before the latest end of the earlier versions (both
+    ends are inclusive; a NULL end is open).  The running latest end is
+    carried per card and start day, so no version is paired with every other
+    one.  ``overlap_until`` is where the overlap stops and
+    ``overlap_seconds`` its length in whole seconds.
+    """
+    from perkline.operators.bucketed import bucketed_window, time_bucket
+
+    far = F.lit(FAR_FUTURE).cast("timestamp_ntz")
+    rows = ownership.select("loyalty_card_id", "user_id", "valid_from", "valid_to",
+                            F.coalesce(F.col("valid_to"), far).alias("_end"))
+    reach = bucketed_window(rows.where(F.col("valid_from").isNotNull()), ["loyalty_card_id"],
+                            ["valid_from", "_end", "user_id"], time_bucket("valid_from"),
+                            prior_max={"_reach": F.col("_end")})
+    overl = reach.where(F.col("_reach").isNotNull() & (F.col("valid_from") <= F.col("_reach")))
+    until = F.least(F.col("_end"), F.col("_reach"))
+    seconds = F.floor((F.unix_micros(until.cast("timestamp")) - F.unix_micros(F.col("valid_from").cast("timestamp")))
+                      / F.lit(1000000)).cast("long")
+    return overl.select("loyalty_card_id", "user_id", "valid_from", "valid_to", until.alias("overlap_until"),
+                        seconds.alias("overlap_seconds"))
+
+
+CARD_OWNERSHIP_OVERLAPS_SQL = f"""
+WITH v AS (SELECT *, COALESCE(valid_to, TIMESTAMP '{FAR_FUTURE}') AS vt FROM card_ownership WHERE valid_from IS NOT NULL),
+r AS (SELECT *, MAX(vt) OVER (PARTITION BY loyalty_card_id ORDER BY valid_from, vt, user_id NULLS FIRST
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM v)
+SELECT loyalty_card_id, user_id, valid_from, valid_to, LEAST(vt, reach) AS overlap_until,
+       CAST(floor((epoch_us(LEAST(vt, reach)) - epoch_us(valid_from)) / 1000000) AS BIGINT) AS overlap_seconds
+FROM r WHERE reach IS NOT NULL AND valid_from <= reach
+"""

@@ -47,6 +47,7 @@ CASES = [
     (jobs.voucher_pseudonymised, vouchers.VOUCHER_PSEUDONYMISED_SQL),
     (jobs.voucher_redemption_summary, vouchers.VOUCHER_REDEMPTION_SUMMARY_SQL),
     (jobs.card_ownership_on_date, vouchers.CARD_OWNERSHIP_ON_DATE_SQL),
+    (jobs.card_ownership_overlaps, quality.CARD_OWNERSHIP_OVERLAPS_SQL),
     (jobs.validate_sources, quality.VALIDATE_SOURCES_SQL),
     (jobs.reconcile_receipt_totals, quality.RECONCILE_RECEIPT_TOTALS_SQL),
     (jobs.unknown_user_rows, quality.UNKNOWN_USER_ROWS_SQL),
