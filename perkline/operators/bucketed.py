@@ -16,6 +16,8 @@ window and the join share one hash partitioning on (key, bucket).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -44,8 +46,10 @@ def _placeholder(dtype: T.DataType) -> Column:
         return F.lit("")
     if isinstance(dtype, T.BooleanType):
         return F.lit(False)
-    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.lit(0).cast("timestamp").cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.lit(dt.date(1970, 1, 1))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(dt.datetime(1970, 1, 1)).cast(dtype)
     return F.lit(0).cast(dtype)
 
 

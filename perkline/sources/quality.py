@@ -119,6 +119,7 @@ def ownership_overlaps(ownership: DataFrame) -> DataFrame:
     one.  ``overlap_until`` is where the overlap stops and
     ``overlap_seconds`` its length in whole seconds.
     """
+    from perkline.functions.time import epoch_micros
     from perkline.operators.bucketed import bucketed_window, time_bucket
 
     far = F.lit(FAR_FUTURE).cast("timestamp_ntz")
@@ -129,8 +130,8 @@ def ownership_overlaps(ownership: DataFrame) -> DataFrame:
                             prior_max={"_reach": F.col("_end")})
     overl = reach.where(F.col("_reach").isNotNull() & (F.col("valid_from") <= F.col("_reach")))
     until = F.least(F.col("_end"), F.col("_reach"))
-    seconds = F.floor((F.unix_micros(until.cast("timestamp")) - F.unix_micros(F.col("valid_from").cast("timestamp")))
-                      / F.lit(1000000)).cast("long")
+    micros = epoch_micros(until) - epoch_micros("valid_from")
+    seconds = F.floor(micros / F.lit(1000000)).cast("long")
     return overl.select("loyalty_card_id", "user_id", "valid_from", "valid_to", until.alias("overlap_until"),
                         seconds.alias("overlap_seconds"))
 

@@ -215,3 +215,16 @@ def test_hour_buckets_give_the_same_answer(spark, data_dir):
         spark.conf.unset("perkline.window.bucket")
     assert day == hour
     assert hist_hour == sorted(map(repr, jobs.user_status_history(spark, folder).collect()))
+
+
+def test_boundary_diff_ignores_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        # 01:30 on this date does not exist on London clocks; wall-clock values must still count
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 31, 1, 30), dt.datetime(2024, 3, 31, 2, 10))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        r = df.select(*[boundary_diff(u, "a", "b").alias(u) for u in ("days", "hours", "mins", "seconds")]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r["days"], r["hours"], r["mins"], r["seconds"]) == (0, 1, 40, 2400)
