@@ -37,7 +37,8 @@ def time_bucket(ts: str | Column) -> Column:
     unit = (spark.conf.get(BUCKET_CONF, "day") if spark is not None else "day").lower()
     col = F.col(ts) if isinstance(ts, str) else ts
     if unit == "hour":
-        return F.date_trunc("HOUR", col).cast("timestamp_ntz")
+        # hours since 1970-01-01 on the wall clock, without a session time zone
+        return F.datediff(F.to_date(col), F.lit(dt.date(1970, 1, 1))).cast("long") * F.lit(24) + F.hour(col)
     return F.to_date(col)
 
 
