@@ -79,3 +79,14 @@ def test_quarantine_is_stored_apart(spark, scratch):
     path = write_quarantine(spark, folder, scratch + "/wh")
     rows = spark.read.parquet(path).collect()
     assert [(r["source"], r["user_id"]) for r in rows] == [("card_adds", 9)]
+
+
+def test_stage_users_derives_the_user_dimension(spark, scratch):
+    events = [ue(1, T(2024, 1, 1), "CREATED"), ue(1, T(2024, 2, 1), "REFRESH"), ue(1, T(2024, 3, 1), "DELETED"),
+              ue(2, T(2024, 1, 5), "CREATED"), ue(2, T(2024, 1, 6), "DELETED"), ue(2, T(2024, 1, 7), "CREATED"),
+              ue(3, T(2024, 1, 9), "REFRESH"), ue(4, T(2024, 1, 9), None)]
+    src = SourceTables(spark, write_sources(spark, scratch, user_events=events))
+    got = {r["user_id"]: (r["first_event_time"], r["last_event_time"], r["events"], r["is_deleted"])
+           for r in src.users.collect()}
+    assert got == {1: (T(2024, 1, 1), T(2024, 3, 1), 3, True), 2: (T(2024, 1, 5), T(2024, 1, 7), 3, False),
+                   3: (T(2024, 1, 9), T(2024, 1, 9), 1, False)}
