@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -46,8 +46,8 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and the offset of each text; NULL counts as empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """The bytes of a string or binary column and the offset of each text; NULL counts as empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     if data is None:
