@@ -46,7 +46,7 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     low = [(t or "").lower() for t in texts]
     chars = np.frombuffer("".join(low).encode("utf-32-le", "surrogatepass"), np.uint32)
     symbols = _LETTER[np.minimum(chars, 65536)]
-    starts = np.concatenate([[0], np.cumsum([len(t) for t in low])])
+    starts = np.concatenate([[0], np.cumsum([len(t) for t in low], dtype=np.int64)])
     keep = symbols > 0
     keep[1:] |= symbols[:-1] > 0
     keep[starts[:-1][starts[:-1] < len(keep)]] = True

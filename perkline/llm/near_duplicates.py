@@ -146,13 +146,15 @@ class _Asked:
         """Confirmed links, one for each group of asked documents that a row is the first to reach or connect."""
         shingles, bounds = distinct_shingles(rows["text"])
         low, high = np.searchsorted(self.shingles, shingles), np.searchsorted(self.shingles, shingles, side="right")
-        hits = high - low
-        row = np.repeat(np.repeat(np.arange(len(rows)), np.diff(bounds)), hits)
-        at = np.repeat(low - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
-        common = np.bincount(row * len(self.ids) + self.owner[at], minlength=len(rows) * len(self.ids))
-        common = common.reshape(len(rows), len(self.ids))
-        total = np.diff(bounds)[:, None] + self.sizes[None, :] - common
+        hits = np.concatenate([[0], np.cumsum(high - low)])
+        common = np.zeros((len(rows), len(self.ids)), np.int64)
+        for i in range(len(rows)):
+            some = slice(bounds[i], bounds[i + 1])
+            n = high[some] - low[some]
+            at = np.repeat(low[some] - (hits[some] - hits[bounds[i]]), n) + np.arange(n.sum())
+            common[i] = np.bincount(self.owner[at], minlength=len(self.ids))
         ids, out = rows["doc_id"].to_numpy(), []
+        total = np.diff(bounds)[:, None] + self.sizes[None, :] - common
         for i, j in zip(*np.nonzero((LINK_COMMON * common >= LINK_ALL * total) & (common > 0))):
             if ids[i] != self.ids[j]:
                 if not out or out[-1][2] != i:
@@ -169,7 +171,8 @@ class _Asked:
 def _compare(asked: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between documents with the same ``block``: columns ``member`` and ``leader``."""
     rows = (asked.select("block", "doc_id", F.lit(True).alias("asked"))
-            .union(others.select("block", "doc_id", F.lit(False).alias("asked"))).join(texts, "doc_id"))
+            .union(others.select("block", "doc_id", F.lit(False).alias("asked")))
+            .join(texts, "doc_id"))
     return (rows.repartition("block").sortWithinPartitions("block", F.desc("asked"))
             .select("block", "asked", "doc_id", "text").mapInArrow(_confirm, "member long, leader long"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.llm.storage import read_documents
-from perkline.llm.tokens import TOKENIZER_FILE, encoder
+from perkline.llm.tokens import ENCODED_BYTES, TOKENIZER_FILE, encoder
 from perkline.llm.words import pieces
 
 SEQUENCE_TOKENS = 2048
@@ -45,7 +45,7 @@ def pack_documents(docs: DataFrame, tokenizer: str = TOKENIZER_FILE, longest: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for row, last in pieces(batch["text"]):
+            for row, last in pieces(batch["text"], ENCODED_BYTES):
                 some = batch.slice(row, last - row)
                 rows = []
                 ids, bounds = encode(some["text"])

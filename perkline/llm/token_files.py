@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.llm.storage import in_id_order, read_documents, scratch_path, stored
-from perkline.llm.tokens import TOKENIZER_FILE, encoder
+from perkline.llm.tokens import ENCODED_BYTES, TOKENIZER_FILE, encoder
 from perkline.llm.words import PIECE_BYTES, pieces
 
 END_ID = 2
@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str = TOKENIZER_F
         system, top = open_folder(folder)
         path = f"{top}/{uuid.uuid4().hex}.tokens.zst"
         for batch in batches:
-            for row, stop in pieces(batch["text"]):
+            for row, stop in pieces(batch["text"], ENCODED_BYTES):
                 some = batch.slice(row, stop - row)
                 if writer is None:
                     system.create_dir(top, recursive=True)

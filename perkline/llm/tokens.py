@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Bytes of text to encode at a time: the more, the fewer words are looked up again.
+ENCODED_BYTES = 4 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _KEPT_WORDS = 1_000_000
 #: How a byte-level vocabulary writes the space.
