@@ -203,23 +203,24 @@ class ReportBuilder:
 
     @cached_property
     def user_status_history(self) -> DataFrame:
-        return user_status.user_status_history(self.user_timeline, self.settings.as_of,
+        s = self.src
+        return user_status.user_status_history(s.user_events, s.transactions, self.user_brands, self.settings.as_of,
                                                self.settings.inactivity_days)
 
     @cached_property
     def plan_status_history(self) -> DataFrame:
-        return user_status.plan_status_history(self.user_timeline, self.settings.as_of,
+        s = self.src
+        return user_status.plan_status_history(s.user_events, s.card_adds, s.card_removals, s.transactions,
+                                               s.loyalty_cards, self.user_brands, self.settings.as_of,
                                                self.settings.inactivity_days)
 
     @cached_property
     def user_status_snapshot(self) -> DataFrame:
-        return user_status.user_status_snapshot(self.user_status_history, self.src.calendar, self.settings.as_of,
-                                                self.settings.inactivity_days)
+        return user_status.user_status_snapshot(self.user_status_history, self.src.calendar, self.settings.as_of)
 
     @cached_property
     def plan_status_snapshot(self) -> DataFrame:
-        return user_status.plan_status_snapshot(self.plan_status_history, self.src.calendar, self.settings.as_of,
-                                                self.settings.inactivity_days)
+        return user_status.plan_status_snapshot(self.plan_status_history, self.src.calendar, self.settings.as_of)
 
     @cached_property
     def plan_registrations_daily(self) -> DataFrame:

@@ -191,127 +191,3 @@ def card_holders_running(user_events: DataFrame, card_adds: DataFrame, card_remo
     out = rows.select("date", "brand", created.alias("lc_users_created"), deleted.alias("lc_users_deleted"))
     return running_balance(out, ["brand"], "date", "lc_users_created", "lc_users_deleted",
                            "daily_change_in_lc_users", "total_lc_users_count")
-
-
-_STAGED = """
-WITH ue AS (SELECT * FROM user_events WHERE event_type IS NOT NULL),
-known AS (SELECT DISTINCT user_id FROM ue),
-adds AS (SELECT * FROM card_adds WHERE user_id IN (SELECT user_id FROM known)),
-rems AS (SELECT * FROM card_removals WHERE user_id IN (SELECT user_id FROM known)),
-brands AS (SELECT DISTINCT user_id, brand FROM (SELECT user_id, brand FROM ue UNION ALL SELECT user_id, brand FROM adds)
-           WHERE brand IS NOT NULL AND brand <> '')
-"""
-
-_FLOW = """,
-base AS (
-  SELECT CAST(event_date_time AS DATE) AS date, loyalty_card_id, event_type, user_id,
-         CASE WHEN auth_type IN ('JOIN', 'REGISTER') THEN 'JOIN' ELSE 'LINK' END AS journey
-  FROM adds WHERE auth_type IN ('JOIN', 'REGISTER', 'AUTH', 'ADD AUTH')),
-dels AS (
-  SELECT CAST(r.event_date_time AS DATE) AS date, r.loyalty_card_id, 'DELETE' AS event_type, r.user_id, b.journey
-  FROM rems r LEFT JOIN base b ON b.loyalty_card_id = r.loyalty_card_id AND b.user_id = r.user_id),
-u AS (SELECT * FROM base UNION ALL SELECT * FROM dels),
-f AS (SELECT u.date, b.brand, c.loyalty_plan_name, c.loyalty_plan_company, u.event_type, u.journey
-      FROM u LEFT JOIN brands b ON u.user_id = b.user_id LEFT JOIN loyalty_cards c ON c.loyalty_card_id = u.loyalty_card_id
-      WHERE b.brand IS NOT NULL AND c.loyalty_plan_name IS NOT NULL),
-flow AS (
-  SELECT date, brand, loyalty_plan_name, loyalty_plan_company,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'REQUEST' AND journey = 'JOIN') AS BIGINT) AS join_request_pending,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'FAILED' AND journey = 'JOIN') AS BIGINT) AS join_failed,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'SUCCESS' AND journey = 'JOIN') AS BIGINT) AS join_successful,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'DELETE' AND journey = 'JOIN') AS BIGINT) AS join_delete,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'REQUEST' AND journey = 'LINK') AS BIGINT) AS link_request_pending,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'FAILED' AND journey = 'LINK') AS BIGINT) AS link_failed,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'SUCCESS' AND journey = 'LINK') AS BIGINT) AS link_successful,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'DELETE' AND journey = 'LINK') AS BIGINT) AS link_delete
-  FROM f GROUP BY 1, 2, 3, 4
-  HAVING join_request_pending + join_failed + join_successful + join_delete
-       + link_request_pending + link_failed + link_successful + link_delete > 0)
-"""
-
-_STOCK = """,
-jr AS (SELECT * FROM adds WHERE auth_type IN ('JOIN', 'REGISTER')),
-lk AS (SELECT * FROM adds WHERE auth_type IN ('AUTH', 'ADD AUTH')),
-jev AS (SELECT DISTINCT * FROM (
-  SELECT event_id, event_date_time, event_type, loyalty_card_id, channel, user_id FROM jr
-  UNION ALL SELECT r.event_id, r.event_date_time, 'REMOVED', r.loyalty_card_id, r.channel, r.user_id FROM rems r
-  WHERE EXISTS (SELECT 1 FROM jr WHERE jr.loyalty_card_id = r.loyalty_card_id AND jr.channel = r.channel AND jr.user_id = r.user_id))),
-lev AS (SELECT DISTINCT * FROM (
-  SELECT event_id, event_date_time, event_type, loyalty_card_id, channel, user_id FROM lk
-  UNION ALL SELECT r.event_id, r.event_date_time, 'REMOVED', r.loyalty_card_id, r.channel, r.user_id FROM rems r
-  WHERE EXISTS (SELECT 1 FROM lk WHERE lk.loyalty_card_id = r.loyalty_card_id AND lk.channel = r.channel AND lk.user_id = r.user_id))),
-ev AS (SELECT *, 'JOIN' AS journey FROM jev UNION ALL SELECT *, 'LINK' FROM lev),
-evb AS (SELECT ev.*, b.brand, c.loyalty_plan_name, c.loyalty_plan_company
-        FROM ev LEFT JOIN brands b ON ev.user_id = b.user_id LEFT JOIN loyalty_cards c ON c.loyalty_card_id = ev.loyalty_card_id),
-o AS (SELECT *,
-        COALESCE(LEAD(event_date_time) OVER w, TIMESTAMP '9999-12-31') AS valid_to,
-        LAG(event_type) OVER w AS prev_type
-      FROM evb WINDOW w AS (PARTITION BY journey, loyalty_plan_name, user_id ORDER BY event_date_time, event_id, brand NULLS FIRST)),
-k AS (SELECT * FROM o WHERE COALESCE(prev_type, '') <> event_type AND (event_type <> 'REMOVED' OR prev_type <> 'FAILED')),
-l AS (SELECT * FROM k QUALIFY event_date_time = MAX(event_date_time) OVER (PARTITION BY journey, loyalty_plan_name, user_id)),
-se AS (SELECT event_type, journey, CAST(event_date_time AS DATE) AS s, CAST(valid_to AS DATE) - INTERVAL 1 DAY AS e,
-              brand, loyalty_plan_name, loyalty_plan_company FROM l),
-days AS (SELECT date FROM calendar WHERE date >= (SELECT MIN(CAST(event_date_time AS DATE)) FROM ev) AND date <= DATE '2024-12-15'),
-stock AS (
-  SELECT d.date, brand, loyalty_plan_name, loyalty_plan_company,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'SUCCESS' AND journey = 'JOIN') AS BIGINT) AS join_success_state,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'FAILED' AND journey = 'JOIN') AS BIGINT) AS join_failed_state,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'REQUEST' AND journey = 'JOIN') AS BIGINT) AS join_pending_state,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'REMOVED' AND journey = 'JOIN') AS BIGINT) AS join_removed_state,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'SUCCESS' AND journey = 'LINK') AS BIGINT) AS link_success_state,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'FAILED' AND journey = 'LINK') AS BIGINT) AS link_failed_state,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'REQUEST' AND journey = 'LINK') AS BIGINT) AS link_pending_state,
-    CAST(COUNT(*) FILTER (WHERE event_type = 'REMOVED' AND journey = 'LINK') AS BIGINT) AS link_removed_state
-  FROM se JOIN days d ON d.date >= se.s AND d.date < se.e
-  WHERE brand IS NOT NULL AND loyalty_plan_name IS NOT NULL
-  GROUP BY 1, 2, 3, 4
-  HAVING join_success_state + join_failed_state + join_pending_state + join_removed_state
-       + link_success_state + link_failed_state + link_pending_state + link_removed_state > 0)
-"""
-
-CARD_JOURNEY_DAILY_SQL = _STAGED + _FLOW + "SELECT * FROM flow"
-CARD_JOURNEY_SNAPSHOT_SQL = _STAGED + _STOCK + "SELECT * FROM stock"
-CARD_JOURNEY_COMBINED_SQL = _STAGED + _FLOW + _STOCK + """,
-keys AS (SELECT date, brand, loyalty_plan_name, loyalty_plan_company FROM flow
-         UNION SELECT date, brand, loyalty_plan_name, loyalty_plan_company FROM stock)
-SELECT k.date, k.brand, k.loyalty_plan_name, k.loyalty_plan_company,
-  COALESCE(f.link_request_pending, 0) AS requested_links, COALESCE(f.link_failed, 0) AS failed_links,
-  COALESCE(f.link_successful, 0) AS successful_links, COALESCE(f.link_delete, 0) AS deleted_links,
-  COALESCE(f.join_request_pending, 0) AS requested_joins, COALESCE(f.join_failed, 0) AS failed_joins,
-  COALESCE(f.join_successful, 0) AS successful_joins, COALESCE(f.join_delete, 0) AS deleted_joins,
-  COALESCE(s.link_success_state, 0) AS link_success_state, COALESCE(s.link_failed_state, 0) AS link_failed_state,
-  COALESCE(s.link_pending_state, 0) AS link_pending_state, COALESCE(s.link_removed_state, 0) AS link_deleted_state,
-  COALESCE(s.join_success_state, 0) AS join_success_state, COALESCE(s.join_failed_state, 0) AS join_failed_state,
-  COALESCE(s.join_pending_state, 0) AS join_pending_state, COALESCE(s.join_removed_state, 0) AS join_deleted_state
-FROM keys k
-LEFT JOIN flow f ON k.date = f.date AND k.brand = f.brand AND k.loyalty_plan_name = f.loyalty_plan_name
-LEFT JOIN stock s ON k.date = s.date AND k.brand = s.brand AND k.loyalty_plan_name = s.loyalty_plan_name
-"""
-
-CARD_HOLDERS_RUNNING_SQL = _STAGED + """,
-ut AS (SELECT uc.user_id, CAST(uc.event_date_time AS DATE) AS cd, CAST(ud.event_date_time AS DATE) AS dd
-       FROM ue uc LEFT JOIN ue ud ON uc.user_id = ud.user_id AND ud.event_type = 'DELETED'
-       WHERE uc.event_type = 'CREATED'),
-lse AS (SELECT a.user_id, CAST(a.event_date_time AS DATE) AS sd, CAST(r.event_date_time AS DATE) AS ed
-        FROM adds a LEFT JOIN rems r ON a.loyalty_card_id = r.loyalty_card_id AND a.user_id = r.user_id
-             AND a.channel = r.channel
-        WHERE a.event_type = 'SUCCESS'),
-use AS (SELECT u.user_id, lc.sd AS start_date,
-               LEAST(COALESCE(lc.ed, DATE '9999-01-01'), COALESCE(u.dd, DATE '9999-01-01')) AS end_date, b.brand
-        FROM ut u JOIN lse lc ON u.user_id = lc.user_id AND lc.sd >= u.cd
-        LEFT JOIN brands b ON u.user_id = b.user_id),
-dd AS (SELECT user_id, brand, MIN(start_date) AS start_date, MAX(end_date) AS end_date FROM use GROUP BY user_id, brand),
-uc AS (SELECT start_date, brand, COUNT(*) AS c FROM dd GROUP BY 1, 2),
-ud AS (SELECT end_date, brand, COUNT(*) AS c FROM dd WHERE end_date <> DATE '9999-01-01' GROUP BY 1, 2),
-dr AS (SELECT date FROM calendar WHERE date >= (SELECT MIN(start_date) FROM dd)
-       AND date <= (SELECT MAX(end_date) FROM dd WHERE end_date <> DATE '9999-01-01')),
-rec AS (SELECT start_date AS date, brand FROM uc UNION SELECT end_date, brand FROM ud),
-cu AS (SELECT d.date, r.brand, CAST(COALESCE(uc.c, 0) AS BIGINT) AS lc_users_created,
-              CAST(COALESCE(ud.c, 0) AS BIGINT) AS lc_users_deleted
-       FROM dr d LEFT JOIN rec r ON d.date = r.date
-       LEFT JOIN uc ON d.date = uc.start_date AND r.brand = uc.brand
-       LEFT JOIN ud ON d.date = ud.end_date AND r.brand = ud.brand)
-SELECT date, brand, lc_users_created, lc_users_deleted, lc_users_created - lc_users_deleted AS daily_change_in_lc_users,
-       CAST(SUM(lc_users_created - lc_users_deleted) OVER (PARTITION BY brand ORDER BY date) AS BIGINT) AS total_lc_users_count
-FROM cu
-"""

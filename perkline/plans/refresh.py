@@ -248,45 +248,6 @@ def incremental_refresh(spark: SparkSession, source_dir: str, warehouse: str,
     return spark.createDataFrame(rows, schema)
 
 
-def _report_sql() -> dict[str, str]:
-    from perkline.plans import activity, api, errors, finance, funnel, journeys, partner, user_status, vouchers
-    return {
-        "user_status": user_status.USER_STATUS_HISTORY_SQL,
-        "user_loyalty_plan_status": user_status.PLAN_STATUS_HISTORY_SQL,
-        "voucher_attribution": vouchers.VOUCHER_ATTRIBUTION_SQL,
-        "voucher_pseudonymised": vouchers.VOUCHER_PSEUDONYMISED_SQL,
-        "card_errors": errors.CARD_ERRORS_SQL,
-        "card_journey_daily": journeys.CARD_JOURNEY_DAILY_SQL,
-        "card_journey_snapshot": journeys.CARD_JOURNEY_SNAPSHOT_SQL,
-        "card_journey_combined": journeys.CARD_JOURNEY_COMBINED_SQL,
-        "transactions_enriched": activity.TRANSACTIONS_ENRICHED_SQL,
-        "user_registrations_daily": activity.USER_REGISTRATIONS_DAILY_SQL,
-        "user_status_snapshot": user_status.USER_STATUS_SNAPSHOT_SQL,
-        "plan_registrations_daily": user_status.PLAN_REGISTRATIONS_DAILY_SQL,
-        "plan_status_snapshot": user_status.PLAN_STATUS_SNAPSHOT_SQL,
-        "card_holders_running": journeys.CARD_HOLDERS_RUNNING_SQL,
-        "revenue_active_members": finance.REVENUE_ACTIVE_MEMBERS_SQL,
-        "revenue_new_cards": finance.REVENUE_NEW_CARDS_SQL,
-        "api_response_histogram": api.API_RESPONSE_HISTOGRAM_SQL,
-        "partner_card_journeys": partner.PARTNER_CARD_JOURNEYS_SQL,
-        "retry_funnel": funnel.RETRY_FUNNEL_SQL,
-        "partner_plan_snapshot": partner.PARTNER_PLAN_SNAPSHOT_SQL,
-        "partner_user_snapshot": partner.PARTNER_USER_SNAPSHOT_SQL,
-        "partner_card_holders": partner.PARTNER_CARD_HOLDERS_SQL,
-    }
-
-
-def stored_counts_sql(tables: list[str]) -> str:
-    """DuckDB statement of the refresh result: each report's row count, by area and table."""
-    sql = _report_sql()
-    parts = [f"SELECT '{BY_TABLE[t].area}' AS area, '{t}' AS table_name, "
-             f"CAST((SELECT COUNT(*) FROM ({sql[t]})) AS BIGINT) AS row_count" for t in tables]
-    return "\nUNION ALL\n".join(parts)
-
-
-FULL_REFRESH_SQL = stored_counts_sql([m.table for m in MARTS])
-
-
 def write_quarantine(spark: SparkSession, source_dir: str, warehouse: str,
                      settings: ReportSettings = DEPLOYMENT) -> str:
     """Store the fact rows that staging drops for an unknown user, apart from

@@ -92,23 +92,6 @@ def link_journey_events(card_adds: DataFrame, card_removals: DataFrame) -> DataF
     return journey_events(card_adds, card_removals, LINK_AUTH_TYPES)
 
 
-_JOURNEY_SQL = """
-WITH ue AS (SELECT * FROM user_events WHERE event_type IS NOT NULL),
-known AS (SELECT DISTINCT user_id FROM ue),
-adds AS (SELECT * FROM card_adds WHERE user_id IN (SELECT user_id FROM known)),
-rems AS (SELECT * FROM card_removals WHERE user_id IN (SELECT user_id FROM known)),
-j AS (SELECT * FROM adds WHERE auth_type IN ({types}))
-SELECT DISTINCT * FROM (
-  SELECT event_id, event_date_time, event_type, loyalty_card_id, channel, user_id FROM j
-  UNION ALL
-  SELECT r.event_id, r.event_date_time, 'REMOVED', r.loyalty_card_id, r.channel, r.user_id FROM rems r
-  WHERE EXISTS (SELECT 1 FROM j WHERE j.loyalty_card_id = r.loyalty_card_id AND j.channel = r.channel
-                AND j.user_id = r.user_id))
-"""
-JOIN_JOURNEY_EVENTS_SQL = _JOURNEY_SQL.format(types="'JOIN', 'REGISTER'")
-LINK_JOURNEY_EVENTS_SQL = _JOURNEY_SQL.format(types="'AUTH', 'ADD AUTH'")
-
-
 def lifecycle_events(user_events: DataFrame) -> DataFrame:
     """Valid registrations and deletions of each user.
 
@@ -156,38 +139,3 @@ def user_timeline(user_events: DataFrame, card_adds: DataFrame, card_removals: D
     out = unify_events([others, fanned])
     return out.select("user_id", "event_date_time", "event", "loyalty_plan", "loyalty_plan_company", "brand",
                       "event_id")
-
-
-USER_TIMELINE_SQL = """
-WITH ue AS (SELECT * FROM user_events WHERE event_type IS NOT NULL),
-known AS (SELECT DISTINCT user_id FROM ue),
-adds AS (SELECT * FROM card_adds WHERE user_id IN (SELECT user_id FROM known)),
-rems AS (SELECT * FROM card_removals WHERE user_id IN (SELECT user_id FROM known)),
-txn AS (SELECT * FROM transactions WHERE user_id IN (SELECT user_id FROM known)),
-brands AS (SELECT DISTINCT user_id, brand FROM (SELECT user_id, brand FROM ue UNION ALL SELECT user_id, brand FROM adds)
-           WHERE brand IS NOT NULL AND brand <> ''),
-cd AS (SELECT user_id, event_date_time, event_id, event_type,
-              LEAD(event_type) OVER w AS nt, LEAD(event_date_time) OVER w AS ntime, LEAD(event_id) OVER w AS nid,
-              LEAD(1) OVER w AS has_next
-       FROM ue WINDOW w AS (PARTITION BY user_id ORDER BY event_date_time, event_id)),
-v AS (SELECT * FROM cd WHERE event_type = 'CREATED' AND (has_next IS NULL OR nt = 'DELETED')),
-allev AS (
-  SELECT user_id, event_date_time, 'CREATE' AS event, CAST(NULL AS VARCHAR) AS loyalty_plan,
-         CAST(NULL AS VARCHAR) AS loyalty_plan_company, event_id FROM v
-  UNION ALL SELECT user_id, ntime, 'DELETE', NULL, NULL, nid FROM v WHERE nt = 'DELETED'
-  UNION ALL SELECT user_id, event_date_time, 'REFRESH', NULL, NULL, event_id FROM ue WHERE event_type = 'REFRESH'
-  UNION ALL SELECT t.user_id, t.event_date_time, 'TRANSACT', c.loyalty_plan_name, c.loyalty_plan_company, t.event_id
-            FROM txn t LEFT JOIN loyalty_cards c ON t.loyalty_card_id = c.loyalty_card_id
-  UNION ALL SELECT a.user_id, a.event_date_time, 'LC_REGISTER', c.loyalty_plan_name, c.loyalty_plan_company, a.event_id
-            FROM adds a LEFT JOIN loyalty_cards c ON a.loyalty_card_id = c.loyalty_card_id WHERE a.event_type = 'SUCCESS'
-  UNION ALL SELECT r.user_id, r.event_date_time, 'LC_REMOVE', c.loyalty_plan_name, c.loyalty_plan_company, r.event_id
-            FROM rems r LEFT JOIN loyalty_cards c ON r.loyalty_card_id = c.loyalty_card_id),
-ab AS (SELECT a.*, b.brand FROM allev a LEFT JOIN brands b ON a.user_id = b.user_id)
-SELECT u.user_id, u.event_date_time, u.event,
-       COALESCE(u.loyalty_plan, u2.loyalty_plan) AS loyalty_plan,
-       COALESCE(u.loyalty_plan_company, u2.loyalty_plan_company) AS loyalty_plan_company,
-       u.brand, u.event_id
-FROM ab u LEFT JOIN ab u2
-  ON u.user_id = u2.user_id AND u.brand = u2.brand AND u.event = 'REFRESH' AND u2.event = 'LC_REGISTER'
-     AND u2.event_date_time < u.event_date_time
-"""

@@ -1,304 +1,174 @@
-"""Activity-status histories and their daily snapshots.
-
-A user (or a user's plan) moves between REGISTRATION, ACTIVE, INACTIVE,
-DORMANT and REMOVED.  Purchases make it ACTIVE; without a purchase for
-``inactivity_days`` a timer makes it INACTIVE (if the app was refreshed in the
-meantime) or DORMANT; a refresh long after the last purchase is INACTIVE.
-
-Events of a key are put in one total order: time, then the event kind
-(opening < REFRESH < TRANSACT < inactive timer < dormant timer < closing),
-then event id, brand and plan, so ties between copies resolve the same way on
-every run.  Each step is one window pass over the rows of a key; look-ahead
-("the next refresh") runs over the reversed order with a growing frame.
+"""Activity statuses of users, and of users within each plan: intervals, daily counts and single dates.
+
+Whoever is registered is on each day
+
+* ``ACTIVE`` with a purchase in the last ``days`` days,
+* else ``REGISTRATION`` if registered within them,
+* else ``INACTIVE`` if the app was opened within them,
+* else ``DORMANT``;
+
+after a removal, ``REMOVED`` until the next registration.  The day of a registration or removal always has its own row,
+even if more happens on that day; such a row may start and end on one date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkline.functions.time import days_between
+from perkline.operators.events import lookup
 from perkline.operators.intervals import bounded_calendar, daily_stock
-from perkline.operators.lifecycle import event_recency, inactivity_timers
-from perkline.operators.sequences import last_per_period, last_where, ordered
+from perkline.plans.timelines import CARD_PLAN
 
-INACTIVE_TIMER = "STATUS_CHANGE_INACTIVE"
-DORMANT_TIMER = "STATUS_CHANGE_DORMANT"
 LIVE_STATUSES = ("REGISTRATION", "ACTIVE", "INACTIVE", "DORMANT")
+PLAN_COLUMNS = ["loyalty_plan", "loyalty_plan_company"]
+#: What an event means for a status.
+OPENS, CLOSES, BUYS, VISITS = "opens", "closes", "buys", "visits"
 
 
-@dataclass(frozen=True)
-class StatusModel:
-    keys: tuple[str, ...]
-    opening: str
-    closing: str
-    columns: tuple[str, ...]
-
-
-USER_MODEL = StatusModel(("user_id",), "CREATE", "DELETE",
-                         ("user_id", "status_from_date", "status_to_date", "brand"))
-PLAN_MODEL = StatusModel(("user_id", "loyalty_plan", "loyalty_plan_company"), "LC_REGISTER", "LC_REMOVE",
-                         ("user_id", "status_from_date", "status_to_date", "loyalty_plan", "loyalty_plan_company",
-                          "brand"))
-OUTPUT_TAIL = ("current_status", "days_in_current_status", "previous_status", "days_in_previous_status",
-               "days_since_registration")
-
+def _events(df: DataFrame, meaning: Column | str, *more: str) -> DataFrame:
+    meaning = F.lit(meaning) if isinstance(meaning, str) else meaning
+    return df.select("user_id", *more, "event_date_time", "event_id", meaning.alias("meaning"))
 
-def _rank(model: StatusModel) -> Column:
-    e = F.col("event")
-    return (F.when(e == model.opening, 0).when(e == "REFRESH", 1).when(e == "TRANSACT", 2)
-             .when(e == INACTIVE_TIMER, 3).when(e == DORMANT_TIMER, 4).when(e == model.closing, 5)
-             .otherwise(6))
 
+def status_history(events: DataFrame, keys: Sequence[str], as_of: dt.date, days: int,
+                   from_opening: bool) -> DataFrame:
+    """Status intervals per key up to ``as_of``, from events with a ``meaning``.
 
-ORDER = ["event_date_time", "_rank", "event_id", "brand", "loyalty_plan", "loyalty_plan_company"]
-
-
-def with_timers(events: DataFrame, model: StatusModel, days: int) -> DataFrame:
-    """Add the inactivity timers and each row's days since its last purchase.
-
-    For every row: days since the latest purchase at or before it, and days
-    until the next refresh and next purchase after it (calendar days; none
-    counts as more than ``days``).  A non-closing row with no purchase within
-    ``days`` emits a timer at its own time plus ``days``: INACTIVE if a
-    refresh comes within ``days``, else DORMANT.  The row and its timer are
-    emitted by one ``inline``, so the sorted input is used once.
+    Events are first summed up per key and day, so even a key with very many events has no more rows than days.  A status
+    can only change on a day with events or ``days`` days after one.  With ``from_opening`` nothing counts before the
+    first registration.
     """
-    keys = list(model.keys)
-    ev = F.col("event")
-    rows = event_recency(events.withColumn("_rank", _rank(model)), keys, ORDER, "event_date_time",
-                         since={"_since_txn": ev == "TRANSACT"},
-                         until={"_to_refresh": ev == "REFRESH", "_to_txn": ev == "TRANSACT"})
-    none = F.lit(days + 1)
-    fires = (ev != model.closing) & (F.coalesce(F.col("_to_txn"), none) > days)
-    timer_kind = F.when(F.coalesce(F.col("_to_refresh"), none) <= days, F.lit(INACTIVE_TIMER)).otherwise(
-        F.lit(DORMANT_TIMER))
-    rows = rows.drop("_rank")
-    timed = inactivity_timers(rows, "event_date_time", "event", fires, timer_kind, days,
-                              reset={"_since_txn": F.lit(None).cast("long")})
-    return timed.drop("_to_refresh", "_to_txn")
-
-
-def status_history(events: DataFrame, model: StatusModel, as_of: dt.date, days: int = 30) -> DataFrame:
-    """Status intervals per key, up to ``as_of``.
-
-    Steps: timers (``with_timers``); each row's status; rows after ``as_of``
-    dropped (timers still saw them); only the rows at the latest time of each
-    key and day kept (ties all stay); a row is kept when its status differs
-    from the previous kept row's, unless a deletion precedes it with no later
-    registration; each kept row lasts until the next kept row's date.
+    day = F.to_date("event_date_time")
+    meaning, moment = F.col("meaning"), F.struct("event_date_time", "event_id")
+    lasting = F.when(meaning == CLOSES, F.array(day)).otherwise(F.array(day, F.date_add(day, days)))
+    points = events.select(*keys, "meaning", "event_date_time", "event_id", F.posexplode(lasting).alias("later", "day"))
+    now = F.col("later") == 0
+    daily = points.where(F.col("day") <= F.lit(as_of)).groupBy(*keys, "day").agg(
+        F.max(F.when(now & (meaning == OPENS), moment)).alias("opened"),
+        F.max(F.when(now & (meaning == CLOSES), moment)).alias("closed"),
+        F.coalesce(F.bool_or(now & (meaning == BUYS)), F.lit(False)).alias("bought"),
+        F.coalesce(F.bool_or(now & (meaning == VISITS)), F.lit(False)).alias("visited"))
+
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    changed = (F.when(F.col("opened").isNotNull() & (F.col("closed").isNull() | (F.col("opened") > F.col("closed"))), OPENS)
+               .when(F.col("closed").isNotNull(), CLOSES))
+    last = lambda condition: F.max(F.when(condition, F.col("day"))).over(so_far)
+    daily = daily.select("*", F.last(changed, ignorenulls=True).over(so_far).alias("state"),
+                         last(F.col("opened").isNotNull()).alias("registered"),
+                         last(F.col("bought")).alias("purchase"), last(F.col("visited")).alias("visit"))
+    if from_opening:
+        daily = daily.where("registered IS NOT NULL")
+    recent = lambda c: F.coalesce(F.datediff("day", c) < days, F.lit(False))
+    status = (F.when(F.col("state") == CLOSES, "REMOVED").when(recent("purchase"), "ACTIVE")
+              .when(recent("registered"), "REGISTRATION").when(recent("visit"), "INACTIVE").otherwise("DORMANT"))
+    step = lambda at, name: F.struct(F.col(at).alias("at"), F.lit(name).alias("status"))
+    own = F.array_sort(F.filter(F.array(step("opened", "REGISTRATION"), step("closed", "REMOVED")),
+                                lambda s: s["at"].isNotNull()))
+    steps = F.concat(F.transform(own, lambda s: s["status"]), F.array(status))
+    rows = daily.select(*keys, "day", "registered", F.size(own).alias("own"), F.posexplode(steps).alias("step", "status"))
+
+    in_order = Window.partitionBy(*keys).orderBy("day", "step")
+    before = F.lag("status").over(in_order)
+    registers = (F.col("status") == "REGISTRATION") & (F.col("step") < F.col("own"))
+    kept = rows.withColumn("before", before).where(
+        F.col("before").isNull() | (F.col("before") != F.col("status")) | registers)
+    until = F.lead("day").over(in_order)
+    return kept.select(
+        *keys, F.col("day").alias("status_from_date"), until.alias("status_to_date"),
+        F.col("status").alias("current_status"),
+        days_between("day", F.coalesce(until, F.lit(as_of))).alias("days_in_current_status"),
+        F.lag("status").over(in_order).alias("previous_status"),
+        days_between(F.lag("day").over(in_order), "day").alias("days_in_previous_status"),
+        days_between("registered", "day").alias("days_since_registration"))
+
+
+def _with_one_brand(history: DataFrame, brands: DataFrame) -> DataFrame:
+    """Add each user's brand: of several the first in alphabetical order, NULL for users without one."""
+    return history.join(brands.groupBy("user_id").agg(F.min("brand").alias("brand")), "user_id", "left")
+
+
+def _user_meaning() -> Column:
+    kind = F.col("event_type")
+    return F.when(kind == "CREATED", OPENS).when(kind == "DELETED", CLOSES).when(kind == "REFRESH", VISITS)
+
+
+def user_status_history(user_events: DataFrame, transactions: DataFrame, brands: DataFrame, as_of: dt.date,
+                        days: int = 30) -> DataFrame:
+    """Status intervals of every known user, opened by sign-up and closed by deletion.
+
+    A user whose sign-up is missing counts as registered from the first event on.
     """
-    keys = list(model.keys)
-    ev = F.col("event")
-    rows = with_timers(events, model, days).withColumn("_rank", _rank(model))
-    status = (F.when(ev == DORMANT_TIMER, "DORMANT").when(ev == INACTIVE_TIMER, "INACTIVE")
-               .when(ev == "TRANSACT", "ACTIVE").when(ev == model.opening, "REGISTRATION")
-               .when((ev == "REFRESH") & (F.coalesce(F.col("_since_txn"), F.lit(days + 1)) > days), "INACTIVE")
-               .when(ev == "REFRESH", "ACTIVE").when(ev == model.closing, "REMOVED"))
-    rows = (rows.withColumn("status", status)
-                .withColumn("status_from_date", F.to_date("event_date_time"))
-                .where(F.col("status_from_date") <= F.lit(as_of)))
-    rows = last_per_period(rows, keys, "event_date_time", F.col("status_from_date"))
-    w = ordered(keys, ORDER)
-    ts = F.col("event_date_time")
-    rows = rows.select(
-        "*",
-        F.when(F.col("status") != "REGISTRATION", F.lag("status").over(w)).alias("previous_status"),
-        days_between(last_where(keys, ORDER, ev == model.opening, ts), "status_from_date")
-            .alias("days_since_registration"),
-        days_between(last_where(keys, ORDER, ev == model.closing, ts, include_current=False), "status_from_date")
-            .alias("_since_deletion"))
-    kept = rows.where(((F.col("status") != F.col("previous_status")) | F.col("previous_status").isNull())
-                      & (F.col("_since_deletion").isNull()
-                         | (F.col("days_since_registration") < F.col("_since_deletion"))))
-    w2 = ordered(keys, ORDER)
-    nxt = F.lead("status_from_date").over(w2)
-    prev = F.lag("status_from_date").over(w2)
-    out = kept.select(
-        "*",
-        nxt.alias("status_to_date"),
-        days_between("status_from_date", F.coalesce(nxt, F.lit(as_of))).alias("days_in_current_status"),
-        F.when(F.col("previous_status").isNotNull(), days_between(prev, "status_from_date"))
-            .alias("days_in_previous_status"),
-    ).withColumnRenamed("status", "current_status")
-    return out.select(*model.columns, *OUTPUT_TAIL)
-
-
-def user_status_history(timeline: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
-    """Activity-status intervals per user (K: user), opened by CREATE, closed by DELETE.
-
-    Reads the user timeline without card registrations and removals and
-    without rows lacking a brand.  A user with two brands has interleaved
-    copies of every event.
-    """
-    events = timeline.where(~F.col("event").isin("LC_REGISTER", "LC_REMOVE") & F.col("brand").isNotNull())
-    return status_history(events, USER_MODEL, as_of, days)
-
-
-def plan_status_history(timeline: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
-    """Activity-status intervals per user and plan, opened by LC_REGISTER and
-    closed by LC_REMOVE; deleting the user does not close their plans."""
-    events = timeline.where(~F.col("event").isin("CREATE", "DELETE") & F.col("loyalty_plan").isNotNull()
-                            & F.col("loyalty_plan_company").isNotNull() & F.col("brand").isNotNull())
-    return status_history(events, PLAN_MODEL, as_of, days)
-
-
-def _status_measures(days: int) -> dict[str, Column]:
-    s = F.col("current_status")
-    return {
-        "active_state": s == "ACTIVE",
-        "inactive_state": s.isin("INACTIVE", "REGISTRATION"),
-        "dormant_state": (s == "DORMANT") & (F.col("days_since_registration") >= days),
-        "registered_users": s.isin(*LIVE_STATUSES),
-        "deregistered_users": s == "REMOVED",
-    }
+    events = _events(user_events, _user_meaning()).where("meaning IS NOT NULL").union(_events(transactions, BUYS))
+    return _with_one_brand(status_history(events, ["user_id"], as_of, days, from_opening=False), brands)
 
 
-def status_snapshot(history: DataFrame, calendar: DataFrame, dims: Sequence[str], as_of: dt.date,
-                    days: int = 30) -> DataFrame:
-    """Daily stock of keys in each status per ``dims``, up to ``as_of``.
+def plan_status_history(user_events: DataFrame, card_adds: DataFrame, card_removals: DataFrame, transactions: DataFrame,
+                        cards: DataFrame, brands: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+    """Status intervals per user and plan, opened by a card's registration and closed by a card's removal.
 
-    DORMANT counts only with at least ``days`` since registration; a dormant
-    key whose registration day was lost counts as registered but in no state.
+    Opening the app counts for every plan that the user has registered by then.  Cards without a plan name are left out;
+    a plan without a company is kept.
+    """
+    card = "loyalty_card_id"
+    events = (_events(card_adds.where("event_type = 'SUCCESS'"), OPENS, card)
+              .union(_events(card_removals, CLOSES, card)).union(_events(transactions, BUYS, card)))
+    events = (lookup(events, cards, card, CARD_PLAN).withColumnRenamed("loyalty_plan_name", "loyalty_plan")
+              .where("loyalty_plan IS NOT NULL").select("user_id", *PLAN_COLUMNS, "event_date_time", "event_id", "meaning"))
+    since = (events.where(F.col("meaning") == OPENS).groupBy("user_id", *PLAN_COLUMNS)
+             .agg(F.min("event_date_time").alias("since")))
+    visits = (user_events.where("event_type = 'REFRESH'").groupBy("user_id", F.to_date("event_date_time").alias("on"))
+              .agg(F.max("event_date_time").alias("event_date_time"), F.max("event_id").alias("event_id")))
+    visits = (visits.join(since, "user_id").where(F.col("event_date_time") >= F.col("since"))
+              .select("user_id", *PLAN_COLUMNS, "event_date_time", "event_id", F.lit(VISITS).alias("meaning")))
+    history = status_history(events.union(visits), ["user_id", *PLAN_COLUMNS], as_of, days, from_opening=True)
+    return _with_one_brand(history, brands)
+
+
+def status_snapshot(history: DataFrame, calendar: DataFrame, dims: Sequence[str], as_of: dt.date) -> DataFrame:
+    """Daily number of keys in each status per ``dims``, up to ``as_of``.
+
+    The recently registered count as inactive until they buy, so active, inactive and dormant add up to registered.
     """
-    intervals = history.select(*dims, "current_status", "days_since_registration",
-                               F.col("status_from_date").alias("valid_from"),
+    status = F.col("current_status")
+    intervals = history.select(*dims, "current_status", F.col("status_from_date").alias("valid_from"),
                                F.col("status_to_date").alias("valid_to"))
-    cal = bounded_calendar(calendar, as_of)
-    return daily_stock(intervals, cal, dims, _status_measures(days), as_of, keep_uncounted=False)
+    measures = {
+        "active_state": status == "ACTIVE",
+        "inactive_state": status.isin("INACTIVE", "REGISTRATION"),
+        "dormant_state": status == "DORMANT",
+        "registered_users": status.isin(*LIVE_STATUSES),
+        "deregistered_users": status == "REMOVED",
+    }
+    return daily_stock(intervals, bounded_calendar(calendar, as_of), dims, measures, as_of, keep_uncounted=False)
 
 
-def user_status_snapshot(history: DataFrame, calendar: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
-    return status_snapshot(history, calendar, ["brand"], as_of, days)
+def user_status_snapshot(history: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
+    return status_snapshot(history, calendar, ["brand"], as_of)
 
 
-def plan_status_snapshot(history: DataFrame, calendar: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
-    return status_snapshot(history, calendar, ["brand", "loyalty_plan", "loyalty_plan_company"], as_of, days)
+def plan_status_snapshot(history: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
+    return status_snapshot(history, calendar, ["brand", *PLAN_COLUMNS], as_of)
 
 
 def plan_registrations_daily(history: DataFrame) -> DataFrame:
-    """Daily plan registrations and removals per brand and plan, by status start date."""
-    s = F.col("current_status")
-    out = (history.groupBy(F.col("status_from_date").alias("date"), "brand", "loyalty_plan", "loyalty_plan_company")
-                  .agg(F.count_if(s == "REGISTRATION").alias("daily_registrations"),
-                       F.count_if(s == "REMOVED").alias("daily_deregistrations")))
-    return out.where(F.col("date").isNotNull()
-                     & ((F.col("daily_registrations") != 0) | (F.col("daily_deregistrations") != 0)))
+    """Daily plan registrations and removals per brand and plan; days with neither are left out."""
+    status = F.col("current_status")
+    registered = (status == "REGISTRATION") & (F.col("days_since_registration") == 0)
+    return (history.where(registered | (status == "REMOVED"))
+            .groupBy(F.col("status_from_date").alias("date"), "brand", *PLAN_COLUMNS)
+            .agg(F.count_if(status == "REGISTRATION").alias("daily_registrations"),
+                 F.count_if(status == "REMOVED").alias("daily_deregistrations")))
 
 
 def user_status_on_date(history: DataFrame, on: dt.date) -> DataFrame:
-    """Each user's status interval covering one date, with the days spent in it so far."""
-    d = F.lit(on)
-    covering = history.where((F.col("status_from_date") <= d)
-                             & (F.col("status_to_date").isNull() | (d < F.col("status_to_date"))))
-    return covering.select(d.alias("date"), "user_id", "brand", "current_status", "status_from_date",
-                           "status_to_date", days_between("status_from_date", d).alias("days_in_status"),
-                           "days_since_registration")
-
-
-# DuckDB statements of the same rules, naive form: forward window frames,
-# timers as a union, intervals joined to the calendar by range.
-def _history_sql(keys: str, opening: str, closing: str, keep: str, plan_cols: str) -> str:
-    from perkline.plans.timelines import USER_TIMELINE_SQL
-
-    order = ("event_date_time, rk, event_id, brand NULLS FIRST, loyalty_plan NULLS FIRST, "
-             "loyalty_plan_company NULLS FIRST")
-    rank = (f"CASE event WHEN '{opening}' THEN 0 WHEN 'REFRESH' THEN 1 WHEN 'TRANSACT' THEN 2 "
-            f"WHEN '{INACTIVE_TIMER}' THEN 3 WHEN '{DORMANT_TIMER}' THEN 4 WHEN '{closing}' THEN 5 END")
-    return f"""
-WITH tl AS ({USER_TIMELINE_SQL}),
-ev AS (SELECT *, {rank} AS rk FROM tl WHERE {keep}),
-h AS (SELECT *,
-   CAST(event_date_time AS DATE) - CAST(MAX(CASE WHEN event = 'TRANSACT' THEN event_date_time END)
-       OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DATE) AS since_txn,
-   CAST(MIN(CASE WHEN event = 'REFRESH' THEN event_date_time END)
-       OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS DATE) - CAST(event_date_time AS DATE) AS to_refresh,
-   CAST(MIN(CASE WHEN event = 'TRANSACT' THEN event_date_time END)
-       OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS DATE) - CAST(event_date_time AS DATE) AS to_txn
-  FROM ev WINDOW w AS (PARTITION BY {keys} ORDER BY {order})),
-al AS (
-  SELECT user_id, event_date_time, event, brand, event_id, loyalty_plan, loyalty_plan_company, since_txn FROM h
-  UNION ALL
-  SELECT user_id, event_date_time + INTERVAL 30 DAY,
-         CASE WHEN COALESCE(to_refresh, 31) <= 30 THEN '{INACTIVE_TIMER}' ELSE '{DORMANT_TIMER}' END,
-         brand, event_id, loyalty_plan, loyalty_plan_company, NULL
-  FROM h WHERE event <> '{closing}' AND COALESCE(to_txn, 31) > 30),
-st AS (SELECT *, {rank} AS rk, CAST(event_date_time AS DATE) AS d,
-         CASE WHEN event = '{DORMANT_TIMER}' THEN 'DORMANT' WHEN event = '{INACTIVE_TIMER}' THEN 'INACTIVE'
-              WHEN event = 'TRANSACT' THEN 'ACTIVE' WHEN event = '{opening}' THEN 'REGISTRATION'
-              WHEN event = 'REFRESH' AND COALESCE(since_txn, 31) > 30 THEN 'INACTIVE'
-              WHEN event = 'REFRESH' THEN 'ACTIVE' WHEN event = '{closing}' THEN 'REMOVED' END AS status
-       FROM al),
-de AS (SELECT * FROM st WHERE d <= DATE '2024-12-15'
-       QUALIFY event_date_time = MAX(event_date_time) OVER (PARTITION BY {keys}, d)),
-sc AS (SELECT *,
-   CASE WHEN status <> 'REGISTRATION' THEN LAG(status) OVER w2 END AS previous_status,
-   d - CAST(MAX(CASE WHEN event = '{opening}' THEN event_date_time END)
-       OVER (w2 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DATE) AS days_since_registration,
-   d - CAST(MAX(CASE WHEN event = '{closing}' THEN event_date_time END)
-       OVER (w2 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS DATE) AS since_del
-  FROM de WINDOW w2 AS (PARTITION BY {keys} ORDER BY {order})),
-k AS (SELECT * FROM sc WHERE (status <> previous_status OR previous_status IS NULL)
-                         AND (since_del IS NULL OR days_since_registration < since_del))
-SELECT user_id, d AS status_from_date, LEAD(d) OVER w3 AS status_to_date, {plan_cols}brand,
-       status AS current_status,
-       CAST(COALESCE(LEAD(d) OVER w3, DATE '2024-12-15') - d AS BIGINT) AS days_in_current_status,
-       previous_status,
-       CAST(CASE WHEN previous_status IS NOT NULL THEN d - LAG(d) OVER w3 END AS BIGINT) AS days_in_previous_status,
-       CAST(days_since_registration AS BIGINT) AS days_since_registration
-FROM k WINDOW w3 AS (PARTITION BY {keys} ORDER BY {order})
-"""
-
-
-USER_STATUS_HISTORY_SQL = _history_sql(
-    "user_id", "CREATE", "DELETE", "event NOT IN ('LC_REGISTER', 'LC_REMOVE') AND brand IS NOT NULL", "")
-PLAN_STATUS_HISTORY_SQL = _history_sql(
-    "user_id, loyalty_plan, loyalty_plan_company", "LC_REGISTER", "LC_REMOVE",
-    "event NOT IN ('CREATE', 'DELETE') AND loyalty_plan IS NOT NULL AND loyalty_plan_company IS NOT NULL "
-    "AND brand IS NOT NULL", "loyalty_plan, loyalty_plan_company, ")
-
-
-def _snapshot_sql(history_sql: str, dims: str) -> str:
-    return f"""
-WITH hist AS ({history_sql}),
-days AS (SELECT date FROM calendar WHERE date >= (SELECT MIN(status_from_date) FROM hist)
-         AND date <= DATE '2024-12-15'),
-c AS (
-  SELECT d.date, {dims},
-    CAST(COUNT(*) FILTER (WHERE current_status = 'ACTIVE') AS BIGINT) AS active_state,
-    CAST(COUNT(*) FILTER (WHERE current_status IN ('INACTIVE', 'REGISTRATION')) AS BIGINT) AS inactive_state,
-    CAST(COUNT(*) FILTER (WHERE current_status = 'DORMANT' AND days_since_registration >= 30) AS BIGINT) AS dormant_state,
-    CAST(COUNT(*) FILTER (WHERE current_status IN ('REGISTRATION', 'ACTIVE', 'INACTIVE', 'DORMANT')) AS BIGINT)
-      AS registered_users,
-    CAST(COUNT(*) FILTER (WHERE current_status = 'REMOVED') AS BIGINT) AS deregistered_users
-  FROM hist JOIN days d ON d.date >= hist.status_from_date AND d.date < COALESCE(hist.status_to_date, DATE '9999-12-31')
-  GROUP BY ALL)
-SELECT * FROM c
-WHERE active_state + inactive_state + dormant_state + registered_users + deregistered_users > 0
-"""
-
-
-USER_STATUS_SNAPSHOT_SQL = _snapshot_sql(USER_STATUS_HISTORY_SQL, "brand")
-PLAN_STATUS_SNAPSHOT_SQL = _snapshot_sql(PLAN_STATUS_HISTORY_SQL, "brand, loyalty_plan, loyalty_plan_company")
-
-PLAN_REGISTRATIONS_DAILY_SQL = f"""
-WITH hist AS ({PLAN_STATUS_HISTORY_SQL})
-SELECT * FROM (
-  SELECT status_from_date AS date, brand, loyalty_plan, loyalty_plan_company,
-         CAST(COUNT(*) FILTER (WHERE current_status = 'REGISTRATION') AS BIGINT) AS daily_registrations,
-         CAST(COUNT(*) FILTER (WHERE current_status = 'REMOVED') AS BIGINT) AS daily_deregistrations
-  FROM hist GROUP BY ALL)
-WHERE date IS NOT NULL AND (daily_registrations <> 0 OR daily_deregistrations <> 0)
-"""
-
-USER_STATUS_ON_DATE_SQL = f"""
-WITH hist AS ({USER_STATUS_HISTORY_SQL})
-SELECT DATE '2024-12-15' AS date, user_id, brand, current_status, status_from_date, status_to_date,
-       CAST(DATE '2024-12-15' - status_from_date AS BIGINT) AS days_in_status, days_since_registration
-FROM hist
-WHERE status_from_date <= DATE '2024-12-15' AND (status_to_date IS NULL OR DATE '2024-12-15' < status_to_date)
-"""
+    """Each user's status on one date, with the days spent in it so far."""
+    day = F.lit(on)
+    covers = (F.col("status_from_date") <= day) & (F.col("status_to_date").isNull() | (day < F.col("status_to_date")))
+    return history.where(covers).select(
+        day.alias("date"), "user_id", "brand", "current_status", "status_from_date", "status_to_date",
+        days_between("status_from_date", day).alias("days_in_status"), "days_since_registration")

@@ -65,3 +65,9 @@ def report_warehouse(spark: SparkSession) -> str:
         return configured
     import uuid
     return f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark would read it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from perkline.session import path_exists
 from perkline.sources.schemas import SCHEMAS, USED
 
 
@@ -29,7 +28,7 @@ def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     if name not in SCHEMAS:
         raise SourceError(f"unknown source {name!r}")
     path = source_path(location, name)
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise SourceError(f"source {name!r} not found at {path}")
     try:
         found = set(spark.read.parquet(path).columns)

@@ -7,10 +7,10 @@ back to ``DEFAULT_AREA``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from perkline.session import path_exists
+
 DEFAULT_AREA = "reports"
 
 
@@ -46,6 +46,6 @@ def write_mart(df: DataFrame, warehouse: str, area: str | None, table: str) -> s
 def read_mart(spark: SparkSession, warehouse: str, area: str | None, table: str) -> DataFrame:
     """Read a stored report; ``MissingReport`` if it was never written."""
     path = mart_path(warehouse, area, table)
-    if "://" not in path and not os.path.exists(os.path.join(path, "_SUCCESS")):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         raise MissingReport(f"stored report {area_name(area)}.{table} not found at {path}")
     return spark.read.parquet(path)

@@ -27,14 +27,20 @@ from perkline.plans import activity
 from perkline.plans.api import CALL_COLUMNS
 from perkline.plans.finance import partner_registered_users
 from perkline.operators.intervals import bounded_calendar
+from perkline.session import path_exists
 from perkline.sources.schemas import SCHEMAS
 
 
-def read_stream(spark: SparkSession, name: str, folder: str, max_files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of a source folder, with the source's declared schema."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            .parquet(folder))
+def read_stream(spark: SparkSession, name: str, folder: str,
+                max_files_per_batch: int | None = None) -> DataFrame:
+    """New Parquet files of a source folder, with the source's declared schema.
+
+    A batch takes all files that have arrived, unless ``max_files_per_batch`` limits the rate.
+    """
+    stream = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_batch)
+    return stream.parquet(folder)
 
 
 def _replace_table(path: str):
@@ -191,7 +197,7 @@ def transactions_enriched_stream(spark: SparkSession, stream_dir: str, tables_di
         landed = batch.withColumn("bucket", key_bucket(["user_id"], buckets))
         landed.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
         touched = landed.select("bucket")
-        if _exists(spark, state_path):
+        if path_exists(spark, state_path):
             before = spark.read.parquet(state_path)
             changed = state.subtract(before).unionByName(before.subtract(state))
             touched = touched.unionByName(changed.select(key_bucket(["user_id"], buckets).alias("bucket")))
@@ -207,11 +213,5 @@ def transactions_enriched_stream(spark: SparkSession, stream_dir: str, tables_di
     return _start(txns, "append", process, checkpoint, once)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_bucketed_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).drop("bucket")

@@ -57,7 +57,7 @@ def test_refresh_makes_inactive_then_dormant(spark, scratch):
                    (D(2024, 2, 19), None, "DORMANT")]
     snap = {r["date"]: r for r in b.user_status_snapshot.collect()}
     last = snap[D(2024, 3, 1)]
-    assert (last["registered_users"], last["dormant_state"]) == (1, 0)
+    assert (last["registered_users"], last["dormant_state"]) == (1, 1)
 
 
 def test_deletion_silences_timer(spark, scratch):
@@ -82,13 +82,13 @@ def test_refresh_copied_per_earlier_registration(spark, scratch):
     assert got == [(D(2024, 1, 10), D(2024, 2, 9), "INACTIVE"), (D(2024, 2, 9), None, "DORMANT")]
 
 
-def test_registration_lost_to_same_day_purchase(spark, scratch):
+def test_registration_kept_beside_same_day_purchase(spark, scratch):
     b = build(spark, scratch, user_events=[ue(1, LATE_REFRESH, "REFRESH")],
               card_adds=[add(1, 11, T(2024, 1, 1, 9), "SUCCESS")],
               transactions=[txn(1, 11, T(2024, 1, 1, 10))], loyalty_cards=[card(11)])
-    first = sorted(b.plan_status_history.collect(), key=lambda r: r["status_from_date"])[0]
-    assert first["current_status"] == "ACTIVE" and first["days_since_registration"] is None
-    assert b.plan_registrations_daily.count() == 0
+    got = rows_of(b.plan_status_history, "status_from_date", "status_to_date", "current_status")
+    assert got[:2] == [(D(2024, 1, 1), D(2024, 1, 1), "REGISTRATION"), (D(2024, 1, 1), D(2024, 1, 31), "ACTIVE")]
+    assert b.plan_registrations_daily.count() == 1
 
 
 def test_two_brands_repeat_spend(spark, scratch):

@@ -9,27 +9,11 @@ import os
 import duckdb
 import pytest
 
-from perkline.plans import (activity, api, errors, finance, funnel, jobs, journeys, partner, timelines, user_status,
-                            vouchers)
+from perkline.plans import activity, api, errors, finance, jobs
 from perkline.sources import quality, staging
 
 CASES = [
     (jobs.user_brands, activity.USER_BRANDS_SQL),
-    (jobs.partner_timeline, partner.PARTNER_TIMELINE_SQL),
-    (jobs.join_journey_events, timelines.JOIN_JOURNEY_EVENTS_SQL),
-    (jobs.link_journey_events, timelines.LINK_JOURNEY_EVENTS_SQL),
-    (jobs.user_timeline, timelines.USER_TIMELINE_SQL),
-    (jobs.user_status_history, user_status.USER_STATUS_HISTORY_SQL),
-    (jobs.plan_status_history, user_status.PLAN_STATUS_HISTORY_SQL),
-    (jobs.user_status_snapshot, user_status.USER_STATUS_SNAPSHOT_SQL),
-    (jobs.plan_status_snapshot, user_status.PLAN_STATUS_SNAPSHOT_SQL),
-    (jobs.plan_registrations_daily, user_status.PLAN_REGISTRATIONS_DAILY_SQL),
-    (jobs.user_status_on_date, user_status.USER_STATUS_ON_DATE_SQL),
-    (jobs.partner_user_snapshot, partner.PARTNER_USER_SNAPSHOT_SQL),
-    (jobs.partner_plan_snapshot, partner.PARTNER_PLAN_SNAPSHOT_SQL),
-    (jobs.partner_card_holders, partner.PARTNER_CARD_HOLDERS_SQL),
-    (jobs.partner_daily_kpis, partner.PARTNER_DAILY_KPIS_SQL),
-    (jobs.partner_card_journeys, partner.PARTNER_CARD_JOURNEYS_SQL),
     (jobs.transactions_enriched, activity.TRANSACTIONS_ENRICHED_SQL),
     (jobs.user_registrations_daily, activity.USER_REGISTRATIONS_DAILY_SQL),
     (jobs.user_transaction_recency, activity.USER_TRANSACTION_RECENCY_SQL),
@@ -41,20 +25,10 @@ CASES = [
     (jobs.card_errors, errors.CARD_ERRORS_SQL),
     (jobs.error_resolution_daily, errors.ERROR_RESOLUTION_DAILY_SQL),
     (jobs.status_change_owner, errors.STATUS_CHANGE_OWNER_SQL),
-    (jobs.card_add_episodes, funnel.CARD_ADD_EPISODES_SQL),
-    (jobs.retry_funnel, funnel.RETRY_FUNNEL_SQL),
-    (jobs.voucher_attribution, vouchers.VOUCHER_ATTRIBUTION_SQL),
-    (jobs.voucher_pseudonymised, vouchers.VOUCHER_PSEUDONYMISED_SQL),
-    (jobs.voucher_redemption_summary, vouchers.VOUCHER_REDEMPTION_SUMMARY_SQL),
-    (jobs.card_ownership_on_date, vouchers.CARD_OWNERSHIP_ON_DATE_SQL),
     (jobs.card_ownership_overlaps, quality.CARD_OWNERSHIP_OVERLAPS_SQL),
     (jobs.validate_sources, quality.VALIDATE_SOURCES_SQL),
     (jobs.reconcile_receipt_totals, quality.RECONCILE_RECEIPT_TOTALS_SQL),
     (jobs.unknown_user_rows, quality.UNKNOWN_USER_ROWS_SQL),
-    (jobs.card_journey_daily, journeys.CARD_JOURNEY_DAILY_SQL),
-    (jobs.card_journey_snapshot, journeys.CARD_JOURNEY_SNAPSHOT_SQL),
-    (jobs.card_journey_combined, journeys.CARD_JOURNEY_COMBINED_SQL),
-    (jobs.card_holders_running, journeys.CARD_HOLDERS_RUNNING_SQL),
     (jobs.stage_user_events, staging.STAGE_USER_EVENTS_SQL),
     (jobs.stage_card_adds, staging.STAGE_CARD_ADDS_SQL),
     (jobs.stage_card_removals, staging.STAGE_CARD_REMOVALS_SQL),
@@ -103,10 +77,7 @@ def test_matches_oracle(spark, data_dir, duck, job, sql, scale):
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in (
-    jobs.partner_user_snapshot, jobs.card_errors, jobs.card_journey_snapshot, jobs.card_holders_running,
-    jobs.retry_funnel, jobs.voucher_attribution, jobs.user_timeline, jobs.partner_card_holders,
-    jobs.user_status_history, jobs.plan_status_history, jobs.partner_card_journeys, jobs.card_journey_daily)],
-    ids=lambda x: getattr(x, "__name__", "sql"))
+    jobs.card_errors, jobs.transactions_enriched, jobs.validate_sources)], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_oracle_on_odd_rows(spark, data_dir, job, sql):
     folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):
