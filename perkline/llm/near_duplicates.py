@@ -172,7 +172,7 @@ def _compare(asked: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame
     """Links between documents with the same ``block``: columns ``member`` and ``leader``."""
     rows = (asked.select("block", "doc_id", F.lit(True).alias("asked"))
             .union(others.select("block", "doc_id", F.lit(False).alias("asked")))
-            .join(texts, "doc_id"))
+            .join(texts.hint("merge"), "doc_id"))
     return (rows.repartition("block").sortWithinPartitions("block", F.desc("asked"))
             .select("block", "asked", "doc_id", "text").mapInArrow(_confirm, "member long, leader long"))
 
