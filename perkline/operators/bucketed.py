@@ -3,7 +3,7 @@
 A window partitioned by a key runs each key in one task, so a key holding a
 third of the data (an internal test account, a card that flaps between
 statuses, the NULL reference shared by most users) would serialise the job.
-Here every row also gets a bucket (by default its day) that never decreases
+Here every row also gets a bucket (usually its hour) that never decreases
 along the key's order.  The window runs per (key, bucket); a one-row-per-
 (key, bucket) summary carries what crosses bucket borders (last row, first
 row, last and next matching values, running counts) through a small window
@@ -21,25 +21,18 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bk_bucket"
-BUCKET_CONF = "perkline.window.bucket"
 
 
 def time_bucket(ts: str | Column) -> Column:
-    """The bucket of a timestamp for ``bucketed_window``: its day, or its hour
-    when the session sets ``perkline.window.bucket`` to ``hour`` (for keys so
-    hot that one key-day is too big for a task)."""
-    spark = SparkSession.getActiveSession()
-    unit = (spark.conf.get(BUCKET_CONF, "day") if spark is not None else "day").lower()
+    """The bucket of a timestamp for ``bucketed_window``: hours since 1970-01-01
+    on the wall clock, without a session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    if unit == "hour":
-        # hours since 1970-01-01 on the wall clock, without a session time zone
-        return F.datediff(F.to_date(col), F.lit(dt.date(1970, 1, 1))).cast("long") * F.lit(24) + F.hour(col)
-    return F.to_date(col)
+    return F.datediff(F.to_date(col), F.lit(dt.date(1970, 1, 1))).cast("long") * F.lit(24) + F.hour(col)
 
 
 def _placeholder(dtype: T.DataType) -> Column:

@@ -49,17 +49,6 @@ def with_eventually(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
                .drop("_pos", "_last_match"))
 
 
-def next_where(keys: Sequence[str], order: Sequence[str | Column], condition: Column,
-               value: Column) -> Column:
-    """``value`` of the nearest strictly later row meeting ``condition``, else NULL.
-
-    Evaluated as the last matching value over the reversed order with a
-    growing frame, which is linear per key.  ``order`` must be a total order.
-    """
-    w = ordered(keys, order, descending=True).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(F.when(condition, value), ignorenulls=True).over(w)
-
-
 def last_where(keys: Sequence[str], order: Sequence[str | Column], condition: Column,
                value: Column, include_current: bool = True) -> Column:
     """``value`` of the latest row at or before this one (or strictly before) meeting ``condition``."""
@@ -86,10 +75,11 @@ def episodes(df: DataFrame, keys: Sequence[str], ts: str, ends: Column, name: st
 
 def state_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], state: str,
                   previous: str = "previous_state") -> DataFrame:
-    """Keep rows whose state differs from the previous row's (or that have no previous row)."""
+    """Keep rows whose state differs from the previous row's (or that have no previous row); NULL is a state."""
     w = ordered(keys, order)
     return (df.withColumn(previous, F.lag(state).over(w))
-              .where(F.col(previous).isNull() | (F.col(previous) != F.col(state))))
+              .withColumn("_first", F.row_number().over(w) == 1)
+              .where(F.col("_first") | ~F.col(previous).eqNullSafe(F.col(state))).drop("_first"))
 
 
 def last_per_period(df: DataFrame, keys: Sequence[str], ts: str, period: Column | None = None) -> DataFrame:
@@ -102,12 +92,12 @@ def last_per_period(df: DataFrame, keys: Sequence[str], ts: str, period: Column
 def inherit_from_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                           keep_when: Column, predecessor: Column, columns: Sequence[str]) -> DataFrame:
     """Keep a row meeting ``keep_when`` only right after a row meeting
-    ``predecessor``, copying ``columns`` from that predecessor; other rows stay."""
+    ``predecessor``, copying ``columns`` from that predecessor; other rows stay.  A NULL condition is not met."""
     w = ordered(keys, order)
+    keep_when = F.coalesce(keep_when, F.lit(False))
     out = df.withColumn("_prev_ok", F.lag(predecessor).over(w))
     for c in columns:
         out = out.withColumn(f"_prev_{c}", F.lag(c).over(w))
     out = out.where(~keep_when | F.coalesce(F.col("_prev_ok"), F.lit(False)))
-    for c in columns:
-        out = out.withColumn(c, F.when(keep_when, F.col(f"_prev_{c}")).otherwise(F.col(c)))
+    out = out.withColumns({c: F.when(keep_when, F.col(f"_prev_{c}")).otherwise(F.col(c)) for c in columns})
     return out.drop("_prev_ok", *[f"_prev_{c}" for c in columns])

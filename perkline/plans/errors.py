@@ -19,20 +19,18 @@ ERROR_COLUMNS = [
 ]
 
 
-def card_status_sequence(status_changes: DataFrame, cards: DataFrame, lookup_table: DataFrame,
-                         brands: DataFrame) -> DataFrame:
+def card_status_sequence(status_changes: DataFrame, lookup_table: DataFrame, brands: DataFrame) -> DataFrame:
     """Every status change (repeated per brand of its user) with its successor's
     facts, within (plan name, user), cards mixed.
 
     Ordered by time, then event id, then brand, which is a total order.  The
     status lookup is a fixed code table and is broadcast.  One card can hold a
-    large share of all changes, so the window runs per (plan, user, day) with
-    the day borders carried by ``bucketed_window``.
+    large share of all changes, so the window runs per (plan, user, hour) with
+    the borders carried by ``bucketed_window``.
     """
     rows = status_changes.select("event_id", "event_date_time", "loyalty_card_id", "loyalty_plan_name",
                                  "to_status_id", "to_status", "user_id")
     rows = with_brands(rows, brands)
-    rows = lookup(rows, cards, "loyalty_card_id", {"loyalty_plan_company": "loyalty_plan_company"})
     codes = F.broadcast(lookup_table.select(F.col("code").alias("to_status_id"),
                                             F.col("status_type").alias("_type"),
                                             "status_group", "status_rollup"))
@@ -52,10 +50,12 @@ def card_errors(status_changes: DataFrame, cards: DataFrame, lookup_table: DataF
     ``repeated_status``: the previous change had the same status id;
     ``to_resolved``: the next change is of type Success; ``is_resolved``: some
     later change is; ``is_final_state``: there is no next change.  Durations
-    count unit boundaries crossed until the next change.
+    count unit boundaries crossed until the next change.  Only errors are
+    joined to the cards, which give the company.
     """
-    seq = card_status_sequence(status_changes, cards, lookup_table, brands)
-    errors = seq.where(F.col("_type") == "Error")
+    seq = card_status_sequence(status_changes, lookup_table, brands)
+    errors = lookup(seq.where(F.col("_type") == "Error"), cards, "loyalty_card_id",
+                    {"loyalty_plan_company": "loyalty_plan_company"})
     return errors.select(
         F.col("to_status_id").alias("status_id"),
         F.col("to_status").alias("status_description"),

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from perkline.plans.builder import ReportBuilder
 from perkline.settings import DEPLOYMENT, ReportSettings
+from perkline.sources.quality import assert_passes
 from perkline.sources.schemas import SOURCE_NAMES
 from perkline.sources.sinks import mart_path, publish_view, read_mart, write_mart
 
@@ -134,6 +135,7 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str,
                  settings: ReportSettings = DEPLOYMENT) -> DataFrame:
     """Build all 22 reports from the sources and replace each stored table.
 
+    Fact rows of unknown users are stored apart, see ``write_quarantine``.
     Returns one row per written table with its stored row count.  Running it
     twice on the same sources gives the same tables; after an interrupted run
     a rerun replaces every table as a clean run would.
@@ -145,6 +147,7 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str,
     finally:
         for df in cached:
             df.unpersist()
+    write_quarantine(builder, warehouse)
     _save_manifest(spark, builder, warehouse, settings)
     return spark.createDataFrame(written, RESULT_SCHEMA)
 
@@ -236,6 +239,8 @@ def incremental_refresh(spark: SparkSession, source_dir: str, warehouse: str,
     finally:
         for df in cached:
             df.unpersist()
+    if chosen:
+        write_quarantine(builder, warehouse)
     _save_manifest(spark, builder, warehouse, settings)
     rows = []
     for mart in MARTS:
@@ -248,9 +253,12 @@ def incremental_refresh(spark: SparkSession, source_dir: str, warehouse: str,
     return spark.createDataFrame(rows, schema)
 
 
-def write_quarantine(spark: SparkSession, source_dir: str, warehouse: str,
-                     settings: ReportSettings = DEPLOYMENT) -> str:
+def write_quarantine(builder: ReportBuilder, warehouse: str) -> str:
     """Store the fact rows that staging drops for an unknown user, apart from
     the reports, so they can be inspected and replayed once the user is known."""
-    rows = ReportBuilder.open(spark, source_dir, settings).unknown_user_rows
-    return write_mart(rows, warehouse, "quarantine", "unknown_user_rows")
+    return write_mart(builder.unknown_user_rows, warehouse, "quarantine", "unknown_user_rows")
+
+
+def check_receipts(spark: SparkSession, source_dir: str, settings: ReportSettings = DEPLOYMENT) -> None:
+    """Raise ``CheckFailed`` when a transaction and its receipt lines disagree; run it before a refresh."""
+    assert_passes(ReportBuilder.open(spark, source_dir, settings).reconcile_receipt_totals, "receipt totals")

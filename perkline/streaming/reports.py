@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from perkline.functions.time import month_start
@@ -123,24 +124,41 @@ def revenue_active_members_from_state(spark: SparkSession, table_path: str, user
 
 # Streams whose earlier output rows change when later rows arrive ---------------
 #
-# Each micro-batch is first landed (its own folder per batch id, so a replay
-# rewrites the same folder).  The report is stored partitioned by a hash
-# bucket of the key its windows run over; a batch recomputes only the buckets
-# of the keys it touched, from the landed history of those buckets, and
-# replaces exactly those partitions (dynamic partition overwrite).  Work per
-# batch grows with the touched buckets, not with the whole history.
+# Each micro-batch is first landed in a folder of its own, so a replay rewrites
+# the same folder.  Landed rows and the stored report are both partitioned by a
+# hash bucket of the key that the report's windows run over.  A batch reads the
+# landed history of the buckets that it touches, and no other files, and
+# replaces exactly those partitions of the report.
+
+BUCKETS = 1024
+
 
 def key_bucket(columns: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
-def _replace_buckets(df: DataFrame, path: str) -> None:
+def _write_buckets(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("bucket").parquet(path))
 
 
+def land(batch: DataFrame, batch_id: int, history_path: str, keys: list[str], buckets: int) -> set[int]:
+    """Add a batch to the landed history; returns the buckets of its rows, ``buckets`` at most."""
+    path = f"{history_path}/batch_id={batch_id}"
+    landed = batch.withColumn("bucket", key_bucket(keys, buckets))
+    landed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    return {r["bucket"] for r in landed.select("bucket").distinct().collect()}
+
+
+def landed_rows(spark: SparkSession, name: str, history_path: str, touched: set[int]) -> DataFrame:
+    """All landed rows of some buckets; the other buckets' files are not read."""
+    schema = T.StructType([*SCHEMAS[name], T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    history = spark.read.schema(schema).parquet(history_path)
+    return history.where(F.col("bucket").isin(sorted(touched))).drop("batch_id", "bucket")
+
+
 def card_errors_stream(spark: SparkSession, stream_dir: str, tables_dir: str, history_path: str,
-                       table_path: str, checkpoint: str, buckets: int = 64, once: bool = True) -> StreamingQuery:
+                       table_path: str, checkpoint: str, buckets: int = BUCKETS, once: bool = True) -> StreamingQuery:
     """Card error table kept current as status changes arrive, late ones included.
 
     A change arriving late can become the next change of a stored error,
@@ -158,20 +176,35 @@ def card_errors_stream(spark: SparkSession, stream_dir: str, tables_dir: str, hi
     changes = read_stream(spark, "status_changes", stream_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.withColumn("bucket", key_bucket(keys, buckets))
-        landed.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
-        touched = landed.select("bucket").distinct()
-        history = spark.read.parquet(history_path).join(touched, "bucket", "left_semi")
+        touched = land(batch, batch_id, history_path, keys, buckets)
         src = SourceTables(spark, tables_dir)
-        errors = card_errors(history.drop("bucket", "batch_id"), src.loyalty_cards, src.status_lookup,
-                             user_brands(src.user_events, src.card_adds))
-        _replace_buckets(errors.withColumn("bucket", key_bucket(keys, buckets)), table_path)
+        errors = card_errors(landed_rows(spark, "status_changes", history_path, touched), src.loyalty_cards,
+                             src.status_lookup, user_brands(src.user_events, src.card_adds))
+        _write_buckets(errors.withColumn("bucket", key_bucket(keys, buckets)), table_path)
 
     return _start(changes, "append", process, checkpoint, once)
 
 
+def enrich_landed_transactions(spark: SparkSession, tables_dir: str, history_path: str, table_path: str,
+                               buckets: int = BUCKETS, touched: set[int] | None = None) -> None:
+    """Enrich the landed transactions of some buckets (by default of all) from the tables as they are now.
+
+    The stream calls it for each batch.  Run it alone, while the stream is
+    stopped, after users, brands or cards were added or changed.
+    """
+    from perkline.plans.activity import transactions_enriched
+    from perkline.plans.timelines import user_brands
+    from perkline.sources.staging import SourceTables
+
+    src = SourceTables(spark, tables_dir)
+    history = landed_rows(spark, "transactions", history_path, set(range(buckets)) if touched is None else touched)
+    enriched = transactions_enriched(restrict_to_known(history, src.user_events, ["user_id"]), src.loyalty_cards,
+                                     user_brands(src.user_events, src.card_adds))
+    _write_buckets(enriched.withColumn("bucket", key_bucket(["user_id"], buckets)), table_path)
+
+
 def transactions_enriched_stream(spark: SparkSession, stream_dir: str, tables_dir: str, history_path: str,
-                                 table_path: str, state_path: str, checkpoint: str, buckets: int = 64,
+                                 table_path: str, state_path: str, checkpoint: str, buckets: int = BUCKETS,
                                  once: bool = True) -> StreamingQuery:
     """Transactions enriched with date, plan company and brand as they arrive.
 
@@ -180,10 +213,10 @@ def transactions_enriched_stream(spark: SparkSession, stream_dir: str, tables_di
     recognition or brands changed since the previous batch (found by
     comparing the current (user, brand) set with the one stored last time),
     so a transaction whose user or brand becomes known later is rewritten
-    with it.  User events, card adds and cards are read afresh from
-    ``tables_dir`` in every batch.
+    with it.  The set is stored in two places by turns: a stop while one is
+    written leaves the previous batch's whole.  Changes after the last batch,
+    and changed cards, are taken up by ``enrich_landed_transactions``.
     """
-    from perkline.plans.activity import transactions_enriched
     from perkline.plans.timelines import user_brands
     from perkline.sources.staging import SourceTables, known_users
 
@@ -192,23 +225,17 @@ def transactions_enriched_stream(spark: SparkSession, stream_dir: str, tables_di
     def process(batch: DataFrame, batch_id: int) -> None:
         src = SourceTables(spark, tables_dir)
         known = known_users(src.user_events).where(F.col("user_id").isNotNull()).distinct()
-        brands = user_brands(src.user_events, src.card_adds)
-        state = known.join(brands, "user_id", "left").select("user_id", "brand")
-        landed = batch.withColumn("bucket", key_bucket(["user_id"], buckets))
-        landed.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
-        touched = landed.select("bucket")
-        if path_exists(spark, state_path):
-            before = spark.read.parquet(state_path)
+        state = known.join(user_brands(src.user_events, src.card_adds), "user_id", "left").select("user_id", "brand")
+        touched = land(batch, batch_id, history_path, ["user_id"], buckets)
+        previous, current = (f"{state_path}/{(batch_id + turn) % 2}" for turn in (1, 0))
+        if path_exists(spark, f"{previous}/_SUCCESS"):
+            before = spark.read.parquet(previous)
             changed = state.subtract(before).unionByName(before.subtract(state))
-            touched = touched.unionByName(changed.select(key_bucket(["user_id"], buckets).alias("bucket")))
+            touched |= {r[0] for r in changed.select(key_bucket(["user_id"], buckets)).distinct().collect()}
         else:
-            touched = touched.unionByName(spark.range(buckets).select(F.col("id").cast("int").alias("bucket")))
-        history = (spark.read.parquet(history_path).join(touched.distinct(), "bucket", "left_semi")
-                   .drop("batch_id", "bucket"))
-        known_txns = restrict_to_known(history, src.user_events, ["user_id"])
-        enriched = transactions_enriched(known_txns, src.loyalty_cards, brands)
-        _replace_buckets(enriched.withColumn("bucket", key_bucket(["user_id"], buckets)), table_path)
-        state.write.mode("overwrite").parquet(state_path)
+            touched = None
+        enrich_landed_transactions(spark, tables_dir, history_path, table_path, buckets, touched)
+        state.write.mode("overwrite").parquet(current)
 
     return _start(txns, "append", process, checkpoint, once)
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from perkline.functions.time import boundary_diff
 from perkline.operators.intervals import daily_distinct_stock, daily_stock, merge_overlaps
-from perkline.operators.sequences import episodes, with_eventually
+from perkline.operators.sequences import episodes, inherit_from_previous, state_changes, with_eventually
 
 BASE = dt.date(2024, 1, 1)
 SCHEMA = T.StructType([T.StructField("g", T.StringType()), T.StructField("e", T.StringType()),
@@ -200,21 +200,19 @@ def test_inactivity_timers_and_running_balance(spark):
     assert [(c, t_) for _, c, t_ in bal] == [(2, 2), (-1, 1), (0, 1)]
 
 
-def test_hour_buckets_give_the_same_answer(spark, data_dir):
-    import os
+def test_null_is_a_state(spark):
+    df = spark.createDataFrame([(1, t, s) for t, s in enumerate([None, None, "A", "A", None, "A"])],
+                               "k int, t int, s string")
+    got = sorted((r["t"], r["s"]) for r in state_changes(df, ["k"], ["t"], "s").collect())
+    assert got == [(0, None), (2, "A"), (4, None), (5, "A")]
 
-    from perkline.plans import jobs
 
-    folder = os.path.join(data_dir, "sf0.001")
-    day = sorted(map(repr, jobs.card_errors(spark, folder).collect()))
-    spark.conf.set("perkline.window.bucket", "hour")
-    try:
-        hour = sorted(map(repr, jobs.card_errors(spark, folder).collect()))
-        hist_hour = sorted(map(repr, jobs.user_status_history(spark, folder).collect()))
-    finally:
-        spark.conf.unset("perkline.window.bucket")
-    assert day == hour
-    assert hist_hour == sorted(map(repr, jobs.user_status_history(spark, folder).collect()))
+def test_inherit_from_previous_keeps_rows_with_null_kinds(spark):
+    rows = [(1, 0, "request", "red"), (1, 1, "success", "x"), (1, 2, "success", "y"), (1, 3, None, "z")]
+    df = spark.createDataFrame(rows, "k int, t int, kind string, colour string")
+    out = inherit_from_previous(df, ["k"], ["t"], F.col("kind") == "success", F.col("kind") == "request", ["colour"])
+    assert sorted(map(tuple, (r[1:] for r in out.collect()))) == [(0, "request", "red"), (1, "success", "red"),
+                                                                  (3, None, "z")]
 
 
 def test_boundary_diff_ignores_session_time_zone(spark):

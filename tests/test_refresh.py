@@ -14,4 +14,5 @@ def test_full_refresh_is_repeatable(spark, data_dir, scratch):
     second = {(r["area"], r["table_name"]): r["row_count"] for r in full_refresh(spark, folder, scratch).collect()}
     assert first == second
     assert sorted(map(repr, read_mart(spark, scratch, "dashboards_non_anon", "user_status").collect())) == snapshot
+    assert read_mart(spark, scratch, "quarantine", "unknown_user_rows").count() > 0
     assert spark.catalog.tableExists("user_timeline") and spark.catalog.tableExists("staged_user_events")

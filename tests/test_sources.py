@@ -72,11 +72,12 @@ def test_check_failure_is_raised(spark):
 
 
 def test_quarantine_is_stored_apart(spark, scratch):
+    from perkline.plans.builder import ReportBuilder
     from perkline.plans.refresh import write_quarantine
 
     folder = write_sources(spark, scratch + "/src", user_events=[ue(1, T(2024, 1, 1), "CREATED")],
                            card_adds=[add(1, 11, T(2024, 1, 2), "SUCCESS"), add(9, 19, T(2024, 1, 2), "SUCCESS")])
-    path = write_quarantine(spark, folder, scratch + "/wh")
+    path = write_quarantine(ReportBuilder.open(spark, folder), scratch + "/wh")
     rows = spark.read.parquet(path).collect()
     assert [(r["source"], r["user_id"]) for r in rows] == [("card_adds", 9)]
 
