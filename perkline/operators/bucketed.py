@@ -104,6 +104,10 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     kcols = key_columns(df, keys)
     KEY = list(kcols)
     rows = df.withColumns(kcols).withColumn(BUCKET, bucket)
+    # Rows without a time come first.  A bucket that is never NULL also spares
+    # the join a filter, which would make its two sides differ.
+    before_all = dt.date(1000, 1, 1) if isinstance(rows.schema[BUCKET].dataType, T.DateType) else -2**40
+    rows = rows.withColumn(BUCKET, F.coalesce(F.col(BUCKET), F.lit(before_all)))
     # materialise the inputs of every expression so the summary can read them
     inputs: dict[str, Column] = {}
     for n, c in lags.items():
@@ -161,6 +165,10 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     # One summary row per (key, bucket), read off the bucket's first and last
     # rows.  The rows are already partitioned by (key, bucket), so this needs no
     # shuffle, and every aggregate is a plain max over primitive columns.
+    # ``_bk_read`` reads every other column, so the summary and the rows need the
+    # same shuffle and Spark computes it once, if the caller passes no columns
+    # that are not used later.
+    others = [c for c in base if c not in keys]
     first, last = F.col("_bk_first"), F.col("_bk_last")
     pick = lambda flag, c: F.max(F.when(flag, c))
     aggs = [F.count(F.lit(1)).alias("_bk_rows")]
@@ -185,7 +193,8 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
         aggs.append(F.max(F.col(f"_al_lastpos_{n}").isNotNull().cast("int")).alias(f"_al_b_{n}"))
     for n in prior_max:
         aggs.append(pick(last, F.col(f"_pm_all_{n}")).alias(f"_pm_b_{n}"))
-    summary = rows.where(first | last).groupBy(*KEY, BUCKET).agg(*aggs)
+    summary = (rows.where(first | last).groupBy(*KEY, BUCKET)
+               .agg(*aggs, F.max(F.xxhash64(*others)).alias("_bk_read")).where(F.col("_bk_read").isNotNull()))
 
     per_key = Window.partitionBy(*KEY).orderBy(BUCKET)
     earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
@@ -225,4 +234,6 @@ def bucketed_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
                     | F.col(f"_al_c_{n}"))
     for n in prior_max:
         final[n] = F.greatest(F.col(f"_pm_loc_{n}"), F.col(f"_pm_c_{n}"))
-    return out.withColumns(final).select(*base, *final.keys())
+    # keys come back from their pairs, so the shuffle carries them once
+    key_of = {k: F.when(~F.col(f"_bk_n{i}"), F.col(f"_bk_v{i}")).alias(k) for i, k in enumerate(keys)}
+    return out.withColumns(final).select(*[key_of.get(c, F.col(c)) for c in base], *final.keys())

@@ -107,21 +107,26 @@ def merge_overlaps(intervals: DataFrame, keys: Sequence[str],
                    start: str = "valid_from", end: str = "valid_to") -> DataFrame:
     """Merge the overlapping or touching intervals of each key into one.
 
-    Sorted by start, an interval opens a new run when it starts after the
-    latest end seen so far in the key (a running max, NULL end = open); the
-    run number is the running count of openings.  Both run per key and start
-    day (``bucketed_window``), so a key holding most intervals, such as a NULL
-    reference, is still spread over many tasks.
+    Each interval adds one on its first day and takes one away on its end
+    (NULL: open).  Summed per key and day, the running total leaves zero where
+    a merged interval starts and returns to zero where it ends.  A key has at
+    most one row per day then, however many intervals it had.  Intervals that
+    cover no day, or have no start, are dropped.
     """
-    from perkline.operators.bucketed import bucketed_window
-
     far = F.lit(dt.date(9999, 12, 31))
-    rows = intervals.select(*keys, start, F.coalesce(F.col(end), far).alias("_end"))
-    reach = bucketed_window(rows, keys, [start, "_end"], F.col(start), prior_max={"_reach": F.col("_end")})
-    flagged = reach.withColumn("_new", F.col("_reach").isNull() | (F.col(start) > F.col("_reach")))
-    runs = bucketed_window(flagged, keys, [start, "_end"], F.col(start), running_counts={"_run": F.col("_new")})
-    merged = runs.groupBy(*keys, "_run").agg(F.min(start).alias(start), F.max("_end").alias(end))
-    return merged.select(*keys, start, F.when(F.col(end) == far, None).otherwise(F.col(end)).alias(end))
+    covering = intervals.select(*keys, F.col(start).alias("_s"), F.coalesce(F.col(end), far).alias("_e"))
+    changes = (covering.where(F.col("_s") < F.col("_e"))
+               .select(*keys, F.inline(F.array(F.struct(F.col("_s").alias(start), F.lit(1).alias("_n")),
+                                               F.struct(F.col("_e").alias(start), F.lit(-1).alias("_n")))))
+               .groupBy(*keys, start).agg(F.sum("_n").alias("_n"))
+               .where(F.col("_n") != 0))
+    days = Window.partitionBy(*keys).orderBy(start)
+    total = F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    borders = (changes.withColumn("_total", total)
+               .where((F.col("_total") == 0) | (F.col("_total") == F.col("_n")))
+               .withColumn(end, F.lead(start).over(days)))
+    return borders.where(F.col("_total") > 0).select(
+        *keys, start, F.when(F.col(end) != far, F.col(end)).alias(end))
 
 
 def daily_distinct_stock(intervals: DataFrame, days: DataFrame, dims: Sequence[str], entity: str,

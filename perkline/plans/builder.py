@@ -39,13 +39,17 @@ class ReportBuilder:
         return timelines.partner_timeline(s.user_events, s.card_adds, s.card_removals,
                                           s.loyalty_cards, self.settings.partner_channel)
 
+    @cached_property
+    def journey_events(self) -> DataFrame:
+        return timelines.journey_events(self.src.card_adds, self.src.card_removals)
+
     @cached_property
     def join_journey_events(self) -> DataFrame:
-        return timelines.join_journey_events(self.src.card_adds, self.src.card_removals)
+        return timelines.events_of_journey(self.journey_events, "JOIN")
 
     @cached_property
     def link_journey_events(self) -> DataFrame:
-        return timelines.link_journey_events(self.src.card_adds, self.src.card_removals)
+        return timelines.events_of_journey(self.journey_events, "LINK")
 
     # partner reports
     @cached_property
@@ -181,9 +185,8 @@ class ReportBuilder:
 
     @cached_property
     def card_journey_snapshot(self) -> DataFrame:
-        return journeys.card_journey_snapshot(self.join_journey_events, self.link_journey_events,
-                                              self.src.loyalty_cards, self.user_brands, self.src.calendar,
-                                              self.settings.as_of)
+        return journeys.card_journey_snapshot(self.journey_events, self.src.loyalty_cards, self.user_brands,
+                                              self.src.calendar, self.settings.as_of)
 
     @cached_property
     def card_journey_combined(self) -> DataFrame:

@@ -56,8 +56,7 @@ def card_journey_daily(card_adds: DataFrame, card_removals: DataFrame, cards: Da
     return out.where(F.greatest(*[F.col(c) for c in measures]) > 0)
 
 
-def journey_states(join_events: DataFrame, link_events: DataFrame, cards: DataFrame,
-                   brands: DataFrame) -> DataFrame:
+def journey_states(events: DataFrame, cards: DataFrame, brands: DataFrame) -> DataFrame:
     """The current journey state of each (journey, plan, user), as an interval.
 
     Per (journey, plan name, user), ordered by time, event id and brand: the
@@ -65,10 +64,11 @@ def journey_states(join_events: DataFrame, link_events: DataFrame, cards: DataFr
     row's type are dropped, as is a REMOVED straight after FAILED or with no
     predecessor; only the rows at the latest remaining time are kept.  A
     state covers its event date up to, excluding, the day before its end.
+    Cards without a plan have no state.
     """
-    rows = unify_events({"JOIN": join_events, "LINK": link_events}, label="journey")
-    rows = with_brands(rows, brands)
-    rows = lookup(rows, cards, "loyalty_card_id", CARD_PLAN)
+    rows = with_brands(events.drop("channel"), brands)
+    rows = (lookup(rows, cards, "loyalty_card_id", CARD_PLAN).drop("loyalty_card_id")
+            .where(F.col("loyalty_plan_name").isNotNull()))
     keys, order = ["journey", "loyalty_plan_name", "user_id"], ["event_date_time", "event_id", "brand"]
     rows = bucketed_window(rows, keys, order, time_bucket("event_date_time"),
                            leads={"_next_time": F.col("event_date_time")},
@@ -82,14 +82,13 @@ def journey_states(join_events: DataFrame, link_events: DataFrame, cards: DataFr
         F.date_sub(F.to_date("_next_time"), 1).alias("valid_to"))
 
 
-def card_journey_snapshot(join_events: DataFrame, link_events: DataFrame, cards: DataFrame,
-                          brands: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
+def card_journey_snapshot(events: DataFrame, cards: DataFrame, brands: DataFrame, calendar: DataFrame,
+                          as_of: dt.date) -> DataFrame:
     """Daily stock of cards in each journey state per brand and plan.
 
     Groups with a NULL brand or plan, or with every count zero, are dropped.
     """
-    states = journey_states(join_events, link_events, cards, brands).where(
-        F.col("brand").isNotNull() & F.col("loyalty_plan_name").isNotNull())
+    states = journey_states(events, cards, brands).where(F.col("brand").isNotNull())
     measures = {}
     for journey in ("JOIN", "LINK"):
         for name, kind in STOCK_TYPES.items():

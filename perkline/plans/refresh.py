@@ -89,7 +89,8 @@ _UPSTREAM_INPUT = {
     "card_journey_snapshot": "card_journey_snapshot",
 }
 
-SHARED = ("user_brands", "user_timeline", "partner_timeline", "join_journey_events", "link_journey_events")
+SHARED = ("user_brands", "user_timeline", "partner_timeline", "journey_events")
+JOURNEYS = ("join_journey_events", "link_journey_events")
 STAGED = ("user_events", "card_adds", "card_removals", "transactions", "status_changes", "vouchers",
           "loyalty_cards", "card_ownership", "calendar", "api_calls", "status_lookup")
 
@@ -112,6 +113,8 @@ def _expose(builder: ReportBuilder) -> list[DataFrame]:
         builder.__dict__[name] = df
         publish_view(df, name)
         cached.append(df)
+    for name in JOURNEYS:
+        publish_view(getattr(builder, name), name)
     return cached
 
 

@@ -3,13 +3,11 @@
 ``user_brands``        every (user, non-empty brand) pair
 ``user_timeline``      one activity log per user, refreshes copied per card registration
 ``partner_timeline``   the partner channel's user and card events in one log
-``journey_events``     card adds of one journey together with removals of those cards
+``journey_events``     card adds of each journey together with removals of those cards
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,27 +67,22 @@ def partner_timeline(user_events: DataFrame, card_adds: DataFrame, card_removals
                       "loyalty_plan_name", "loyalty_plan_company", "event_id")
 
 
-def journey_events(card_adds: DataFrame, card_removals: DataFrame,
-                   auth_types: Sequence[str]) -> DataFrame:
-    """The adds of one journey plus, as ``REMOVED``, every removal of a card that
-    some journey add shares (card, channel, user) with, whatever that add's
-    outcome or time.  Rows are de-duplicated over the six output columns."""
-    cols = ["event_id", "event_date_time", "event_type", "loyalty_card_id", "channel", "user_id"]
+def journey_events(card_adds: DataFrame, card_removals: DataFrame) -> DataFrame:
+    """Each journey's adds plus, as ``REMOVED``, every removal of a card that some
+    add of that journey shares (card, channel, user) with, whatever that add's
+    outcome or time.  Rows are de-duplicated over all columns; one pass serves
+    both journeys, named in ``journey``."""
+    cols = ["event_id", "event_date_time", "event_type", "loyalty_card_id", "channel", "user_id", "journey"]
     keys = ["loyalty_card_id", "channel", "user_id"]
-    adds = card_adds.where(F.col("auth_type").isin(*auth_types)).select(*cols)
-    removed = (card_removals
-               .join(adds.select(*keys).distinct(), keys, "left_semi")
-               .select("event_id", "event_date_time", F.lit("REMOVED").alias("event_type"),
-                       *keys))
+    adds = card_adds.withColumn("journey", journey_of()).where(F.col("journey").isNotNull()).select(*cols)
+    removed = (card_removals.select("event_id", "event_date_time", F.lit("REMOVED").alias("event_type"), *keys)
+               .join(adds.select(*keys, "journey").distinct(), keys, "inner"))
     return adds.unionByName(removed).distinct()
 
 
-def join_journey_events(card_adds: DataFrame, card_removals: DataFrame) -> DataFrame:
-    return journey_events(card_adds, card_removals, JOIN_AUTH_TYPES)
-
-
-def link_journey_events(card_adds: DataFrame, card_removals: DataFrame) -> DataFrame:
-    return journey_events(card_adds, card_removals, LINK_AUTH_TYPES)
+def events_of_journey(events: DataFrame, journey: str) -> DataFrame:
+    """The part of ``journey_events`` that belongs to one journey, JOIN or LINK."""
+    return events.where(F.col("journey") == journey).drop("journey")
 
 
 def lifecycle_events(user_events: DataFrame) -> DataFrame:
@@ -132,7 +125,7 @@ def user_timeline(user_events: DataFrame, card_adds: DataFrame, card_removals: D
                        ).drop("loyalty_card_id")
     others = with_brands(unify_events([lifecycle, card_rows]), brands)
     refreshes = with_brands(refreshes, brands)
-    regs = others.where(F.col("event") == "LC_REGISTER")
+    regs = with_brands(card_rows.where(F.col("event") == "LC_REGISTER"), brands)
     fanned = fan_out_to_prior(refreshes.withColumns({"loyalty_plan": F.lit(None).cast("string"),
                                                      "loyalty_plan_company": F.lit(None).cast("string")}),
                               regs, ["user_id", "brand"], "event_date_time", ["loyalty_plan", "loyalty_plan_company"])
