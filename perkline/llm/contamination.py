@@ -1,13 +1,14 @@
 """Training documents that contain passages of a benchmark.
 
 Runs of four words are the seeds.  A bit table of fixed size, built from the benchmark's seeds, picks out the corpus's
-occurrences; how often each seed occurs in the corpus then tells an item's rare seeds from its common phrases.  Documents
-and items that share a rare seed are aligned word by word around it (Smith-Waterman), so edited copies count as well.
+occurrences.  All documents and items that share a seed are aligned word by word around it (Smith-Waterman), so edited
+copies count as well, however many documents have them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,6 @@ from perkline.llm.storage import read_documents, stored
 from perkline.llm.words import column_bytes, pieces, shingle_hashes, word_hashes
 
 SEED_WORDS = 4
-#: A seed is common if the corpus has it this many times as often as the item's median seed.
-COMMON = 10
 #: Scores of an equal word, another word and a gap; the share of an item's full score that makes a copy.
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 MIN_SIMILARITY = 0.5
@@ -79,21 +78,24 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return float(best / (MATCH * len(item)))
 
 
-def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of one document follow each other, so its words are hashed once."""
-    last, words = None, np.zeros(0, np.uint64)
+def _align_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Align each document with the items listed for it; pairs that are no copies are left out."""
     for batch in batches:
-        out = []
         for i in range(len(batch)):
-            text = batch["text"].slice(i, 1)
-            doc_id, place, n = (batch[c][i].as_py() for c in ("doc_id", "place", "words"))
-            if last is None or last[0] != doc_id or last[1] != text:
-                last, words = (doc_id, text), word_hashes(*column_bytes(text))[0]
-            item = word_hashes(*column_bytes(batch["item_text"].slice(i, 1)))[0]
-            begin = max(0, place - n)
-            out.append((doc_id, batch["item_id"][i].as_py(), align(item, words[begin:place + 2 * n]), place))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["doc_id", "item_id", "similarity", "place"])
+            words, out = word_hashes(*column_bytes(batch["text"].slice(i, 1)))[0], []
+            listed = batch["items"][i].values
+            for item_id, place, text in zip(*(listed.field(c) for c in ("item_id", "place", "item_text"))):
+                item = word_hashes(*column_bytes(pa.array([text.as_py()])))[0]
+                place, n = place.as_py(), len(item)
+                passage = words[max(0, place - n):place + 2 * n]
+                # No alignment scores more than the item's words that the passage has at all.
+                if MATCH * np.isin(item, passage).sum() >= least * MATCH * n:
+                    similarity = align(item, passage)
+                    if similarity >= least:
+                        out.append((batch["doc_id"][i].as_py(), item_id.as_py(), similarity, place))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
+                                                 ["doc_id", "item_id", "similarity", "place"])
 
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
@@ -110,17 +112,13 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, least: float = MIN_S
                    .withColumnRenamed("id", "item_id").withColumnRenamed("place", "item_place"), "item-seeds")
     hits = stored(seeds(docs.withColumnRenamed("doc_id", "id"), _bit_table(known)).select(
         "seed", F.col("id").alias("doc_id"), "place"), "seed-hits")
-    often = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    counted = known.join(often, "seed")
-    typical = counted.groupBy("item_id").agg(F.percentile_approx("n", 0.5).alias("typical"))
-    rare = counted.join(typical, "item_id").where(F.col("n") <= COMMON * F.col("typical"))
     near = F.floor((F.col("place") - F.col("item_place")) / F.col("words")) * F.col("words")
-    candidates = (hits.join(rare.select("seed", "item_id", "item_place", "words"), "seed")
-                  .groupBy("doc_id", "item_id", "words", near.alias("near")).agg(F.min("place").alias("first"))
-                  .select("doc_id", "item_id", "words", F.greatest("near", F.lit(0)).alias("place")))
-    found = (candidates.join(items, "item_id").join(docs, "doc_id")
-             .select("doc_id", "item_id", "place", "words", "item_text", "text").mapInArrow(_align_rows, COPY_SCHEMA))
-    return (found.where(F.col("similarity") >= least).groupBy("doc_id", "item_id")
+    candidates = (hits.join(known, "seed").select("doc_id", "item_id", F.greatest(near, F.lit(0)).alias("place")).distinct()
+                  .join(items, "item_id").groupBy("doc_id")
+                  .agg(F.collect_list(F.struct("item_id", "place", "item_text")).alias("items")))
+    found = (docs.join(candidates, "doc_id").select("doc_id", "text", "items")
+             .mapInArrow(partial(_align_rows, least=least), COPY_SCHEMA))
+    return (found.groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", "place")).alias("best")).select("doc_id", "item_id", "best.*"))
 
 

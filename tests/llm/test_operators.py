@@ -196,6 +196,16 @@ def test_benchmark_copies_found_after_edits(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 7), (2, 7)}
 
 
+def test_benchmark_copies_found_however_common(spark):
+    from perkline.llm.contamination import benchmark_copies
+    item = words(31, 40)
+    partly = item[:20] + [w if i % 4 else "new" for i, w in enumerate(item[20:])]
+    rows = [(i, " ".join(partly)) for i in range(30)] + [(30, " ".join(item)), (31, " ".join(item[:4] + words(32, 60)))]
+    got = benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"),
+                           spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(31))
+
+
 def test_pseudonyms_keep_format_and_links():
     """The personal data below is made up for the test."""
     from perkline.llm.pseudonyms import luhn_digit, permute, pseudonymise_text
