@@ -296,9 +296,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return _without(docs, valid, "doc_id")
     firsts = valid.join(twice, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     searched = valid.join(twice, "doc_id", "left_anti").union(firsts)
-    rest = docs.join(searched.withColumn("searched", F.lit(True)),
-                     docs["doc_id"].eqNullSafe(searched["doc_id"]) & docs["text"].eqNullSafe(searched["text"]), "left_anti")
-    same = docs.join(searched, ["doc_id", "text"], "left_semi")
+    listed = searched.select(F.col("doc_id").alias("listed_id"), F.col("text").alias("listed_text"))
+    equal = F.col("doc_id").eqNullSafe(F.col("listed_id")) & F.col("text").eqNullSafe(F.col("listed_text"))
+    same, rest = docs.join(listed, equal, "left_semi"), docs.join(listed, equal, "left_anti")
     return _without(same, searched, "doc_id").union(_without(rest, searched, None))
 
 

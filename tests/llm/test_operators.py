@@ -93,6 +93,16 @@ def test_repeated_passages(docs, rows, crowd, monkeypatch):
     assert got == brute_repeats(rows)
 
 
+def test_repeated_passages_keep_every_row_when_ids_repeat(spark):
+    from perkline.llm.repeated_passages import remove_repeats
+    long = " ".join(words(41, 40))
+    rows = [(1, long), (1, long), (2, None), (3, None), (3, None), (4, "b"), (4, "a"), (4, None), (5, long), (None, None),
+            (None, long)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(i, 0 if i == 5 else len(t or "")) for i, t in rows]
+    assert sorted(((r.doc_id, len(r.kept)) for r in got), key=str) == sorted(want, key=str)
+
+
 def test_repeated_passages_settle_alike_in_any_batches():
     from perkline.llm.repeated_passages import _settle
     draw = random.Random(3)
