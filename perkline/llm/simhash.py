@@ -4,13 +4,15 @@ Every run of five words votes, once for each time that it occurs, on each of the
 The share of equal bits gives the angle between two texts' shingle counts, so texts that share nothing agree on
 half of the bits.  Near fingerprints are found through block tables: cut into ``radius + 1`` blocks, two
 fingerprints within the radius agree on one whole block at least, so one table per block, keyed by that block,
-finds every pair.
+finds every pair.  Near-duplicates differ in far more bits than such blocks can tell apart; to count them, the
+fingerprints asked for are compared with all others.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,10 @@ from perkline.llm.words import column_bytes, mix, pieces, shingle_hashes, word_h
 
 BITS = 256
 RADIUS = 7
+#: Texts with three quarters of their shingles in common differ in 44 bits on average, with a standard deviation of 6.
+SIMILAR_BITS = 50
+#: Fingerprints that are compared with all others in one pass.
+ASKED = 1 << 19
 _VOTERS = 1 << 17
 
 
@@ -140,13 +146,61 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
             .select("query", F.col("found").alias("fingerprint"), "distance"))
 
 
+def _words(column: pa.Array) -> np.ndarray:
+    """Fingerprints in hexadecimal digits as rows of 64-bit numbers."""
+    return np.frombuffer(bytes.fromhex("".join(column.to_pylist())), np.uint64).reshape(-1, BITS // 64)
+
+
+def _count_within(asked: np.ndarray, others: np.ndarray, copies: np.ndarray, radius: int) -> np.ndarray:
+    """For each row of ``asked`` the sum of ``copies`` of the rows of ``others`` within ``radius`` differing bits."""
+    found = np.zeros(len(asked), np.int64)
+    half = BITS // 128
+    for i in range(0, len(asked), 1024):
+        some = asked[i:i + 1024]
+        for j in range(0, len(others), 512):
+            near = others[j:j + 512]
+            bits = sum(np.bitwise_count(some[:, None, k] ^ near[None, :, k]) for k in range(half))
+            a, b = np.nonzero(bits <= radius)
+            rest = np.bitwise_count(some[a, half:] ^ near[b, half:]).sum(axis=1, dtype=np.int64)
+            close = bits[a, b] + rest <= radius
+            found[i:i + 1024] += np.bincount(a[close], copies[j:j + 512][b[close]], len(some)).astype(np.int64)
+    return found
+
+
+def count_similar(queries: DataFrame, fingerprints: DataFrame, radius: int = SIMILAR_BITS) -> DataFrame:
+    """How many rows of ``fingerprints`` lie within ``radius`` differing bits of each distinct one of ``queries``.
+
+    Both inputs have a column ``fingerprint``; NULL ones are ignored.  Returns ``fingerprint`` and ``found``, without
+    those that have no row near them.  Every query is compared with every distinct fingerprint.
+    """
+    spark = fingerprints.sparkSession
+    asked = queries.where("fingerprint IS NOT NULL").select("fingerprint").distinct()
+    copies = (fingerprints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.count("*").alias("copies"))
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    passes = max(1, -(-asked.count() // ASKED))
+
+    def one_pass(k: int) -> DataFrame:
+        names = asked.where(F.pmod(F.xxhash64("fingerprint"), F.lit(passes)) == k).toPandas()["fingerprint"]
+        shared = spark.sparkContext.broadcast(_words(pa.array(names, pa.string())))
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = np.zeros(len(shared.value), np.int64)
+            for batch in batches:
+                found += _count_within(shared.value, _words(batch["fingerprint"]), batch["copies"].to_numpy(), radius)
+            at = np.flatnonzero(found)
+            yield pa.RecordBatch.from_pydict({"fingerprint": pa.array([shared.value[i].tobytes().hex() for i in at],
+                                                                      pa.string()), "found": found[at]})
+
+        return copies.mapInArrow(compare, "fingerprint string, found long")
+
+    return reduce(DataFrame.union, map(one_pass, range(passes))).groupBy("fingerprint").agg(F.sum("found").alias("found"))
+
+
 def document_fingerprints(spark: SparkSession, location: str, query_step: int = 50) -> DataFrame:
     """Fingerprints of all documents; ``n_near`` counts, for documents whose id is divisible by ``query_step``,
-    the other documents within the radius."""
+    the other documents that are similar."""
     prints = stored(fingerprint_documents(read_documents(spark, location)), "fingerprints")
     asked = F.col("doc_id") % query_step == 0
-    copies = prints.groupBy("fingerprint").agg(F.count("*").alias("copies"))
-    near = (near_fingerprints(prints.where(asked), prints).join(copies, "fingerprint")
-            .groupBy(F.col("query").alias("fingerprint")).agg((F.sum("copies") - 1).alias("found")))
+    near = count_similar(prints.where(asked), prints)
     return (prints.join(near, "fingerprint", "left")
-            .select(*prints.columns, F.when(asked, F.col("found")).alias("n_near")))
+            .select(*prints.columns, F.when(asked, F.col("found") - 1).alias("n_near")))

@@ -168,6 +168,22 @@ def test_near_fingerprints_equal_brute_force(spark):
     assert got == want
 
 
+def test_similar_texts_are_counted(spark, scratch):
+    from perkline.llm.simhash import count_similar, document_fingerprints
+    base = words(51, 200)
+    rows = [(0, " ".join(base)), (1, " ".join(base)), (2, " ".join(base[:100] + ["changed"] + base[101:])),
+            (3, " ".join(base[:185] + words(52, 15))), (4, " ".join(words(53, 200))), (50, " ".join(words(54, 200)))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.n_near for r in document_fingerprints(spark, scratch).collect()}
+    assert got == {0: 3, 1: None, 2: None, 3: None, 4: None, 50: 0}
+    draw = random.Random(8)
+    start = draw.getrandbits(256)
+    prints = [f"{start ^ sum(1 << k for k in draw.sample(range(256), n)):064x}" for n in range(0, 120, 3)] * 2
+    table = spark.createDataFrame([(p,) for p in prints] + [(None,)], "fingerprint string")
+    assert {r.fingerprint: r.found for r in count_similar(table, table).collect()} == {
+        a: sum((int(a, 16) ^ int(b, 16)).bit_count() <= 50 for b in prints) for a in prints}
+
+
 def test_shared_lines_keep_their_first_occurrence(spark):
     from perkline.llm.line_dedup import drop_shared_lines
     rows = [(i, f"own {i}\nfooter \n\n" + ("twice" if i < 2 else "x"), f"site{i}", "c") for i in range(12)]
