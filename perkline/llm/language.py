@@ -209,8 +209,12 @@ def train(docs: DataFrame, per_language: int = SAMPLE_DOCS) -> LanguageModel:
 
     seen = (sample.where("check").mapInArrow(measure, "band long, bits double").groupBy("band")
             .agg(F.avg("bits").alias("usual"), F.coalesce(F.stddev("bits"), F.lit(0.0)).alias("spread")).toPandas())
-    limits = np.full(_BANDS, np.inf)
-    limits[seen["band"]] = np.maximum(seen["usual"] + TOLERANCE * seen["spread"], (seen["usual"] - scorer.floor) / 2)
+    if seen.empty:
+        return LanguageModel(scorer, np.full(_BANDS, np.inf))
+    measured = np.maximum(seen["usual"] + TOLERANCE * seen["spread"], (seen["usual"] - scorer.floor) / 2).to_numpy()
+    # Lengths that no such text has take the limit of the nearest length measured.
+    nearest = np.abs(np.arange(_BANDS)[:, None] - seen["band"].to_numpy()).argmin(axis=1)
+    limits = measured[nearest]
     return LanguageModel(scorer, np.maximum.accumulate(limits[::-1])[::-1])
 
 

@@ -210,6 +210,17 @@ def test_languages_of_unseen_texts(spark):
     assert all(r.lang_pred == "und" and r.score == 0 and r.rejected for r in got if r.doc_id >= 500)
 
 
+def test_junk_is_rejected_where_all_texts_are_short(spark):
+    """The corrupted texts below are made up for the test."""
+    from perkline.llm.language import identify, train
+    draw = random.Random(6)
+    rows = [(i, " ".join("".join(draw.choices(["lo", "mi", "ra", "ten"], k=3)) for _ in range(30)), "aa")
+            for i in range(120)]
+    junk = [(i, "".join(draw.choices("qxzjwvkpyhgbdfcus ", k=200)), None) for i in range(500, 510)]
+    docs = spark.createDataFrame(rows + junk, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in identify(docs, train(docs)).where("rejected").collect()} == set(range(500, 510))
+
+
 def test_benchmark_copies_found_after_edits(spark):
     from perkline.llm.contamination import benchmark_copies
     item, other = words(21, 40), words(22, 40)
