@@ -130,12 +130,27 @@ PATTERNS: list[tuple[str, str | None, str, Callable[[str, bytes], str | None]]]
     ("phone", "+", r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)", phone),
     ("date", None, r"(?<![\d.-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\d-])", date),
     ("address", ".", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", address),
-    ("card", None, r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])", card),
+    ("card", None, r"(?<![\d.-])\d(?:[ -]?\d){12,}(?![\d-])", card),
 ]
 _COMPILED = [(kind, sign, re.compile(pattern), change) for kind, sign, pattern, change in PATTERNS]
 _DIGIT = re.compile(r"[0-9]")
 
 
+def _card_places(found: re.Match[str]) -> list[tuple[int, int]]:
+    """Where 13 to 19 digits begin and end at separators, the longest first: other numbers may stand beside a card's."""
+    groups = [g.span() for g in re.finditer(r"\d+", found[0])]
+    places = []
+    for i, (begin, _) in enumerate(groups):
+        n = 0
+        for first, last in groups[i:]:
+            n += last - first
+            if n > 19:
+                break
+            if n >= 13:
+                places.append((-n, found.start() + begin, found.start() + last))
+    return [(begin, end) for _, begin, end in sorted(places)]
+
+
 @lru_cache(maxsize=100_000)
 def _changed(change: Callable[[str, bytes], str | None], found: str, key: bytes) -> str | None:
     return change(found, key)
@@ -149,9 +164,10 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, list[str]]:
     for kind, sign, pattern, change in _COMPILED:
         if sign is None or sign in text:
             for m in pattern.finditer(text):
-                new = _changed(change, m[0], key)
-                if new is not None and not any(a < m.end() and m.start() < b for a, b, _, _ in spans):
-                    spans.append((m.start(), m.end(), new, kind))
+                for begin, end in _card_places(m) if kind == "card" else [m.span()]:
+                    new = _changed(change, text[begin:end], key)
+                    if new is not None and not any(a < end and begin < b for a, b, _, _ in spans):
+                        spans.append((begin, end, new, kind))
     out, at = [], 0
     for begin, end, new, _ in sorted(spans):
         out += [text[at:begin], new]

@@ -258,6 +258,16 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonymise_text("nothing here", b"secret") == ("nothing here", [])
 
 
+@pytest.mark.parametrize("text", ["4111 1111 1111 1111 123", "4111111111111111 12/27", "2 4111111111111111",
+                                  "123456 4111 1111 1111 1111", "4111-1111-1111-1111 5500-0000-0000-0004"])
+def test_card_numbers_beside_other_numbers(text):
+    """The card numbers are made up for the test."""
+    from perkline.llm.pseudonyms import pseudonymise_text
+    new, kinds = pseudonymise_text(text, b"secret")
+    assert kinds == ["card"] * (2 if "5500" in text else 1)
+    assert "4111" not in new and "5500" not in new and len(new) == len(text)
+
+
 def test_licence_notices(spark):
     from perkline.llm.licences import licence_notices, train
     rows = [(i, "\n".join(" ".join(words(100 * i + k, 12)) for k in range(5))) for i in range(40)]
