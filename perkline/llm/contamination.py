@@ -22,6 +22,8 @@ SEED_WORDS = 4
 #: Scores of an equal word, another word and a gap; the share of an item's full score that makes a copy.
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 MIN_SIMILARITY = 0.5
+#: An alignment that scores as much as so many equal words makes a copy, however long the item is.
+ENOUGH_WORDS = 30
 #: Words of 64 bits in the table that picks out seeds.
 TABLE_WORDS = 1 << 18
 
@@ -89,9 +91,10 @@ def _align_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
                 place, n = place.as_py(), len(item)
                 passage = words[max(0, place - n):place + 2 * n]
                 # No alignment scores more than the item's words that the passage has at all.
-                if MATCH * np.isin(item, passage).sum() >= least * MATCH * n:
+                enough = min(least, ENOUGH_WORDS / max(n, 1))
+                if np.isin(item, passage).sum() / max(n, 1) >= enough:
                     similarity = align(item, passage)
-                    if similarity >= least:
+                    if similarity >= enough:
                         out.append((batch["doc_id"][i].as_py(), item_id.as_py(), similarity, place))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
@@ -102,8 +105,8 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, least: float = MIN_S
     """Pairs of a document and a benchmark item that it contains whole, in part or edited.
 
     Takes ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of ``benchmark``; other columns are ignored.
-    Returns ``doc_id``, ``item_id``, ``similarity`` (share of the item's full alignment score, ``least`` or more) and
-    ``place`` (about where in the document, in words).  NULL and empty texts match nothing, nor do rows without an id.
+    Returns ``doc_id``, ``item_id``, ``similarity`` (share of the item's full alignment score) and ``place`` (about
+    where in the document, in words).  The share is ``least`` or more, or worth ``ENOUGH_WORDS`` equal words.  NULL and empty texts match nothing, nor do rows without an id.
     Items of fewer than four words are found only as whole documents.  Repeated rows count once.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")

@@ -243,6 +243,15 @@ def test_benchmark_copies_found_however_common(spark):
     assert {r.doc_id for r in got} == set(range(31))
 
 
+def test_long_parts_of_long_benchmark_items(spark):
+    from perkline.llm.contamination import benchmark_copies
+    item = words(33, 200)
+    rows = [(1, " ".join(words(34, 50) + item[60:155] + words(35, 50))), (2, " ".join(words(36, 50) + item[60:75]))]
+    got = benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"),
+                           spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.similarity) for r in got] == [(1, 0.475)]
+
+
 def test_pseudonyms_keep_format_and_links():
     """The personal data below is made up for the test."""
     from perkline.llm.pseudonyms import luhn_digit, permute, pseudonymise_text
