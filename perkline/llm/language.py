@@ -31,9 +31,8 @@ _WIDTH = np.uint64(16)
 
 
 def _letters() -> np.ndarray:
-    """Each character below 65536 to itself if it is a letter, else 0; all above share the last entry."""
-    table = np.array([i if chr(i).isalpha() else 0 for i in range(65536)], np.uint64)
-    return np.append(table, np.uint64(65535))
+    """Each character below 65536 to itself if it is a letter, else 0."""
+    return np.array([i if chr(i).isalpha() else 0 for i in range(65536)], np.uint64)
 
 
 _LETTER = _letters()
@@ -45,7 +44,12 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     after gaps."""
     low = [(t or "").lower() for t in texts]
     chars = np.frombuffer("".join(low).encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = _LETTER[np.minimum(chars, 65536)]
+    symbols = _LETTER[np.minimum(chars, 65535)]
+    high = np.flatnonzero(chars > 65535)
+    if len(high):
+        # All letters up there count as one.
+        distinct, at = np.unique(chars[high], return_inverse=True)
+        symbols[high] = np.array([65535 if chr(c).isalpha() else 0 for c in distinct], np.uint64)[at]
     starts = np.concatenate([[0], np.cumsum([len(t) for t in low], dtype=np.int64)])
     keep = symbols > 0
     keep[1:] |= symbols[:-1] > 0

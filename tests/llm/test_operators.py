@@ -210,6 +210,12 @@ def test_languages_of_unseen_texts(spark):
     assert all(r.lang_pred == "und" and r.score == 0 and r.rejected for r in got if r.doc_id >= 500)
 
 
+def test_letters_beyond_the_first_65536_characters():
+    from perkline.llm.language import sequences
+    letters = [int(((sequences([t])[0] & np.uint64(0xFFFF)) > 0).sum()) for t in ("😀🎉 👍", "𐐨𐐩 😀", "a😀b", "\uffff")]
+    assert letters == [0, 2, 2, 0]
+
+
 def test_junk_is_rejected_where_all_texts_are_short(spark):
     """The corrupted texts below are made up for the test."""
     from perkline.llm.language import identify, train
