@@ -3,7 +3,8 @@
 A softmax regression over single words and pairs of words tells the licence families and plain text apart.  It is
 trained on varied copies of public notices and on paragraphs of the corpus.  A paragraph that looks like a notice but
 fits no family well enough, by a limit set on notices kept back from training, is ``unknown``; so is one that shares too
-few words with the family's own notices.
+few words with the family's own notices.  Where a paragraph as a whole does not show a family, its passages around word
+pairs of the notices are judged by themselves, so a notice is found in paragraphs of any length.
 """
 
 from __future__ import annotations
@@ -58,6 +59,9 @@ PLAIN_PARAGRAPHS, COPIES = 4000, 60
 PASSED, MIN_OVERLAP = 0.98, 0.5
 #: A paragraph that has less than this in common with the notices of its likeliest family is plain text.
 PLAIN_OVERLAP = 0.2
+#: Word pairs of notices belong to one passage if they begin so many words apart at most: first with room for changed words,
+#: then without, which parts notices that follow each other.  So many words on either side are judged with a passage.
+APART, AROUND = (4, 1), 2
 
 NOTICE_SCHEMA = "doc_id long, paragraph long, family string, probability double, overlap double, text string"
 
@@ -78,6 +82,26 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
             np.bincount(owner, minlength=max(len(breaks) - 1, 0)), breaks)
 
 
+def passages(column: pa.Array, known: np.ndarray) -> np.ndarray:
+    """Runs of word pairs that are in ``known`` (sorted hashes), one row each: paragraph, first and last byte of the run,
+    and first and last byte with the words around it."""
+    data, offsets = column_bytes(column)
+    words, starts, ends, _ = word_hashes(data, offsets)
+    breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
+    owner = np.searchsorted(breaks, starts, side="right") - 1
+    pairs = mix(words[:-1] * np.uint64(3) + words[1:])
+    at = np.flatnonzero((known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] == pairs)
+                        & (owner[1:] == owner[:-1]))
+    out = [np.zeros((0, 5), np.int64)]
+    for apart in APART if len(at) else ():
+        new = np.append(True, (np.diff(at) > apart) | (owner[at[1:]] != owner[at[:-1]]))
+        first, last = at[new], at[np.append(new[1:], True)] + 1
+        begin = np.maximum(first - AROUND, np.searchsorted(owner, owner[first]))
+        end = np.minimum(last + AROUND, np.searchsorted(owner, owner[first], side="right") - 1)
+        out.append(np.stack([owner[first], starts[first], ends[last], starts[begin], ends[end]], axis=1))
+    return np.unique(np.concatenate(out), axis=0)
+
+
 @dataclass
 class NoticeModel:
     families: list[str]
@@ -103,6 +127,45 @@ class NoticeModel:
                    default=0.0)
 
 
+    def judge(self, column: pa.Array, least: float) -> dict[int, tuple[str, float, float]]:
+        """Family, probability and overlap of each paragraph that reads like a notice and has ``least`` overlap."""
+        hashes, owner, sizes, _ = features(column)
+        if not len(hashes):
+            return {}
+        chance = self.probabilities(hashes, owner, sizes)
+        order = np.argsort(owner, kind="stable")
+        cuts = np.searchsorted(owner[order], np.arange(len(sizes) + 1))
+        out = {}
+        for p in np.flatnonzero((chance[:, 0] < 0.5) & (sizes > 0)):
+            best = 1 + int(chance[p, 1:].argmax())
+            family, sure = self.families[best], float(chance[p, best])
+            overlap = self.overlap(family, hashes[order[cuts[p]:cuts[p + 1]]])
+            if overlap >= least:
+                out[int(p)] = (family if sure >= self.limit and overlap >= MIN_OVERLAP else UNKNOWN, sure, overlap)
+        return out
+
+    def find(self, column: pa.Array) -> list[tuple[int, int, int, str, float, float]]:
+        """Paragraph, first and last byte, family, probability and overlap of all notices in the texts."""
+        data, offsets = column_bytes(column)
+        breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
+        whole = self.judge(column, PLAIN_OVERLAP)
+        parts = [r for r in passages(column, self.keys).tolist() if whole.get(r[0], (UNKNOWN,))[0] == UNKNOWN]
+        judged = self.judge(pa.array([data[r[3]:r[4]].tobytes() for r in parts], pa.binary()), MIN_OVERLAP)
+        inside: dict[int, list] = {}
+        for i, found in sorted(judged.items(), key=lambda x: (x[1][0] == UNKNOWN, -x[1][2])):
+            p, first, last, begin, end = parts[i]
+            others = inside.setdefault(p, [])
+            if not any(first < b and a < last for a, b, _ in others):
+                others.append((first, last, (p, begin, end, *found)))
+        out = []
+        for p in sorted(whole.keys() | inside.keys()):
+            notices = [row for _, _, row in sorted(inside.get(p, []))]
+            if p in whole and all(row[3] == UNKNOWN for row in notices):
+                notices = [(p, int(breaks[p]), int(breaks[p + 1]), *whole[p])]
+            out += notices
+        return out
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     scores = np.exp(scores - scores.max(axis=1, keepdims=True))
     return scores / scores.sum(axis=1, keepdims=True)
@@ -155,11 +218,11 @@ def train(docs: DataFrame) -> NoticeModel:
 
 
 def licence_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
-    """Every paragraph that reads like a licence notice.
+    """Every paragraph that reads like a licence notice, and every notice within other paragraphs.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns ``doc_id``, ``paragraph`` (the line, from 0),
-    ``family``, ``probability``, ``overlap`` (with the family's closest notice) and the paragraph's ``text``.  NULL and
-    empty texts have no notices; repeated rows are each searched.
+    ``family``, ``probability``, ``overlap`` (with the family's closest notice) and ``text``: the paragraph, or the passage
+    of it that is the notice.  NULL and empty texts have no notices; repeated rows are each searched.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -168,24 +231,13 @@ def licence_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
         for batch in batches:
             for row, end in pieces(batch["text"]):
                 some = batch.slice(row, end - row)
-                hashes, owner, sizes, breaks = features(some["text"])
-                if not len(hashes):
-                    continue
-                chance = model.probabilities(hashes, owner, sizes)
                 data, offsets = column_bytes(some["text"])
-                order = np.argsort(owner, kind="stable")
-                cuts = np.searchsorted(owner[order], np.arange(len(sizes) + 1))
+                breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
                 out = []
-                for p in np.flatnonzero((chance[:, 0] < 0.5) & (sizes > 0)):
-                    best = 1 + int(chance[p, 1:].argmax())
-                    family, sure = model.families[best], float(chance[p, best])
-                    overlap = model.overlap(family, hashes[order[cuts[p]:cuts[p + 1]]])
-                    if overlap < PLAIN_OVERLAP:
-                        continue
+                for p, begin, end, family, sure, overlap in model.find(some["text"]):
                     doc = int(np.searchsorted(offsets, breaks[p], side="right")) - 1
-                    out.append((some["doc_id"][doc].as_py(), int(p - np.searchsorted(breaks, offsets[doc])),
-                                family if sure >= model.limit and overlap >= MIN_OVERLAP else UNKNOWN, sure, overlap,
-                                data[breaks[p]:breaks[p + 1]].tobytes().decode().rstrip("\n")))
+                    out.append((some["doc_id"][doc].as_py(), int(p - np.searchsorted(breaks, offsets[doc])), family, sure,
+                                overlap, data[begin:end].tobytes().decode().rstrip("\n")))
                 types = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]
                 if out:
                     yield pa.RecordBatch.from_arrays(

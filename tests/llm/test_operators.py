@@ -293,6 +293,18 @@ def test_licence_notices(spark):
     assert got == {(90, 1, "apache"), (93, 0, "mit")}
 
 
+def test_licence_notices_inside_long_paragraphs(spark):
+    from perkline.llm.licences import licence_notices, train
+    rows = [(i, "\n".join(" ".join(words(100 * i + k, 12)) for k in range(5))) for i in range(40)]
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    before, after = " ".join(words(61, 300)), " ".join(words(62, 60))
+    rows += [(90, f"x\n{before} {mit} {after}"), (91, f"{before} {apache}"), (92, f"{mit} {before} {apache} {after}"),
+             (93, f"{before} under the old tree {after}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.paragraph, r.family) for r in licence_notices(docs, train(docs)).collect())
+    assert got == [(90, 1, "mit"), (91, 0, "apache"), (92, 0, "apache"), (92, 0, "mit")]
+
+
 def test_empty_tables(spark, docs):
     from perkline.llm import contamination, language, line_dedup, near_duplicates, packing, repeated_passages, simhash
     none = docs.where("false")
