@@ -11,8 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkline.plans import activity, api, errors, finance, funnel, journeys, partner, timelines, user_status, vouchers
-from perkline.sources import quality
+from perkline.plans import activity, api, cohorts, errors, finance, funnel, journeys, partner, timelines, user_status, vouchers
+from perkline.sources import key_tests, monitoring, quality
 from perkline.sources.schemas import SOURCE_NAMES
 from perkline.sources.staging import unknown_user_rows
 from perkline.settings import DEPLOYMENT, ReportSettings
@@ -90,6 +90,10 @@ class ReportBuilder:
     def card_link_outcomes(self) -> DataFrame:
         return activity.card_link_outcomes(self.src.card_adds, self.src.card_removals)
 
+    @cached_property
+    def cohort_retention(self) -> DataFrame:
+        return cohorts.cohort_retention(self.src.user_events, self.src.transactions, self.settings.as_of)
+
     # finance
     @cached_property
     def revenue_active_members(self) -> DataFrame:
@@ -165,6 +169,15 @@ class ReportBuilder:
     def validate_sources(self) -> DataFrame:
         return quality.validate_sources({n: self.src.raw(n) for n in SOURCE_NAMES})
 
+    @cached_property
+    def source_tests(self) -> DataFrame:
+        return key_tests.source_tests(self.src.spark, {n: self.src.raw(n) for n in (*key_tests.TESTED, "receipt_lines")})
+
+    @cached_property
+    def source_monitoring(self) -> DataFrame:
+        return monitoring.source_monitoring(self.src.spark, {n: self.src.raw(n) for n in monitoring.ARRIVALS},
+                                            self.settings.monitored_from, self.settings.as_of)
+
     @cached_property
     def reconcile_receipt_totals(self) -> DataFrame:
         return quality.reconcile_receipt_totals(self.src.raw("transactions").select("transaction_id", "spend_amount"),

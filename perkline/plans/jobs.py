@@ -9,9 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkline.plans import refresh
 from perkline.plans.builder import ReportBuilder
+from perkline.session import report_warehouse
+from perkline.sources.readers import register_sources
 from perkline.sources.staging import SourceTables
 
+#: The catalog schema that holds the raw tables.
+SOURCE_SCHEMA = "wallet"
+
 
 def _open(spark: SparkSession, source_dir: str) -> ReportBuilder:
     return ReportBuilder.open(spark, source_dir)
@@ -187,9 +193,25 @@ def partner_card_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deployed run: all 22 reports stored under the session's report warehouse."""
-    from perkline.plans.refresh import full_refresh as run
-    from perkline.session import report_warehouse
-    return run(spark, source_dir, report_warehouse(spark))
+    return refresh.full_refresh(spark, source_dir, report_warehouse(spark))
+
+
+def catalog_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Name the sources in the catalog, then build all reports from those names and publish them under theirs."""
+    register_sources(spark, source_dir, SOURCE_SCHEMA)
+    return refresh.catalog_refresh(spark, SOURCE_SCHEMA, report_warehouse(spark))
+
+
+def source_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.run_source_tests(spark, source_dir, report_warehouse(spark))
+
+
+def source_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.monitor_sources(spark, source_dir, report_warehouse(spark))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).cohort_retention
 
 
 def card_ownership_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:

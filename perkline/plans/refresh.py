@@ -3,6 +3,8 @@
 ``full_refresh``       the deployed run: every report, each replaced whole
 ``refresh_one_mart``   rebuild one report from the sources and the stored
                        reports it reads, leaving the others untouched
+``catalog_refresh``    the same on named tables: sources are found by schema and
+                       name, reports are published under theirs
 ``incremental_refresh`` rebuild only the reports whose inputs changed since
                        the last run, so the stored tables equal a full rebuild
 
@@ -24,9 +26,11 @@ from pyspark.sql import types as T
 
 from perkline.plans.builder import ReportBuilder
 from perkline.settings import DEPLOYMENT, ReportSettings
-from perkline.sources.quality import assert_passes
+from perkline.sources.monitoring import schema_changes
+from perkline.sources.readers import read_source_table
 from perkline.sources.schemas import SOURCE_NAMES
-from perkline.sources.sinks import mart_path, publish_view, read_mart, write_mart
+from perkline.sources.sinks import publish_table, publish_view, read_mart, write_mart
+from perkline.sources.staging import SourceTables
 
 
 @dataclass(frozen=True)
@@ -118,13 +122,15 @@ def _expose(builder: ReportBuilder) -> list[DataFrame]:
     return cached
 
 
-def _write(spark: SparkSession, builder: ReportBuilder, warehouse: str, marts: Iterable[Mart]) -> list[tuple]:
+def _write(spark: SparkSession, builder: ReportBuilder, warehouse: str, marts: Iterable[Mart],
+           publish: bool = False) -> list[tuple]:
     written = []
     for mart in marts:
         _use_stored(builder, spark, warehouse, mart)
         df = getattr(builder, mart.report)
         path = write_mart(df, warehouse, mart.area, mart.table)
-        written.append((mart.area, mart.table, spark.read.parquet(path).count()))
+        stored = spark.table(publish_table(spark, mart.area, mart.table, path)) if publish else spark.read.parquet(path)
+        written.append((mart.area, mart.table, stored.count()))
     return written
 
 
@@ -143,15 +149,30 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: str,
     twice on the same sources gives the same tables; after an interrupted run
     a rerun replaces every table as a clean run would.
     """
-    builder = ReportBuilder.open(spark, source_dir, settings)
+    return _refresh_all(spark, ReportBuilder.open(spark, source_dir, settings), warehouse, publish=False)
+
+
+def catalog_refresh(spark: SparkSession, source_schema: str, warehouse: str,
+                    settings: ReportSettings = DEPLOYMENT) -> DataFrame:
+    """Build all reports from the tables of a catalog schema and publish each as ``area.table``.
+
+    A report published before is exchanged in one step once its new rows are
+    complete: queries get all old or all new rows, and a report that cannot be
+    built keeps its old ones.  The reports' files go below ``warehouse``.
+    """
+    sources = SourceTables(spark, source_schema, read_source_table)
+    return _refresh_all(spark, ReportBuilder(sources, settings), warehouse, publish=True)
+
+
+def _refresh_all(spark: SparkSession, builder: ReportBuilder, warehouse: str, publish: bool) -> DataFrame:
     cached = _expose(builder)
     try:
-        written = _write(spark, builder, warehouse, _ordered(MARTS))
+        written = _write(spark, builder, warehouse, _ordered(MARTS), publish)
     finally:
         for df in cached:
             df.unpersist()
     write_quarantine(builder, warehouse)
-    _save_manifest(spark, builder, warehouse, settings)
+    _save_manifest(spark, builder, warehouse, builder.settings)
     return spark.createDataFrame(written, RESULT_SCHEMA)
 
 
@@ -197,7 +218,7 @@ def _settings_key(settings: ReportSettings) -> str:
 
 def _save_manifest(spark: SparkSession, builder: ReportBuilder, warehouse: str, settings: ReportSettings) -> None:
     fp = source_fingerprints(builder).withColumn("settings", F.lit(_settings_key(settings)))
-    fp.write.mode("overwrite").parquet(mart_path(warehouse, MANIFEST, "sources"))
+    write_mart(fp, warehouse, MANIFEST, "sources")
 
 
 def _changed_sources(spark: SparkSession, builder: ReportBuilder, warehouse: str,
@@ -262,6 +283,23 @@ def write_quarantine(builder: ReportBuilder, warehouse: str) -> str:
     return write_mart(builder.unknown_user_rows, warehouse, "quarantine", "unknown_user_rows")
 
 
-def check_receipts(spark: SparkSession, source_dir: str, settings: ReportSettings = DEPLOYMENT) -> None:
-    """Raise ``CheckFailed`` when a transaction and its receipt lines disagree; run it before a refresh."""
-    assert_passes(ReportBuilder.open(spark, source_dir, settings).reconcile_receipt_totals, "receipt totals")
+QUALITY = "quality"
+
+
+def run_source_tests(spark: SparkSession, source_dir: str, warehouse: str, settings: ReportSettings = DEPLOYMENT) -> DataFrame:
+    """Run every data test on the sources and store the results.
+
+    Pass what it returns to ``require_passes`` to stop a deployment whose sources fail.
+    """
+    write_mart(ReportBuilder.open(spark, source_dir, settings).source_tests, warehouse, QUALITY, "source_tests")
+    return read_mart(spark, warehouse, QUALITY, "source_tests")
+
+
+def monitor_sources(spark: SparkSession, source_dir: str, warehouse: str, settings: ReportSettings = DEPLOYMENT) -> DataFrame:
+    """Store what the sources delivered per day, and their changed columns; returns the daily measurements.
+
+    Columns come first: a source without a column that is needed stops the measurements.
+    """
+    write_mart(schema_changes(spark, source_dir), warehouse, QUALITY, "schema_changes")
+    write_mart(ReportBuilder.open(spark, source_dir, settings).source_monitoring, warehouse, QUALITY, "source_monitoring")
+    return read_mart(spark, warehouse, QUALITY, "source_monitoring")

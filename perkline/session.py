@@ -71,3 +71,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists in the file system that Spark would read it from."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a path was last written, in milliseconds; -1 if it does not exist."""
+    if not path_exists(spark, path):
+        return -1
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).getModificationTime()

@@ -16,6 +16,8 @@ class ReportSettings:
     # Report date: the last day a snapshot covers, and the cut-off of
     # "as of today" logic.  Fixed, so a rerun gives the same tables.
     as_of: dt.date = dt.date(2024, 12, 15)
+    # First day of the daily measurements of the sources.
+    monitored_from: dt.date = dt.date(2022, 1, 1)
     # The partner channel that the partner and finance reports are about.
     partner_channel: str = "MERIDIAN"
     # The same partner as it appears in the API call log.

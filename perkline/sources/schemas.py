@@ -82,6 +82,9 @@ SCHEMAS: dict[str, StructType] = {
         "is_weekend bool, fiscal_year long, fiscal_quarter long"),
     "api_calls": _schema(
         "api_id long, date_time ts, method string, path string, channel string, response_time double"),
+    "users": _schema(
+        "user_id long, channel_id long, date_joined ts, is_active bool, is_staff bool, is_superuser bool, "
+        "is_tester bool, last_login ts, marketing_code_id long, salt string"),
 }
 
 # Columns some report reads; the rest are carried through staging.
@@ -107,6 +110,8 @@ USED: dict[str, tuple[str, ...]] = {
     "card_ownership": ("loyalty_card_id", "user_id", "channel", "valid_from", "valid_to"),
     "calendar": ("date",),
     "api_calls": ("api_id", "date_time", "method", "path", "channel", "response_time"),
+    "users": ("user_id",),
 }
 
-SOURCE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+#: The sources of the reports; none of them reads ``users``.
+SOURCE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "users")

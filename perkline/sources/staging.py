@@ -8,6 +8,7 @@ known from the staged user events; status changes are kept for all users.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,23 +84,9 @@ def stage_receipt_lines(raw: DataFrame) -> DataFrame:
     return _columns(raw, "receipt_lines")
 
 
-def stage_users(staged_user_events: DataFrame) -> DataFrame:
-    """The user dimension, derived from staged user events.
-
-    One row per known user with their first and last event, the number of
-    events, and whether their latest lifecycle event is a deletion.  No report
-    reads it; it serves ad-hoc lookups.
-    """
-    lifecycle = F.when(F.col("event_type").isin("CREATED", "DELETED"),
-                       F.struct("event_date_time", "event_id", "event_type"))
-    return (staged_user_events.where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .agg(F.min("event_date_time").alias("first_event_time"),
-                 F.max("event_date_time").alias("last_event_time"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.max(lifecycle).alias("_last"))
-            .select("user_id", "first_event_time", "last_event_time", "events",
-                    F.coalesce(F.col("_last.event_type") == "DELETED", F.lit(False)).alias("is_deleted")))
+def stage_users(raw: DataFrame) -> DataFrame:
+    """The user dimension, deleted accounts included; no report reads it."""
+    return _columns(raw, "users")
 
 
 class SourceTables:
@@ -107,16 +94,19 @@ class SourceTables:
 
     Raw frames are read with their declared schemas; staged frames are built
     lazily on first use and shared by every report built from this object.
+    ``location`` is a folder or, with ``read_source_table``, a catalog schema.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str,
+                 read: Callable[[SparkSession, str, str], DataFrame] = read_source):
         self.spark = spark
         self.location = location
+        self._read = read
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_source(self.spark, name, self.location)
+            self._raw[name] = self._read(self.spark, name, self.location)
         return self._raw[name]
 
     @cached_property
@@ -169,7 +159,7 @@ class SourceTables:
 
     @cached_property
     def users(self) -> DataFrame:
-        return stage_users(self.user_events)
+        return stage_users(self.raw("users"))
 
 
 # DuckDB statements stating each staged source over the raw tables.
@@ -185,3 +175,4 @@ STAGE_CARD_OWNERSHIP_SQL = "SELECT * FROM card_ownership"
 STAGE_CALENDAR_SQL = "SELECT * FROM calendar"
 STAGE_API_CALLS_SQL = "SELECT * FROM api_calls"
 STAGE_STATUS_LOOKUP_SQL = "SELECT * FROM status_lookup"
+STAGE_USERS_SQL = "SELECT * FROM users"

@@ -9,8 +9,8 @@ import os
 import duckdb
 import pytest
 
-from perkline.plans import activity, api, errors, finance, jobs
-from perkline.sources import quality, staging
+from perkline.plans import activity, api, cohorts, errors, finance, jobs
+from perkline.sources import key_tests, monitoring, quality, staging
 
 CASES = [
     (jobs.user_brands, activity.USER_BRANDS_SQL),
@@ -40,6 +40,10 @@ CASES = [
     (jobs.stage_calendar, staging.STAGE_CALENDAR_SQL),
     (jobs.stage_api_calls, staging.STAGE_API_CALLS_SQL),
     (jobs.stage_status_lookup, staging.STAGE_STATUS_LOOKUP_SQL),
+    (jobs.stage_users, staging.STAGE_USERS_SQL),
+    (jobs.source_tests, key_tests.SOURCE_TESTS_SQL),
+    (jobs.source_monitoring, monitoring.SOURCE_MONITORING_SQL),
+    (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
 ]
 
 
@@ -77,7 +81,8 @@ def test_matches_oracle(spark, data_dir, duck, job, sql, scale):
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in (
-    jobs.card_errors, jobs.transactions_enriched, jobs.validate_sources)], ids=lambda x: getattr(x, "__name__", "sql"))
+    jobs.card_errors, jobs.transactions_enriched, jobs.validate_sources, jobs.source_tests, jobs.source_monitoring,
+    jobs.cohort_retention)], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_oracle_on_odd_rows(spark, data_dir, job, sql):
     folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):

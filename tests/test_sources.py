@@ -82,12 +82,38 @@ def test_quarantine_is_stored_apart(spark, scratch):
     assert [(r["source"], r["user_id"]) for r in rows] == [("card_adds", 9)]
 
 
-def test_stage_users_derives_the_user_dimension(spark, scratch):
-    events = [ue(1, T(2024, 1, 1), "CREATED"), ue(1, T(2024, 2, 1), "REFRESH"), ue(1, T(2024, 3, 1), "DELETED"),
-              ue(2, T(2024, 1, 5), "CREATED"), ue(2, T(2024, 1, 6), "DELETED"), ue(2, T(2024, 1, 7), "CREATED"),
-              ue(3, T(2024, 1, 9), "REFRESH"), ue(4, T(2024, 1, 9), None)]
-    src = SourceTables(spark, write_sources(spark, scratch, user_events=events))
-    got = {r["user_id"]: (r["first_event_time"], r["last_event_time"], r["events"], r["is_deleted"])
-           for r in src.users.collect()}
-    assert got == {1: (T(2024, 1, 1), T(2024, 3, 1), 3, True), 2: (T(2024, 1, 5), T(2024, 1, 7), 3, False),
-                   3: (T(2024, 1, 9), T(2024, 1, 9), 1, False)}
+def test_interrupted_write_keeps_the_stored_report(spark, scratch):
+    write_mart(spark.range(5), scratch, "finance", "t")
+    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="stop"):
+            write_mart(failing, scratch, "finance", "t")
+        assert read_mart(spark, scratch, "finance", "t").count() == 5
+    running = read_mart(spark, scratch, "finance", "t")
+    write_mart(running.where("id < 2"), scratch, "finance", "t")
+    assert read_mart(spark, scratch, "finance", "t").count() == 2 and running.count() == 5
+
+
+def test_failed_source_tests_are_named(spark, scratch):
+    from perkline.plans.refresh import run_source_tests
+    from perkline.sources.key_tests import require_passes
+    from perkline.sources.quality import CheckFailed
+    folder = write_sources(spark, f"{scratch}/src", users=[{"user_id": 1}, {"user_id": 2}, {"user_id": 2}, {"user_id": None}],
+                           user_events=[ue(1, T(2024, 1, 1), "CREATED"), ue(7, T(2024, 1, 1), "CREATED"), ue(7, T(2024, 1, 2), None)])
+    results = run_source_tests(spark, folder, f"{scratch}/wh")
+    assert results.count() == 23 and read_mart(spark, f"{scratch}/wh", "quality", "source_tests").count() == 23
+    with pytest.raises(CheckFailed, match="^(unique users.user_id: 1; relationship user_events.user_id: 2|"
+                                          "relationship user_events.user_id: 2; unique users.user_id: 1)$"):
+        require_passes(results)
+    require_passes(results.where("passed"))
+
+
+def test_changed_columns_are_reported(spark, scratch):
+    from perkline.sources.monitoring import schema_changes
+    folder = write_sources(spark, scratch)
+    assert schema_changes(spark, folder).count() == 0
+    spark.createDataFrame([], "user_id string, extra int, channel_id long").write.parquet(f"{folder}/new/users.parquet")
+    got = {(r.column_name, r.change, r.declared, r.found) for r in schema_changes(spark, f"{folder}/new").where(
+        "table_name = 'users'").collect()}
+    assert {("user_id", "retyped", "bigint", "string"), ("extra", "new", None, "int"), ("salt", "missing", "string", None)} < got
+    assert "channel_id" not in {g[0] for g in got}
