@@ -1,14 +1,14 @@
 """Activity statuses of users, and of users within each plan: intervals, daily counts and single dates.
 
-Whoever is registered is on each day
+The latest registration or removal by the end of a day decides from which day on anything counts.  A day has the first
+status that fits:
 
+* ``REMOVED`` after a removal,
+* ``REGISTRATION`` on the day of the registration itself,
 * ``ACTIVE`` with a purchase in the last ``days`` days,
-* else ``REGISTRATION`` if registered within them,
-* else ``INACTIVE`` if the app was opened within them,
-* else ``DORMANT``;
-
-after a removal, ``REMOVED`` until the next registration.  The day of a registration or removal always has its own row,
-even if more happens on that day; such a row may start and end on one date.
+* ``INACTIVE`` if the app was opened within them,
+* ``REGISTRATION`` if registered within them,
+* else ``DORMANT``.
 """
 
 from __future__ import annotations
@@ -35,59 +35,60 @@ def _events(df: DataFrame, meaning: Column | str, *more: str) -> DataFrame:
     return df.select("user_id", *more, "event_date_time", "event_id", meaning.alias("meaning"))
 
 
-def status_history(events: DataFrame, keys: Sequence[str], as_of: dt.date, days: int,
-                   from_opening: bool) -> DataFrame:
+def status_history(events: DataFrame, keys: Sequence[str], as_of: dt.date, days: int, every_change: bool = False,
+                   from_opening: bool = False) -> DataFrame:
     """Status intervals per key up to ``as_of``, from events with a ``meaning``.
 
     Events are first summed up per key and day, so even a key with very many events has no more rows than days.  A status
-    can only change on a day with events or ``days`` days after one.  With ``from_opening`` nothing counts before the
-    first registration.
+    can only change on a day with events, the day after, or ``days`` days after.  A registration always starts an interval;
+    it has no previous status.  With ``every_change`` a registration and a removal on one day have an interval each, of which
+    the first ends on the day it starts.  With ``from_opening`` nothing counts before the first registration.
     """
     day = F.to_date("event_date_time")
-    meaning, moment = F.col("meaning"), F.struct("event_date_time", "event_id")
-    lasting = F.when(meaning == CLOSES, F.array(day)).otherwise(F.array(day, F.date_add(day, days)))
+    meaning, moment = F.col("meaning"), F.struct("event_date_time", "event_id", "meaning")
+    opens, closes = meaning == OPENS, meaning == CLOSES
+    lasting = F.when(closes, F.array(day)).otherwise(F.array(day, F.date_add(day, 1), F.date_add(day, days)))
     points = events.select(*keys, "meaning", "event_date_time", "event_id", F.posexplode(lasting).alias("later", "day"))
     now = F.col("later") == 0
     daily = points.where(F.col("day") <= F.lit(as_of)).groupBy(*keys, "day").agg(
-        F.max(F.when(now & (meaning == OPENS), moment)).alias("opened"),
-        F.max(F.when(now & (meaning == CLOSES), moment)).alias("closed"),
+        F.max(F.when(now & opens, moment)).alias("opened"), F.max(F.when(now & closes, moment)).alias("closed"),
         F.coalesce(F.bool_or(now & (meaning == BUYS)), F.lit(False)).alias("bought"),
         F.coalesce(F.bool_or(now & (meaning == VISITS)), F.lit(False)).alias("visited"))
 
     so_far = Window.partitionBy(*keys).orderBy("day")
-    changed = (F.when(F.col("opened").isNotNull() & (F.col("closed").isNull() | (F.col("opened") > F.col("closed"))), OPENS)
-               .when(F.col("closed").isNotNull(), CLOSES))
     last = lambda condition: F.max(F.when(condition, F.col("day"))).over(so_far)
-    daily = daily.select("*", F.last(changed, ignorenulls=True).over(so_far).alias("state"),
+    daily = daily.select("*", F.max(F.greatest("opened", "closed")).over(so_far).alias("turn"),
                          last(F.col("opened").isNotNull()).alias("registered"),
                          last(F.col("bought")).alias("purchase"), last(F.col("visited")).alias("visit"))
     if from_opening:
         daily = daily.where("registered IS NOT NULL")
-    recent = lambda c: F.coalesce(F.datediff("day", c) < days, F.lit(False))
-    status = (F.when(F.col("state") == CLOSES, "REMOVED").when(recent("purchase"), "ACTIVE")
-              .when(recent("registered"), "REGISTRATION").when(recent("visit"), "INACTIVE").otherwise("DORMANT"))
-    step = lambda at, name: F.struct(F.col(at).alias("at"), F.lit(name).alias("status"))
-    own = F.array_sort(F.filter(F.array(step("opened", "REGISTRATION"), step("closed", "REMOVED")),
-                                lambda s: s["at"].isNotNull()))
-    steps = F.concat(F.transform(own, lambda s: s["status"]), F.array(status))
-    rows = daily.select(*keys, "day", "registered", F.size(own).alias("own"), F.posexplode(steps).alias("step", "status"))
+    since = F.to_date("turn.event_date_time")
+    recent = lambda c: (F.datediff("day", c) < days) & (since.isNull() | (F.col(c) >= since))
+    registers = (F.col("turn.meaning") == OPENS) & (since == F.col("day"))
+    status = (F.when(F.col("turn.meaning") == CLOSES, "REMOVED").when(registers, "REGISTRATION").when(recent("purchase"), "ACTIVE")
+              .when(recent("visit"), "INACTIVE").when(recent("registered"), "REGISTRATION").otherwise("DORMANT"))
+    both = F.col("opened").isNotNull() & F.col("closed").isNotNull()
+    first = F.when(F.col("opened") < F.col("closed"), "REGISTRATION").otherwise("REMOVED")
+    steps = F.when(both, F.array(first, status)).otherwise(F.array(status)) if every_change else F.array(status)
+    rows = daily.select(*keys, "day", "registered", F.posexplode(steps).alias("step", "status"),
+                        (F.col("registered") == F.col("day")).alias("registers"))
 
     in_order = Window.partitionBy(*keys).orderBy("day", "step")
     before = F.lag("status").over(in_order)
-    registers = (F.col("status") == "REGISTRATION") & (F.col("step") < F.col("own"))
     kept = rows.withColumn("before", before).where(
-        F.col("before").isNull() | (F.col("before") != F.col("status")) | registers)
+        F.col("before").isNull() | (F.col("before") != F.col("status")) | (F.col("status") == "REGISTRATION") & F.col("registers"))
     until = F.lead("day").over(in_order)
+    previous = lambda value: F.when(F.col("status") != "REGISTRATION", value)
     return kept.select(
         *keys, F.col("day").alias("status_from_date"), until.alias("status_to_date"),
         F.col("status").alias("current_status"),
         days_between("day", F.coalesce(until, F.lit(as_of))).alias("days_in_current_status"),
-        F.lag("status").over(in_order).alias("previous_status"),
-        days_between(F.lag("day").over(in_order), "day").alias("days_in_previous_status"),
+        previous(F.lag("status").over(in_order)).alias("previous_status"),
+        previous(days_between(F.lag("day").over(in_order), "day")).alias("days_in_previous_status"),
         days_between("registered", "day").alias("days_since_registration"))
 
 
-def _with_one_brand(history: DataFrame, brands: DataFrame) -> DataFrame:
+def with_one_brand(history: DataFrame, brands: DataFrame) -> DataFrame:
     """Add each user's brand: of several the first in alphabetical order, NULL for users without one."""
     return history.join(brands.groupBy("user_id").agg(F.min("brand").alias("brand")), "user_id", "left")
 
@@ -97,14 +98,15 @@ def _user_meaning() -> Column:
     return F.when(kind == "CREATED", OPENS).when(kind == "DELETED", CLOSES).when(kind == "REFRESH", VISITS)
 
 
+def user_activity(user_events: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Everything that counts for a user's status, with its meaning."""
+    return _events(user_events, _user_meaning()).where("meaning IS NOT NULL").union(_events(transactions, BUYS))
+
+
 def user_status_history(user_events: DataFrame, transactions: DataFrame, brands: DataFrame, as_of: dt.date,
                         days: int = 30) -> DataFrame:
-    """Status intervals of every known user, opened by sign-up and closed by deletion.
-
-    A user whose sign-up is missing counts as registered from the first event on.
-    """
-    events = _events(user_events, _user_meaning()).where("meaning IS NOT NULL").union(_events(transactions, BUYS))
-    return _with_one_brand(status_history(events, ["user_id"], as_of, days, from_opening=False), brands)
+    """Status intervals of every known user, opened by sign-up and closed by deletion; one for each date at most."""
+    return with_one_brand(status_history(user_activity(user_events, transactions), ["user_id"], as_of, days), brands)
 
 
 def plan_status_history(user_events: DataFrame, card_adds: DataFrame, card_removals: DataFrame, transactions: DataFrame,
@@ -125,8 +127,9 @@ def plan_status_history(user_events: DataFrame, card_adds: DataFrame, card_remov
               .agg(F.max("event_date_time").alias("event_date_time"), F.max("event_id").alias("event_id")))
     visits = (visits.join(since, "user_id").where(F.col("event_date_time") >= F.col("since"))
               .select("user_id", *PLAN_COLUMNS, "event_date_time", "event_id", F.lit(VISITS).alias("meaning")))
-    history = status_history(events.union(visits), ["user_id", *PLAN_COLUMNS], as_of, days, from_opening=True)
-    return _with_one_brand(history, brands)
+    history = status_history(events.union(visits), ["user_id", *PLAN_COLUMNS], as_of, days, every_change=True,
+                             from_opening=True)
+    return with_one_brand(history, brands)
 
 
 def status_snapshot(history: DataFrame, calendar: DataFrame, dims: Sequence[str], as_of: dt.date) -> DataFrame:

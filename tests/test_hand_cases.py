@@ -87,7 +87,7 @@ def test_registration_kept_beside_same_day_purchase(spark, scratch):
               card_adds=[add(1, 11, T(2024, 1, 1, 9), "SUCCESS")],
               transactions=[txn(1, 11, T(2024, 1, 1, 10))], loyalty_cards=[card(11)])
     got = rows_of(b.plan_status_history, "status_from_date", "status_to_date", "current_status")
-    assert got[:2] == [(D(2024, 1, 1), D(2024, 1, 1), "REGISTRATION"), (D(2024, 1, 1), D(2024, 1, 31), "ACTIVE")]
+    assert got[:2] == [(D(2024, 1, 1), D(2024, 1, 2), "REGISTRATION"), (D(2024, 1, 2), D(2024, 1, 31), "ACTIVE")]
     assert b.plan_registrations_daily.count() == 1
 
 

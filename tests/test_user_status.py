@@ -19,24 +19,41 @@ def reports(spark, data_dir):
 
 
 def status_by_day(events, until):
-    """The status at the end of each day from a user's first event on: {date: status}."""
-    out, at = {}, 0
-    events = sorted(events)
-    last, removed = {}, False
-    day = events[0][0].date()
+    """The status of each day from a user's first event on: {date: (status, starts a new interval)}."""
+    out, day = {}, min(events)[0].date()
     while day <= until:
-        while at < len(events) and events[at][0].date() <= day:
-            kind = events[at][2]
-            last[kind] = day
-            removed = kind == "DELETED" or removed and kind != "CREATED"
-            at += 1
-        recent = {k for k, d in last.items() if (day - d).days < DAYS}
-        out[day] = ("REMOVED" if removed else "ACTIVE" if "TRANSACT" in recent else "REGISTRATION" if "CREATED" in recent
-                    else "INACTIVE" if "REFRESH" in recent else "DORMANT")
+        past = [e for e in events if e[0].date() <= day]
+        turn = max((e for e in past if e[2] in ("CREATED", "DELETED")), default=None)
+        since = turn[0].date() if turn else dt.date.min
+        recent = {e[2] for e in past if e[0].date() >= since and (day - e[0].date()).days < DAYS}
+        if turn and turn[2] == "DELETED":
+            status = "REMOVED"
+        elif turn and since == day:
+            status = "REGISTRATION"
+        else:
+            status = next((s for kind, s in (("TRANSACT", "ACTIVE"), ("REFRESH", "INACTIVE"), ("CREATED", "REGISTRATION"))
+                           if kind in recent), "DORMANT")
+        out[day] = (status, bool(turn) and turn[2] == "CREATED" and since == day)
         day += dt.timedelta(days=1)
     return out
 
 
+def intervals(events, until):
+    """Rows of the history without the brand, from the daily account."""
+    runs = []
+    for day, (status, starts) in status_by_day(events, until).items():
+        if starts or not runs or runs[-1][1] != status:
+            runs.append((day, status))
+    rows = []
+    for k, (day, status) in enumerate(runs):
+        end = runs[k + 1][0] if k + 1 < len(runs) else None
+        before = runs[k - 1] if k and status != "REGISTRATION" else None
+        signed_up = max((e[0].date() for e in events if e[2] == "CREATED" and e[0].date() <= day), default=None)
+        rows.append((day, end, status, ((end or until) - day).days, before and before[1], before and (day - before[0]).days,
+                     signed_up and (day - signed_up).days))
+    return rows
+
+
 def test_user_history_equals_daily_account(reports):
     events = collections.defaultdict(list)
     for r in reports.src.user_events.collect():
@@ -44,24 +61,11 @@ def test_user_history_equals_daily_account(reports):
     for r in reports.src.transactions.collect():
         events[r.user_id].append((r.event_date_time, r.event_id, "TRANSACT"))
     history = collections.defaultdict(list)
-    for r in reports.user_status_history.collect():
-        history[r.user_id].append(r)
+    for r in reports.user_status_history.drop("brand").collect():
+        history[r.user_id].append(tuple(r)[1:])
     for user, own in events.items():
-        if min(own)[0].date() > AS_OF:
-            assert user not in history
-            continue
-        want = status_by_day(own, AS_OF)
-        got = {}
-        for r in history[user]:
-            day = r.status_from_date
-            while day < (r.status_to_date or AS_OF + dt.timedelta(days=1)):
-                assert day not in got
-                got[day] = r.current_status
-                day += dt.timedelta(days=1)
-        assert got == want
-        signed_up = {e[0].date() for e in own if e[2] == "CREATED" and e[0].date() <= AS_OF}
-        assert signed_up == {r.status_from_date for r in history[user] if r.current_status == "REGISTRATION"
-                             and r.days_since_registration == 0}
+        assert sorted(history.pop(user, [])) == (intervals(own, AS_OF) if min(own)[0].date() <= AS_OF else [])
+    assert not history
 
 
 def test_states_add_up_to_the_registered(reports):
