@@ -13,6 +13,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Keeps the state of streams in files, so that memory does not grow with the keys seen.
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", app: str = "perkline",
@@ -28,6 +30,7 @@ def build_session(master: str = "local[*]", app: str = "perkline",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ansi.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -79,3 +82,17 @@ def modified_at(spark: SparkSession, path: str) -> int:
         return -1
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).getModificationTime()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [f.getPath().getName() for f in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Only for folders that the caller made itself."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)

@@ -4,8 +4,8 @@ Each job reads new Parquet files of a source folder as they land, keeps its
 running result in Spark's checkpointed state and stores the result table
 through ``foreachBatch``.  After a stop, restarting with the same checkpoint
 folder resumes from the last committed batch: file offsets and state are
-restored, and each batch's write is idempotent (a whole-table replace, or an
-append keyed by batch id), so no row is counted or written twice.
+restored, and each batch's write is idempotent (it goes to a folder named by
+the batch), so no row is counted or written twice.
 
 Late rows need no special handling: no watermark is set, so a row updates the
 day (or month) of its own event time however late it arrives.  The state is
@@ -24,12 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perkline.functions.time import month_start
 from perkline.operators.events import restrict_to_known
-from perkline.plans import activity
+from perkline.plans import activity, user_status
 from perkline.plans.api import CALL_COLUMNS
 from perkline.plans.finance import partner_registered_users
 from perkline.operators.intervals import bounded_calendar
 from perkline.session import path_exists
 from perkline.sources.schemas import SCHEMAS
+from perkline.streaming.keyed_table import KeyedTable
 
 
 def read_stream(spark: SparkSession, name: str, folder: str,
@@ -44,12 +45,6 @@ def read_stream(spark: SparkSession, name: str, folder: str,
     return stream.parquet(folder)
 
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, once: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
@@ -60,12 +55,16 @@ def user_registrations_daily_stream(spark: SparkSession, stream_dir: str, table_
                                     once: bool = True) -> StreamingQuery:
     """Daily CREATED and DELETED counts per brand, kept open for late rows.
 
-    The aggregation state holds one row per (day, brand); each batch replaces
-    the stored table with the complete current counts.
+    The aggregation state holds one row per (day, brand); each batch stores
+    the groups that it changes.  Read the table with ``registrations_table``.
     """
     events = read_stream(spark, "user_events", stream_dir).where(F.col("event_type").isNotNull())
     counts = activity.user_registrations_daily(events)
-    return _start(counts, "complete", _replace_table(table_path), checkpoint, once)
+    return _start(counts, "update", registrations_table(spark, table_path).put, checkpoint, once)
+
+
+def registrations_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, ["date", "brand"])
 
 
 def api_response_histogram_stream(spark: SparkSession, stream_dir: str, calendar: DataFrame, table_path: str,
@@ -75,6 +74,8 @@ def api_response_histogram_stream(spark: SparkSession, stream_dir: str, calendar
 
     Each call is joined to the (static, broadcast) calendar as it arrives; a
     call after ``as_of`` or outside the calendar falls under a NULL date.
+    Each batch stores the groups that it changes; read them with
+    ``histogram_table``.
     """
     calls = read_stream(spark, "api_calls", stream_dir).where(F.col("channel") == api_channel)
     days = bounded_calendar(calendar, as_of).withColumn("_allowed", F.lit(True))
@@ -85,7 +86,11 @@ def api_response_histogram_stream(spark: SparkSession, stream_dir: str, calendar
                  .join(days, "date", "left")
                  .withColumn("date", F.when(F.col("_allowed"), F.col("date"))))
     hist = rows.groupBy("date", "response_time").agg(F.count_if("_complete").alias("total_call_count"))
-    return _start(hist, "complete", _replace_table(table_path), checkpoint, once)
+    return _start(hist, "update", histogram_table(spark, table_path).put, checkpoint, once)
+
+
+def histogram_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, ["date", "response_time"])
 
 
 def _append_batch(path: str):
@@ -122,6 +127,38 @@ def revenue_active_members_from_state(spark: SparkSession, table_path: str, user
                      .agg(F.count_distinct("loyalty_id").alias("active_user")))
 
 
+def user_status_history_stream(spark: SparkSession, events_dir: str, transactions_dir: str, table_path: str, checkpoint: str,
+                               as_of: dt.date, days: int = 30, once: bool = True) -> StreamingQuery:
+    """Status intervals per user, recomputed for the users of each batch only.
+
+    The state keeps what counts for a user's status: every registration and removal, and the days of purchases and visits.
+    These are sets, so late and repeated rows find their place.  A batch hands out the whole set of each user that it touches,
+    and the batch report's own rules turn it into intervals.  Read them with ``current_status_history``.
+    """
+    rows = user_status.user_activity(read_stream(spark, "user_events", events_dir),
+                                         read_stream(spark, "transactions", transactions_dir))
+    turn = F.col("meaning").isin(user_status.OPENS, user_status.CLOSES)
+    fact = F.struct(F.when(turn, F.col("event_date_time")).otherwise(F.to_date("event_date_time").cast("timestamp_ntz"))
+                    .alias("event_date_time"), F.when(turn, F.col("event_id")).alias("event_id"), "meaning")
+    facts = rows.where("user_id IS NOT NULL").groupBy("user_id").agg(F.collect_set(fact).alias("facts"))
+    table = KeyedTable(spark, table_path, ["user_id"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # A user is known by events of their own; purchases alone wait in the state.
+        known = batch.where(F.exists("facts", lambda f: f["meaning"] != user_status.BUYS))
+        events = known.select("user_id", F.explode("facts").alias("f")).select("user_id", "f.*")
+        table.put(user_status.status_history(events, ["user_id"], as_of, days), batch_id)
+
+    return _start(facts, "update", process, checkpoint, once)
+
+
+def current_status_history(spark: SparkSession, table_path: str, brands: DataFrame) -> DataFrame:
+    """The stored intervals with each user's brand as it is now."""
+    history = user_status.with_one_brand(KeyedTable(spark, table_path, ["user_id"]).read(), brands)
+    return history.select("user_id", "status_from_date", "status_to_date", "brand", "current_status", "days_in_current_status",
+                          "previous_status", "days_in_previous_status", "days_since_registration")
+
+
 # Streams whose earlier output rows change when later rows arrive ---------------
 #
 # Each micro-batch is first landed in a folder of its own, so a replay rewrites
