@@ -62,13 +62,33 @@ def _digits(found: str, key: bytes, label: str, fixed: int = 0) -> str:
     return _refill(found, digits[:fixed] + f"{permute(int(digits[fixed:]), 10 ** n, key, label):0{n}d}")
 
 
-def card(found: str, key: bytes) -> str | None:
+#: First digits and lengths of card numbers, by issuer.
+ISSUERS: tuple[tuple[range, tuple[int, ...]], ...] = (
+    (range(4000, 5000), (13, 16, 19)), (range(5100, 5600), (16,)), (range(2221, 2721), (16,)),
+    (range(3400, 3500), (15,)), (range(3700, 3800), (15,)), (range(3000, 3060), (14, 16)), (range(3600, 3700), (14, 16)),
+    (range(3800, 4000), (14, 16)), (range(3528, 3590), (16, 19)), (range(6011, 6012), (16, 19)), (range(6200, 6300), (16, 19)),
+    (range(6440, 6600), (16, 19)))
+
+
+def _issued(digits: str) -> bool:
+    return any(int(digits[:4]) in first and len(digits) in lengths for first, lengths in ISSUERS)
+
+
+def is_card(found: str) -> bool:
     digits = re.sub(r"\D", "", found)
-    if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+    return _issued(digits) and luhn_digit(digits[:-1]) == digits[-1]
+
+
+def card(found: str, key: bytes) -> str | None:
+    """Another number that some issuer could have given out."""
+    if not is_card(found):
         return None
-    n = len(digits) - 1
-    body = f"{permute(int(digits[:-1]), 10 ** n, key, 'card'):0{n}d}"
-    return _refill(found, body + luhn_digit(body))
+    digits = re.sub(r"\D", "", found)
+    n, body = len(digits) - 1, digits[:-1]
+    while True:
+        body = f"{permute(int(body), 10 ** n, key, 'card'):0{n}d}"
+        if _issued(body + "0"):
+            return _refill(found, body + luhn_digit(body))
 
 
 def phone(found: str, key: bytes) -> str:
@@ -137,18 +157,28 @@ _DIGIT = re.compile(r"[0-9]")
 
 
 def _card_places(found: re.Match[str]) -> list[tuple[int, int]]:
-    """Where 13 to 19 digits begin and end at separators, the longest first: other numbers may stand beside a card's."""
-    groups = [g.span() for g in re.finditer(r"\d+", found[0])]
-    places = []
-    for i, (begin, _) in enumerate(groups):
-        n = 0
-        for first, last in groups[i:]:
-            n += last - first
-            if n > 19:
-                break
-            if n >= 13:
-                places.append((-n, found.start() + begin, found.start() + last))
-    return [(begin, end) for _, begin, end in sorted(places)]
+    """Where digits are laid out like a card number: unbroken, 4-6-5, or 4-4-4-4 with one separator.
+
+    Other numbers may stand beside it.  A longer list of four-digit numbers holds cards only if all of it is cards.
+    """
+    start, groups = found.start(), [g.span() for g in re.finditer(r"\d+", found[0])]
+    size = [b - a for a, b in groups]
+    mark = [found[0][b] for _, b in groups[:-1]] + [""]
+    places, i = [], 0
+    while i < len(groups):
+        n = 1
+        if size[i] == 4:
+            while i + n < len(groups) and size[i + n] == 4 and mark[i + n - 1] == mark[i]:
+                n += 1
+            cards = [(groups[k][0], groups[k + 3][1]) for k in range(i, i + n - 3, 4)]
+            if n % 4 == 0 and all(is_card(found[0][a:b]) for a, b in cards):
+                places += cards
+            elif size[i + n - 1:i + n + 2] == [4, 6, 5]:
+                places.append((groups[i + n - 1][0], groups[i + n + 1][1]))
+        elif 13 <= size[i] <= 19:
+            places.append(groups[i])
+        i += n
+    return [(start + a, start + b) for a, b in places]
 
 
 @lru_cache(maxsize=100_000)
