@@ -171,18 +171,24 @@ class LanguageModel:
     limits: np.ndarray
 
 
+def sampled_share(n: int, per_language: int) -> int:
+    """The hashes of 63 bits below which a document is drawn, so that ``n`` documents give about ``per_language``."""
+    return min(int(1.1 * per_language / n * 2 ** 63), 2 ** 63 - 1)
+
+
 def train(docs: DataFrame, per_language: int = SAMPLE_DOCS) -> LanguageModel:
     """Fit the models on a sample of the documents that have a language and are not held out.
 
-    About ``per_language`` documents of each language are drawn by a hash of their id and text (all, where there are
+    About ``per_language`` documents of each language are drawn by a hash of their id (all, where there are
     fewer), so the model's size does not depend on the corpus.
     """
     known = docs.where("lang IS NOT NULL").where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
     totals = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not totals:
         return LanguageModel(None, np.zeros(0))
-    share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, int(1e6 * 1.1 * per_language / n))])
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000))
+    share = F.create_map(*[x for lang, n in totals.items()
+                           for x in (F.lit(lang), F.lit(sampled_share(n, per_language)).cast("long"))])
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(7)), 1)
     sample = known.where(draw < share[F.col("lang")]).select("lang", "text", (draw % 11 == 0).alias("check"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
