@@ -44,14 +44,14 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     shared = (spread.join(exact, line, "left").where(F.coalesce("exact", "sites") >= min_sites).select(*line, "first"))
     place = F.struct("doc_id", "text_hash", "place")
     gone = (lines.join(shared, line).where(~place.eqNullSafe(F.col("first")))
-            .groupBy(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))
-            .agg(F.collect_set("place").alias("gone")))
-    kept = F.filter(split, lambda x, i: ~F.array_contains("gone", i))
-    columns = [F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-               if c == "text" else F.col(c) for c in docs.columns]
-    return (docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_hash")),
-                      "left")
-            .select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")))
+            .groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")))
+    split, places = F.split("docs.text", "\n"), F.col("gone.places")
+    kept = F.filter(split, lambda x, i: ~F.array_contains(places, i))
+    columns = [F.when(places.isNull(), F.col("docs.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+               if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]
+    same = F.col("docs.doc_id").eqNullSafe(F.col("gone.doc_id")) & (F.xxhash64("docs.text") == F.col("gone.text_hash"))
+    return (docs.alias("docs").join(gone.alias("gone"), same, "left")
+            .select(*columns, F.coalesce(F.size(places), F.lit(0)).alias("removed_lines")))
 
 
 def documents_without_shared_lines(spark: SparkSession, location: str) -> DataFrame:
