@@ -1,8 +1,9 @@
 """Training documents that contain passages of a benchmark.
 
 Runs of four words are the seeds.  A bit table of fixed size, built from the benchmark's seeds, picks out the corpus's
-occurrences.  All documents and items that share a seed are aligned word by word around it (Smith-Waterman), so edited
-copies count as well, however many documents have them.
+occurrences.  Of each few neighbouring seeds of an item the one that the corpus has least often is kept, so a common phrase
+brings no documents together, while every longer unbroken part of an item keeps a seed.  Documents and items that share one
+are aligned word by word around it (Smith-Waterman), so edited copies count as well, however many documents have them.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkline.llm.storage import read_documents, stored
 from perkline.llm.words import column_bytes, pieces, shingle_hashes, word_hashes
 
 SEED_WORDS = 4
+#: Of so many neighbouring seeds the rarest is kept: parts of ``SEED_WORDS + STRETCH - 1`` unchanged words are always found.
+STRETCH = 4
 #: Scores of an equal word, another word and a gap; the share of an item's full score that makes a copy.
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 MIN_SIMILARITY = 0.5
@@ -66,6 +69,17 @@ def _bit_table(found: DataFrame) -> np.ndarray:
     return table
 
 
+def rare_seeds(known: DataFrame, hits: DataFrame) -> DataFrame:
+    """The seeds of each item that are the rarest of some ``STRETCH`` neighbours, by their number of ``hits``."""
+    counted = known.join(hits.groupBy("seed").agg(F.count("*").alias("n")), "seed", "left").fillna(0, ["n"])
+    in_order = Window.partitionBy("item_id", "words").orderBy("item_place")
+    rarest = F.min(F.struct("n", "seed", "item_place")).over(in_order.rowsBetween(0, STRETCH - 1))
+    last = F.max("item_place").over(Window.partitionBy("item_id", "words"))
+    whole = (F.col("item_place") == 0) | (F.col("item_place") + STRETCH - 1 <= last)
+    return (counted.select("item_id", "words", rarest.alias("r"), whole.alias("whole")).where("whole")
+            .select("item_id", "words", "r.seed", "r.item_place").distinct())
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> float:
     """The best local alignment of two word sequences as a share of the item's full score."""
     if not len(item) or not len(passage):
@@ -115,6 +129,7 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, least: float = MIN_S
                    .withColumnRenamed("id", "item_id").withColumnRenamed("place", "item_place"), "item-seeds")
     hits = stored(seeds(docs.withColumnRenamed("doc_id", "id"), _bit_table(known)).select(
         "seed", F.col("id").alias("doc_id"), "place"), "seed-hits")
+    known = rare_seeds(known, hits)
     near = F.floor((F.col("place") - F.col("item_place")) / F.col("words")) * F.col("words")
     candidates = (hits.join(known, "seed").select("doc_id", "item_id", F.greatest(near, F.lit(0)).alias("place")).distinct()
                   .join(items, "item_id").groupBy("doc_id")

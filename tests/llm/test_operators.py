@@ -185,14 +185,19 @@ def test_similar_texts_are_counted(spark, scratch):
 
 
 def test_shared_lines_keep_their_first_occurrence(spark):
+    """Columns named like the operator's own values pass through."""
     from perkline.llm.line_dedup import drop_shared_lines
-    rows = [(i, f"own {i}\nfooter \n\n" + ("twice" if i < 2 else "x"), f"site{i}", "c") for i in range(12)]
-    rows += [(12, None, "site1", "c"), (13, "", None, "c"), (13, "", None, "c")]
-    got = {r.doc_id: r for r in drop_shared_lines(spark.createDataFrame(
-        rows, "doc_id long, text string, source string, gone string").drop("gone"), min_sites=10).collect()}
-    assert got[0].text == rows[0][1]
-    assert got[5].text == "own 5\n" and got[5].removed_lines == 2 or got[5].text == "own 5\n\nx"
-    assert got[12].text is None and got[13].text == ""
+    rows = [(i, f"own {i}\nfooter \n\n" + ("twice" if i < 2 else "x"), f"site{i}", "c", "d", 5) for i in range(12)]
+    rows += [(12, None, "site1", "c", "d", 5), (13, "", None, "c", "d", 5), (13, "", None, "c", "d", 5)]
+    got = drop_shared_lines(spark.createDataFrame(
+        rows, "doc_id long, text string, source string, gone string, places string, text_hash int"), min_sites=10).collect()
+    assert all((r.gone, r.places, r.text_hash) == ("c", "d", 5) for r in got) and len(got) == 15
+    seen, want = set(), {}
+    for i, text, *_ in rows:
+        lines = [] if text is None else text.split("\n")
+        kept = [line for line in lines if not ((k := line.strip()) in ("footer", "x") and (k in seen or seen.add(k)))]
+        want[i] = (None if text is None else "\n".join(kept), len(lines) - len(kept))
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got} == want
 
 
 def test_languages_of_unseen_texts(spark):
@@ -210,6 +215,13 @@ def test_languages_of_unseen_texts(spark):
     assert all(r.lang_pred == "und" and r.score == 0 and r.rejected for r in got if r.doc_id >= 500)
 
 
+def test_a_language_of_any_size_is_sampled():
+    from perkline.llm.language import sampled_share
+    for n in (1, 3000, 10**7, 10**10, 10**13):
+        expected = n * sampled_share(n, 2000) / 2**63
+        assert min(n, 2200) * 0.999 <= expected <= min(n, 2200) * 1.001
+
+
 def test_letters_beyond_the_first_65536_characters():
     from perkline.llm.language import sequences
     letters = [int(((sequences([t])[0] & np.uint64(0xFFFF)) > 0).sum()) for t in ("😀🎉 👍", "𐐨𐐩 😀", "a😀b", "\uffff")]
@@ -249,6 +261,27 @@ def test_benchmark_copies_found_however_common(spark):
     assert {r.doc_id for r in got} == set(range(31))
 
 
+def test_a_common_phrase_makes_no_candidates(spark):
+    from perkline.llm.contamination import rare_seeds, seeds
+    phrase = words(71, 4)
+    texts = {name: spark.createDataFrame([(i, " ".join(words(s + i, 15) + phrase + words(s + 500 + i, 15))) for i in range(60)],
+                                         "id long, text string") for name, s in (("docs", 2000), ("items", 4000))}
+    known = seeds(texts["items"]).withColumnRenamed("id", "item_id").withColumnRenamed("place", "item_place")
+    hits = seeds(texts["docs"])
+    assert hits.join(known, "seed").count() == 3600 and hits.join(rare_seeds(known, hits), "seed").count() == 0
+
+
+def test_parts_of_seven_unchanged_words_are_found(spark):
+    """Each document has its items' words in parts of seven, with another word between them."""
+    from perkline.llm.contamination import benchmark_copies
+    items = [words(8000 + i, 48) for i in range(40)]
+    edited = [[("new" + w if k % 8 == 7 else w) for k, w in enumerate(item)] for item in items]
+    docs = [(i, " ".join(words(9000 + i, 30) + text + words(9500 + i, 30))) for i, text in enumerate(edited)] * 2
+    got = benchmark_copies(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(40)}
+
+
 def test_long_parts_of_long_benchmark_items(spark):
     from perkline.llm.contamination import benchmark_copies
     item = words(33, 200)
@@ -283,6 +316,25 @@ def test_card_numbers_beside_other_numbers(text):
     assert "4111" not in new and "5500" not in new and len(new) == len(text)
 
 
+def test_plain_numbers_are_left_alone():
+    from perkline.llm.pseudonyms import pseudonymise_text
+    draw = random.Random(12)
+    for low, high, n in ((10, 100, 20), (100, 1000, 10), (1900, 2030, 6), (1000, 10_000, 22), (10**5, 10**6, 9)):
+        for _ in range(300):
+            text = " ".join(str(draw.randrange(low, high)) for _ in range(n))
+            assert pseudonymise_text(text, b"secret") == (text, [])
+
+
+@pytest.mark.parametrize("text", ["378282246310005", "3782 822463 10005", "no 1234 3782-822463-10005", "5555555555554444"])
+def test_card_layouts(text):
+    """The card numbers are public examples."""
+    from perkline.llm.pseudonyms import is_card, pseudonymise_text
+    new, kinds = pseudonymise_text(text, b"secret")
+    assert kinds == ["card"] and new != text
+    at = text.index("3782") if "3782" in text else 0
+    assert is_card(new[at:]) and new[:at] == text[:at]
+
+
 def test_licence_notices(spark):
     from perkline.llm.licences import licence_notices, train
     rows = [(i, "\n".join(" ".join(words(100 * i + k, 12)) for k in range(5))) for i in range(40)]
