@@ -8,22 +8,35 @@ than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perkline.llm import contamination, language, line_dedup, near_duplicates, packing
 from perkline.llm.storage import read_documents, stored
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The documents with numbers for names, but for the columns that a stage uses: none can clash with the stage's own."""
+    return docs.select(*[F.col(f"`{c}`").alias(c if c in used else f"column {i}") for i, c in enumerate(docs.columns)])
+
+
+def _restored(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` under their names, from rows that went through a stage."""
+    return rows.select(*[F.col(c if c in used else f"`column {i}`").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop documents without letters and those that read like none of the corpus's languages."""
-    return language.identify(docs, language.train(docs)).where("NOT rejected").select(*docs.columns)
+    """Drop documents without letters (NULL and empty ones too) and those that read like none of the corpus's languages."""
+    found = language.identify(_apart(docs, "text"), language.train(docs))
+    return _restored(found.where("NOT rejected"), docs, "text")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Cut lines that many sites share out of the texts; every document stays."""
-    cleaned = line_dedup.drop_shared_lines(docs)
+    """Cut lines that many sites share out of the texts; every document stays, and ``n_chars`` follows the text."""
+    used = ("doc_id", "text", "source")
+    cleaned = _restored(line_dedup.drop_shared_lines(_apart(docs, *used)), docs, *used)
     if "n_chars" in docs.columns:
-        cleaned = cleaned.selectExpr("* EXCEPT (n_chars)", "CAST(length(text) AS BIGINT) AS n_chars")
-    return cleaned.select(*docs.columns)
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
