@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from perkline.llm.storage import stored
 from perkline.llm.words import column_bytes
@@ -85,55 +86,55 @@ def frequent_words(docs: DataFrame) -> DataFrame:
             .where(F.col("n") >= MIN_COUNT))
 
 
+def _bit(letter: Column) -> Column:
+    """One of 63 bits that stands for a letter; different letters may share one."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 63)
+
+
 def _trie(spelled: DataFrame) -> DataFrame:
-    """Every node below which two or more words end: its name and its next letters.
+    """Every node below which two or more words end, with its next letters, one row each.
 
-    A letter says how many words go on with it, how often the word that ends with it occurs, and, where only one word goes
-    on, which one.
+    A letter says how many words go on with it, how often the word that ends with it occurs, which letters follow it, and,
+    where only one word goes on, which one.
     """
     depth = F.explode(F.sequence(F.lit(MIN_LETTERS // 2), F.length("spelled")))
     steps = spelled.select("side", "spelled", "n", depth.alias("depth"))
     last = F.when(F.length("spelled") == F.col("depth") + 1, F.col("n"))
     letters = (steps.groupBy(F.concat("side", F.substring("spelled", F.lit(1), F.col("depth"))).alias("node"),
                              F.substring("spelled", F.col("depth") + 1, F.lit(1)).alias("letter"))
-               .agg(F.count("*").alias("below"), F.max(last).alias("n"), F.max("spelled").alias("only"), F.max("n").alias("only_n")))
-    own = F.struct("letter", "below", "n", F.when(F.col("below") == 1, F.col("only")).alias("only"), "only_n")
-    return (letters.groupBy("node").agg(F.sum("below").alias("words"), F.collect_list(own).alias("letters"))
-            .where("words > 1").select("node", F.filter("letters", lambda x: x["letter"] != "").alias("letters")))
+               .agg(F.count("*").alias("below"), F.max(last).alias("n"), F.max("spelled").alias("only"), F.max("n").alias("only_n"),
+                    F.bit_or(_bit(F.substring("spelled", F.col("depth") + 2, F.lit(1)))).alias("following")))
+    words = F.sum("below").over(Window.partitionBy("node"))
+    return letters.withColumn("words", words).where("words > 1 AND letter != ''").drop("words")
 
 
-def _steps(letter: Column) -> Column:
-    """The states that one of a node's letters leads to.
+def _advance(states: DataFrame, trie: DataFrame) -> DataFrame:
+    """All states one letter further, with the neighbour that a state has reached as ``near`` and ``near_n``.
 
     Of edits with the same result only the last is made: no letter is inserted before or removed before an equal one.
     """
-    pos = F.col("pos")
-
-    def state(place: Column, edits: int) -> Column:
-        return F.struct(place.alias("pos"), F.lit(edits).alias("edits"), F.concat("node", letter["letter"]).alias("node"),
-                        letter["below"].alias("below"), letter["n"].alias("n"), letter["only"].alias("only"),
-                        letter["only_n"].alias("only_n"))
-
-    here = letter["letter"] == F.substring("spelled", pos + 1, F.lit(1))
-    following = letter["letter"] == F.substring("spelled", pos + 2, F.lit(1))
-    edited = F.array(state(pos, 1), F.when(pos < F.length("spelled"), state(pos + 1, 1)), F.when(following, state(pos + 2, 1)))
-    return (F.when(here & (F.col("edits") == 0), F.array(state(pos + 1, 0))).when(here, F.array(state(pos + 1, 1)))
-            .when(F.col("edits") == 0, F.filter(edited, lambda s: s.isNotNull())))
-
-
-def _advance(states: DataFrame, trie: DataFrame) -> DataFrame:
-    """All states one letter further, with the neighbour that a state has reached as ``near`` and ``near_n``."""
-    moved = (states.join(trie, "node").select("side", "spelled", F.explode(F.flatten(F.filter(
-        F.transform("letters", _steps), lambda x: x.isNotNull()))).alias("s")).select("side", "spelled", "s.*"))
-    rest = F.substring("spelled", F.col("pos") + 1, F.length("spelled"))
-    name = F.substring("node", F.lit(2), F.length("node"))
+    length, pos = F.length("spelled"), F.col("pos")
+
+    def letter_at(place: Column) -> Column:
+        return F.substring("spelled", place + 1, F.lit(1))
+
+    here = F.col("letter") == letter_at(pos)
+    # How many of the word's letters a step uses up: an insertion none, a match or a replacement one, a deletion two.
+    used = F.when(here, F.array(F.lit(1))).when(F.col("letter") == letter_at(pos + 1), F.array(*map(F.lit, (0, 1, 2)))).when(
+        pos < length, F.array(*map(F.lit, (0, 1)))).otherwise(F.array(F.lit(0)))
+    moved = (states.join(trie, "node").where((F.col("edits") == 0) | here)
+             .select("side", "spelled", F.concat("node", "letter").alias("node"), "below", "n", "only", "only_n", "following", "pos",
+                     F.when(here, F.col("edits")).otherwise(1).alias("edits"), F.explode(used).alias("used"))
+             .withColumn("pos", pos + F.col("used")))
     edited, alone = F.col("edits") == 1, F.col("below") == 1
-    same_end = rest == F.substring("only", F.length("node"), F.length("only"))
-    at_end = F.col("pos") == F.length("spelled") - F.when(edited, 0).otherwise(1)
+    same_end = F.substring("spelled", pos + 1, length) == F.substring("only", F.length("node"), F.length("only"))
+    at_end = pos == length - F.when(edited, 0).otherwise(1)
+    name = F.substring("node", F.lit(2), F.length("node"))
     near = F.when(edited & alone, F.when(same_end, F.col("only"))).when(at_end & F.col("n").isNotNull(), name)
-    moved = moved.withColumn("near", near).withColumn("near_n", F.when(alone, F.col("only_n")).otherwise(F.col("n")))
-    going = ~alone & (~edited | (F.col("pos") < F.length("spelled")))
-    return (moved.select("side", "spelled", "pos", "node", "edits", "near", "near_n", going.alias("going"))
+    goes_on = F.col("following").bitwiseAND(_bit(letter_at(pos))) != 0
+    going = ~alone & (~edited | (pos < length) & goes_on)
+    return (moved.select("side", "spelled", "pos", "node", "edits", near.alias("near"),
+                         F.when(alone, F.col("only_n")).otherwise(F.col("n")).alias("near_n"), going.alias("going"))
             .where(F.col("going") | F.col("near").isNotNull()))
 
 
