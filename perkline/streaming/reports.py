@@ -16,21 +16,23 @@ distinct membership numbers, which are kept exactly.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from perkline.functions.time import month_start
 from perkline.operators.events import restrict_to_known
-from perkline.plans import activity, user_status
+from perkline.plans import activity, errors, user_status
 from perkline.plans.api import CALL_COLUMNS
 from perkline.plans.finance import partner_registered_users
 from perkline.operators.intervals import bounded_calendar
-from perkline.session import path_exists
+from perkline.plans.timelines import user_brands
 from perkline.sources.schemas import SCHEMAS
-from perkline.streaming.keyed_table import KeyedTable
+from perkline.sources.sinks import MissingReport, read_mart, write_mart
+from perkline.sources.staging import SourceTables, known_users
+from perkline.streaming.keyed_table import FOLD_EVERY, BatchLog, KeyedTable
 
 
 def read_stream(spark: SparkSession, name: str, folder: str,
@@ -161,11 +163,10 @@ def current_status_history(spark: SparkSession, table_path: str, brands: DataFra
 
 # Streams whose earlier output rows change when later rows arrive ---------------
 #
-# Each micro-batch is first landed in a folder of its own, so a replay rewrites
-# the same folder.  Landed rows and the stored report are both partitioned by a
-# hash bucket of the key that the report's windows run over.  A batch reads the
-# landed history of the buckets that it touches, and no other files, and
-# replaces exactly those partitions of the report.
+# Arrived rows are kept in a log, sorted by a hash bucket of the key that the
+# report's windows run over; the stored report is partitioned by it.  A batch
+# replaces the buckets of its own rows.  Every so often, and on demand after the
+# last batch, those of users and cards that have changed meanwhile follow.
 
 BUCKETS = 1024
 
@@ -179,103 +180,87 @@ def _write_buckets(df: DataFrame, path: str) -> None:
        .partitionBy("bucket").parquet(path))
 
 
-def land(batch: DataFrame, batch_id: int, history_path: str, keys: list[str], buckets: int) -> set[int]:
-    """Add a batch to the landed history; returns the buckets of its rows, ``buckets`` at most."""
-    path = f"{history_path}/batch_id={batch_id}"
-    landed = batch.withColumn("bucket", key_bucket(keys, buckets))
-    landed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    return {r["bucket"] for r in landed.select("bucket").distinct().collect()}
+def _buckets(rows: DataFrame) -> set[int]:
+    return {r[0] for r in rows.select("bucket").distinct().collect()}
 
 
-def landed_rows(spark: SparkSession, name: str, history_path: str, touched: set[int]) -> DataFrame:
-    """All landed rows of some buckets; the other buckets' files are not read."""
-    schema = T.StructType([*SCHEMAS[name], T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
-    history = spark.read.schema(schema).parquet(history_path)
-    return history.where(F.col("bucket").isin(sorted(touched))).drop("batch_id", "bucket")
+class CorrectedReport:
+    """A stored report over arrived rows that follows its tables.
 
-
-def card_errors_stream(spark: SparkSession, stream_dir: str, tables_dir: str, history_path: str,
-                       table_path: str, checkpoint: str, buckets: int = BUCKETS, once: bool = True) -> StreamingQuery:
-    """Card error table kept current as status changes arrive, late ones included.
-
-    A change arriving late can become the next change of a stored error,
-    flipping its resolution flags and end time; recomputing the whole
-    (plan, user) bucket from the landed history makes every such row right.
-    The card dimension, status lookup and the user events and card adds that
-    give brands are read afresh from ``tables_dir`` in every batch, so rows
-    added to them meanwhile are seen.
+    ``build`` makes the report from arrived rows and the tables as they are now.  What the report takes from users and cards
+    is stored after each correction, so the next one finds whose rows have changed; where nothing has, no row is read.  Below ``path`` lie the log, that state and the report.
     """
-    from perkline.plans.errors import card_errors
-    from perkline.plans.timelines import user_brands
-    from perkline.sources.staging import SourceTables
-
-    keys = ["loyalty_plan_name", "user_id"]
-    changes = read_stream(spark, "status_changes", stream_dir)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        touched = land(batch, batch_id, history_path, keys, buckets)
-        src = SourceTables(spark, tables_dir)
-        errors = card_errors(landed_rows(spark, "status_changes", history_path, touched), src.loyalty_cards,
-                             src.status_lookup, user_brands(src.user_events, src.card_adds))
-        _write_buckets(errors.withColumn("bucket", key_bucket(keys, buckets)), table_path)
+    def __init__(self, spark: SparkSession, source: str, tables_dir: str, path: str, keys: list[str],
+                 build: Callable[[DataFrame, SourceTables], DataFrame], buckets: int = BUCKETS, fold_every: int = FOLD_EVERY):
+        self.spark, self.source, self.tables_dir, self.path = spark, source, tables_dir, path.rstrip("/")
+        self.keys, self.build, self.buckets = keys, build, buckets
+        self.log = BatchLog(spark, f"{self.path}/arrived", ["bucket"], fold_every)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch and rebuild its buckets; replaying a batch changes nothing.  Every so often, correct the others."""
+        landed = batch.withColumn("bucket", key_bucket(self.keys, self.buckets))
+        self.log.put(landed, batch_id)
+        self._rebuild(SourceTables(self.spark, self.tables_dir), _buckets(landed))
+        if (batch_id + 1) % self.log.fold_every == 0:
+            self.correct()
+
+    def correct(self) -> None:
+        """Rebuild the buckets whose users or cards have changed since the last correction; all, if it is the first."""
+        src = SourceTables(self.spark, self.tables_dir)
+        now = {"user_id": self._users(src), "loyalty_card_id": src.loyalty_cards.select(
+            "loyalty_card_id", "loyalty_plan_name", "loyalty_plan_company")}
+        touched: set[int] = set()
+        for key, facts in now.items():
+            changed = self._changed(key, facts)
+            if changed is None:
+                touched = set(range(self.buckets))
+            elif not changed.isEmpty():
+                touched |= _buckets(self.log.read().join(changed, key, "left_semi"))
+        self._rebuild(src, touched)
+        for key, facts in now.items():
+            write_mart(facts, self.path, "seen", key)
+
+    def _rebuild(self, src: SourceTables, touched: set[int]) -> None:
+        if touched:
+            rows = self.log.read().where(F.col("bucket").isin(sorted(touched))).drop("bucket")
+            _write_buckets(self.build(rows, src).withColumn("bucket", key_bucket(self.keys, self.buckets)), f"{self.path}/report")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/report").drop("bucket")
+
+    def _users(self, src: SourceTables) -> DataFrame:
+        known = known_users(src.user_events).where(F.col("user_id").isNotNull()).distinct()
+        return user_brands(src.user_events, src.card_adds).join(known.withColumn("known", F.lit(True)), "user_id", "full_outer")
 
-    return _start(changes, "append", process, checkpoint, once)
+    def _changed(self, key: str, facts: DataFrame) -> DataFrame | None:
+        """The keys whose facts are not those of the last correction; None if there was none."""
+        try:
+            before = read_mart(self.spark, self.path, "seen", key)
+        except MissingReport:
+            return None
+        return facts.exceptAll(before).unionByName(before.exceptAll(facts)).select(key).distinct()
 
 
-def enrich_landed_transactions(spark: SparkSession, tables_dir: str, history_path: str, table_path: str,
-                               buckets: int = BUCKETS, touched: set[int] | None = None) -> None:
-    """Enrich the landed transactions of some buckets (by default of all) from the tables as they are now.
+def card_error_report(spark: SparkSession, tables_dir: str, path: str, buckets: int = BUCKETS) -> CorrectedReport:
+    """Card errors over the status changes that have arrived.
 
-    The stream calls it for each batch.  Run it alone, while the stream is
-    stopped, after users, brands or cards were added or changed.
-    """
-    from perkline.plans.activity import transactions_enriched
-    from perkline.plans.timelines import user_brands
-    from perkline.sources.staging import SourceTables
-
-    src = SourceTables(spark, tables_dir)
-    history = landed_rows(spark, "transactions", history_path, set(range(buckets)) if touched is None else touched)
-    enriched = transactions_enriched(restrict_to_known(history, src.user_events, ["user_id"]), src.loyalty_cards,
-                                     user_brands(src.user_events, src.card_adds))
-    _write_buckets(enriched.withColumn("bucket", key_bucket(["user_id"], buckets)), table_path)
-
-
-def transactions_enriched_stream(spark: SparkSession, stream_dir: str, tables_dir: str, history_path: str,
-                                 table_path: str, state_path: str, checkpoint: str, buckets: int = BUCKETS,
-                                 once: bool = True) -> StreamingQuery:
-    """Transactions enriched with date, plan company and brand as they arrive.
-
-    The stored table is partitioned by a hash bucket of the user.  A batch
-    recomputes the buckets of its own users and of every user whose
-    recognition or brands changed since the previous batch (found by
-    comparing the current (user, brand) set with the one stored last time),
-    so a transaction whose user or brand becomes known later is rewritten
-    with it.  The set is stored in two places by turns: a stop while one is
-    written leaves the previous batch's whole.  Changes after the last batch,
-    and changed cards, are taken up by ``enrich_landed_transactions``.
+    A change arriving late can become the next change of a stored error, flipping its resolution flags and end time;
+    rebuilding the whole bucket of its (plan, user) makes every such row right.
     """
-    from perkline.plans.timelines import user_brands
-    from perkline.sources.staging import SourceTables, known_users
+    def build(changes: DataFrame, src: SourceTables) -> DataFrame:
+        return errors.card_errors(changes, src.loyalty_cards, src.status_lookup, user_brands(src.user_events, src.card_adds))
+    return CorrectedReport(spark, "status_changes", tables_dir, path, ["loyalty_plan_name", "user_id"], build, buckets)
 
-    txns = read_stream(spark, "transactions", stream_dir)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        src = SourceTables(spark, tables_dir)
-        known = known_users(src.user_events).where(F.col("user_id").isNotNull()).distinct()
-        state = known.join(user_brands(src.user_events, src.card_adds), "user_id", "left").select("user_id", "brand")
-        touched = land(batch, batch_id, history_path, ["user_id"], buckets)
-        previous, current = (f"{state_path}/{(batch_id + turn) % 2}" for turn in (1, 0))
-        if path_exists(spark, f"{previous}/_SUCCESS"):
-            before = spark.read.parquet(previous)
-            changed = state.subtract(before).unionByName(before.subtract(state))
-            touched |= {r[0] for r in changed.select(key_bucket(["user_id"], buckets)).distinct().collect()}
-        else:
-            touched = None
-        enrich_landed_transactions(spark, tables_dir, history_path, table_path, buckets, touched)
-        state.write.mode("overwrite").parquet(current)
-
-    return _start(txns, "append", process, checkpoint, once)
-
-
-def read_bucketed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("bucket")
+def enriched_transaction_report(spark: SparkSession, tables_dir: str, path: str, buckets: int = BUCKETS) -> CorrectedReport:
+    """Arrived transactions of known users with date, plan company and brand."""
+    def build(transactions: DataFrame, src: SourceTables) -> DataFrame:
+        known = restrict_to_known(transactions, src.user_events, ["user_id"])
+        return activity.transactions_enriched(known, src.loyalty_cards, user_brands(src.user_events, src.card_adds))
+    return CorrectedReport(spark, "transactions", tables_dir, path, ["user_id"], build, buckets)
+
+
+def corrected_report_stream(report: CorrectedReport, stream_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Feed a corrected report with its source's rows as they arrive."""
+    return _start(read_stream(report.spark, report.source, stream_dir), "append", report.add, checkpoint, once)
