@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -197,19 +198,15 @@ MANIFEST = "_manifest"
 
 
 def source_fingerprints(builder: ReportBuilder) -> DataFrame:
-    """Per raw source: row count and an order-independent checksum of its rows.
-
-    The checksum sums a 64-bit hash of every row, so any added, removed or
-    changed row changes it (up to hash collisions); it is one aggregate pass.
-    """
-    out = None
+    """Per raw source: its number of files and a checksum of their names, sizes and times.  No file is opened."""
+    found = []
     for name in SOURCE_NAMES:
-        raw = builder.src.raw(name)
-        h = F.xxhash64(*[F.col(c) for c in raw.columns]).cast("decimal(38,0)")
-        fp = raw.agg(F.lit(name).alias("source"), F.count(F.lit(1)).alias("rows"),
-                     F.coalesce(F.sum(h), F.lit(0)).cast("string").alias("checksum"))
-        out = fp if out is None else out.unionByName(fp)
-    return out
+        paths = builder.src.raw(name).inputFiles()
+        if paths:
+            files = builder.src.spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+            checksum = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).cast("string")
+            found.append(files.agg(F.lit(name).alias("source"), F.count("*").alias("files"), checksum.alias("checksum")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _settings_key(settings: ReportSettings) -> str:
@@ -228,12 +225,12 @@ def _changed_sources(spark: SparkSession, builder: ReportBuilder, warehouse: str
         before = read_mart(spark, warehouse, MANIFEST, "sources")
     except FileNotFoundError:
         return None
-    old = {r["source"]: (r["rows"], r["checksum"], r["settings"]) for r in before.collect()}
-    new = {r["source"]: (r["rows"], r["checksum"]) for r in source_fingerprints(builder).collect()}
-    key = _settings_key(settings)
-    if any(v[2] != key for v in old.values()):
+    rows = before.collect()
+    if any(r["settings"] != _settings_key(settings) for r in rows):
         return None
-    return {s for s, v in new.items() if s not in old or old[s][:2] != v}
+    old = {r["source"]: (r["files"], r["checksum"]) for r in rows}
+    new = {r["source"]: (r["files"], r["checksum"]) for r in source_fingerprints(builder).collect()}
+    return {s for s in old.keys() | new.keys() if old.get(s) != new.get(s)}
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str, warehouse: str,
