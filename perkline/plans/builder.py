@@ -7,11 +7,13 @@ a single time.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkline.plans import activity, api, cohorts, errors, finance, funnel, journeys, partner, timelines, user_status, vouchers
+from perkline.plans import activity, api, cohorts, errors, finance, funnel, journeys, members, partner, timelines
+from perkline.plans import user_status, vouchers
 from perkline.sources import key_tests, monitoring, quality
 from perkline.sources.schemas import SOURCE_NAMES
 from perkline.sources.staging import unknown_user_rows
@@ -94,7 +96,29 @@ class ReportBuilder:
     def cohort_retention(self) -> DataFrame:
         return cohorts.cohort_retention(self.src.user_events, self.src.transactions, self.settings.as_of)
 
+    @cached_property
+    def activation_funnel(self) -> DataFrame:
+        s = self.src
+        return cohorts.activation_funnel(s.user_events, s.card_adds, s.transactions, s.vouchers, self.settings.as_of)
+
+    # whole accounts; these read the raw tables, so that accounts without events count too
+    @cached_property
+    def member_profiles(self) -> DataFrame:
+        raw, midnight = self.src.raw, dt.datetime.combine(self.settings.as_of, dt.time())
+        return members.member_profiles(raw("users"), raw("user_events"), raw("card_adds"), raw("card_removals"), raw("transactions"),
+                                       raw("card_ownership"), raw("vouchers"), midnight, self.settings.profile_currency)
+
+    @cached_property
+    def linked_accounts(self) -> DataFrame:
+        raw = self.src.raw
+        return members.linked_accounts(raw("users"), raw("user_events"), raw("card_adds"), raw("transactions"), raw("card_ownership"))
+
     # finance
+    @cached_property
+    def revenue_restatements(self) -> DataFrame:
+        raw = self.src.raw
+        return finance.revenue_restatements(raw("transactions"), raw("card_adds"), raw("user_events"), self.settings.partner_channel)
+
     @cached_property
     def revenue_active_members(self) -> DataFrame:
         return finance.revenue_active_members(self.src.transactions, self.src.user_events,

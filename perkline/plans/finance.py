@@ -65,6 +65,34 @@ def monthly_spend_by_plan(transactions: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("buyers")))
 
 
+def revenue_restatements(transactions: DataFrame, card_adds: DataFrame, user_events: DataFrame, channel: str) -> DataFrame:
+    """How far each month's revenue-share figures moved after the month closed, because rows arrived late.
+
+    Takes all rows of the card adds and transactions, not only those of known users: when a user became known decides too.
+    ``final_value`` is the figure of ``revenue_active_members`` or ``revenue_new_cards``; ``first_value`` counts only what
+    had arrived, the user's own events included, before the next month began.  A row arrives when it was inserted or, if
+    that is not known, when it happened.  Both figures come from one pass, as each row carries the time from which it counted.
+    """
+    arrival = F.coalesce("inserted_date_time", "event_date_time")
+    registered = (F.col("event_type") == "CREATED") & (F.col("channel") == channel)
+    users = (user_events.where(F.col("event_type").isNotNull()).groupBy("user_id")
+             .agg(F.min(arrival).alias("known_from"), F.min(F.when(registered, arrival)).alias("partner_from")))
+    joined = ((F.col("channel") == channel) & F.col("auth_type").isin(*JOIN_AUTH_TYPES) & (F.col("event_type") == "SUCCESS"))
+
+    def counted(rows: DataFrame, report: str, name: str, member: str, since: str) -> DataFrame:
+        rows = rows.select("user_id", month_start("event_date_time").alias("month"), F.col(name).alias("name"),
+                           F.col(member).alias("member"), arrival.alias("arrived"))
+        rows = rows.join(users.where(F.col(since).isNotNull()).select("user_id", since), "user_id")
+        early = F.greatest("arrived", since) < F.add_months("month", 1).cast("timestamp_ntz")
+        members = rows.groupBy("month", "name", "member").agg(F.max(F.coalesce(early, F.lit(False))).alias("early"))
+        return members.groupBy(F.lit(report).alias("report"), "month", "name").agg(
+            F.count(F.when(F.col("early"), F.col("member"))).alias("first_value"), F.count("member").alias("final_value"))
+
+    both = counted(transactions, "revenue_active_members", "provider_slug", "loyalty_id", "partner_from").unionByName(
+        counted(card_adds.where(joined), "revenue_new_cards", "loyalty_plan_name", "loyalty_card_id", "known_from"))
+    return both.withColumn("change", F.col("final_value") - F.col("first_value"))
+
+
 _KNOWN = """
 WITH ue AS (SELECT * FROM user_events WHERE event_type IS NOT NULL),
 known AS (SELECT DISTINCT user_id FROM ue),
@@ -95,3 +123,21 @@ SELECT CAST(date_trunc('month', event_date_time) AS DATE) AS month, loyalty_plan
 FROM txn
 GROUP BY 1, 2, 3
 """
+
+REVENUE_RESTATEMENTS_SQL = """
+WITH ue AS (SELECT *, coalesce(inserted_date_time, event_date_time) AS arrived FROM user_events WHERE event_type IS NOT NULL),
+facts AS (
+    SELECT 'revenue_active_members' AS report, date_trunc('month', event_date_time)::DATE AS month, provider_slug AS name,
+           loyalty_id AS member, user_id, coalesce(inserted_date_time, event_date_time) AS arrived FROM transactions
+    UNION ALL
+    SELECT 'revenue_new_cards', date_trunc('month', event_date_time)::DATE, loyalty_plan_name, loyalty_card_id::VARCHAR, user_id,
+           coalesce(inserted_date_time, event_date_time) FROM card_adds
+    WHERE channel = 'MERIDIAN' AND auth_type IN ('JOIN', 'REGISTER') AND event_type = 'SUCCESS'),
+valid AS (SELECT f.*, u.arrived AS known FROM facts f JOIN ue u USING (user_id)
+          WHERE report = 'revenue_new_cards' OR (u.event_type = 'CREATED' AND u.channel = 'MERIDIAN')),
+final AS (SELECT report, month, name, count(DISTINCT member) AS n FROM valid GROUP BY ALL),
+first AS (SELECT report, month, name, count(DISTINCT member) AS n FROM valid
+          WHERE arrived < month + INTERVAL 1 MONTH AND known < month + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT l.report, l.month, l.name, coalesce(f.n, 0) AS first_value, l.n AS final_value, l.n - coalesce(f.n, 0) AS change
+FROM final l LEFT JOIN first f ON f.report = l.report AND f.month = l.month AND f.name IS NOT DISTINCT FROM l.name
+"""

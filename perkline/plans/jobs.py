@@ -214,6 +214,22 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return _open(spark, source_dir).cohort_retention
 
 
+def activation_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).activation_funnel
+
+
+def member_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).member_profiles
+
+
+def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).linked_accounts
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open(spark, source_dir).revenue_restatements
+
+
 def card_ownership_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return _open(spark, source_dir).card_ownership_overlaps
 

@@ -28,6 +28,8 @@ class ReportSettings:
     excluded_plans: tuple[str, ...] = ("Sandbox Rewards", "Pilot Perks")
     # Days without a purchase before a user counts as inactive or dormant.
     inactivity_days: int = 30
+    # The currency in which account profiles sum the spend.
+    profile_currency: str = "GBP"
     # Instant used by the point-in-time card ownership report.
     ownership_instant: dt.datetime = field(
         default_factory=lambda: dt.datetime(2024, 6, 30, 12, 0, 0)

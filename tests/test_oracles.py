@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from perkline.plans import activity, api, cohorts, errors, finance, jobs
+from perkline.plans import activity, api, cohorts, errors, finance, jobs, members
 from perkline.sources import key_tests, monitoring, quality, staging
 
 CASES = [
@@ -44,6 +44,9 @@ CASES = [
     (jobs.source_tests, key_tests.SOURCE_TESTS_SQL),
     (jobs.source_monitoring, monitoring.SOURCE_MONITORING_SQL),
     (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
+    (jobs.activation_funnel, cohorts.ACTIVATION_FUNNEL_SQL),
+    (jobs.member_profiles, members.MEMBER_PROFILES_SQL),
+    (jobs.revenue_restatements, finance.REVENUE_RESTATEMENTS_SQL),
 ]
 
 
@@ -82,7 +85,7 @@ def test_matches_oracle(spark, data_dir, duck, job, sql, scale):
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in (
     jobs.card_errors, jobs.transactions_enriched, jobs.validate_sources, jobs.source_tests, jobs.source_monitoring,
-    jobs.cohort_retention)], ids=lambda x: getattr(x, "__name__", "sql"))
+    jobs.cohort_retention, jobs.activation_funnel, jobs.member_profiles, jobs.revenue_restatements)], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_oracle_on_odd_rows(spark, data_dir, job, sql):
     folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):
