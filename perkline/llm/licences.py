@@ -4,11 +4,13 @@ A softmax regression over single words and pairs of words tells the licence fami
 trained on varied copies of public notices and on paragraphs of the corpus.  A paragraph that looks like a notice but
 fits no family well enough, by a limit set on notices kept back from training, is ``unknown``; so is one that shares too
 few words with the family's own notices.  Where a paragraph as a whole does not show a family, its passages around word
-pairs of the notices are judged by themselves, so a notice is found in paragraphs of any length.
+pairs of the notices are judged by themselves, so a notice is found in paragraphs of any length.  A paragraph is a line, but
+passages run on over line breaks until an empty line, so a notice that is wrapped over several lines is found whole.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,16 +32,46 @@ NOTICES = [
     ("mit", "This project is licensed under the terms of the MIT license."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction."),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+            "the Software."),
+    ("mit", "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO "
+            "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."),
     ("bsd", "Licensed under the BSD 3-Clause License."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met:"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+            "disclaimer."),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+            "products derived from this software without specific prior written permission."),
+    ("bsd", "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+            "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+            "PURPOSE ARE DISCLAIMED."),
+    ("isc", "Released under the ISC License."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("isc", "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING "
+            "ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions:"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."),
+    ("gfdl", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+             "Documentation License, Version 1.3 or any later version published by the Free Software Foundation."),
+    ("odbl", "This database is made available under the Open Database License."),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
             "option) any later version."),
     ("gpl", "Released under the GNU General Public License v2.0 or later (GPL-2.0-or-later)."),
+    ("gpl", "You should have received a copy of the GNU General Public License along with this program."),
     ("lgpl", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+             "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+             "option) any later version."),
     ("agpl", "Licensed under the GNU Affero General Public License, version 3."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+             "option) any later version."),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("cc-by", "Licensed under CC BY 4.0."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -83,22 +115,30 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def passages(column: pa.Array, known: np.ndarray) -> np.ndarray:
-    """Runs of word pairs that are in ``known`` (sorted hashes), one row each: paragraph, first and last byte of the run,
-    and first and last byte with the words around it."""
+    """Runs of word pairs that are in ``known`` (sorted hashes), one row each: first and last paragraph, first and last byte
+    of the run, and first and last byte with the words around it.  Runs are taken within paragraphs, and again across those
+    that no empty line parts."""
     data, offsets = column_bytes(column)
-    words, starts, ends, _ = word_hashes(data, offsets)
+    words, starts, ends, bounds = word_hashes(data, offsets)
     breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
     owner = np.searchsorted(breaks, starts, side="right") - 1
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])
-    at = np.flatnonzero((known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] == pairs)
-                        & (owner[1:] == owner[:-1]))
-    out = [np.zeros((0, 5), np.int64)]
-    for apart in APART if len(at) else ():
-        new = np.append(True, (np.diff(at) > apart) | (owner[at[1:]] != owner[at[:-1]]))
-        first, last = at[new], at[np.append(new[1:], True)] + 1
-        begin = np.maximum(first - AROUND, np.searchsorted(owner, owner[first]))
-        end = np.minimum(last + AROUND, np.searchsorted(owner, owner[first], side="right") - 1)
-        out.append(np.stack([owner[first], starts[first], ends[last], starts[begin], ends[end]], axis=1))
+    is_known = known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] == pairs
+    parted = np.diff(owner) > 1
+    parted[bounds[(bounds > 0) & (bounds < len(words))] - 1] = True
+    block = np.concatenate([np.zeros(min(len(words), 1), np.int64), np.cumsum(parted)])
+    out = [np.zeros((0, 6), np.int64)]
+    for unit in (owner, block):
+        at = np.flatnonzero(is_known & (unit[1:] == unit[:-1]))
+        for apart in APART if len(at) else ():
+            new = np.append(True, (np.diff(at) > apart) | (unit[at[1:]] != unit[at[:-1]]))
+            first, last = at[new], at[np.append(new[1:], True)] + 1
+            begin = np.maximum(first - AROUND, np.searchsorted(unit, unit[first]))
+            end = np.minimum(last + AROUND, np.searchsorted(unit, unit[first], side="right") - 1)
+            # A run within one paragraph keeps to it, whatever it was found in.
+            inside = (owner[first] == owner[last]) & (unit is block)
+            rows = np.stack([owner[first], owner[last], starts[first], ends[last], starts[begin], ends[end]], axis=1)
+            out.append(rows[~inside])
     return np.unique(np.concatenate(out), axis=0)
 
 
@@ -126,7 +166,6 @@ class NoticeModel:
         return max((2 * len(np.intersect1d(own, n, True)) / (len(own) + len(n)) for f, n in self.notices if f == family),
                    default=0.0)
 
-
     def judge(self, column: pa.Array, least: float) -> dict[int, tuple[str, float, float]]:
         """Family, probability and overlap of each paragraph that reads like a notice and has ``least`` overlap."""
         hashes, owner, sizes, _ = features(column)
@@ -145,25 +184,26 @@ class NoticeModel:
         return out
 
     def find(self, column: pa.Array) -> list[tuple[int, int, int, str, float, float]]:
-        """Paragraph, first and last byte, family, probability and overlap of all notices in the texts."""
+        """Paragraph, first and last byte, family, probability and overlap of all notices in the texts.
+
+        Of notices that overlap, one of a known family goes before an ``unknown`` one, then the one closest to its template.
+        """
         data, offsets = column_bytes(column)
         breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
         whole = self.judge(column, PLAIN_OVERLAP)
-        parts = [r for r in passages(column, self.keys).tolist() if whole.get(r[0], (UNKNOWN,))[0] == UNKNOWN]
-        judged = self.judge(pa.array([data[r[3]:r[4]].tobytes() for r in parts], pa.binary()), MIN_OVERLAP)
-        inside: dict[int, list] = {}
-        for i, found in sorted(judged.items(), key=lambda x: (x[1][0] == UNKNOWN, -x[1][2])):
-            p, first, last, begin, end = parts[i]
-            others = inside.setdefault(p, [])
-            if not any(first < b and a < last for a, b, _ in others):
-                others.append((first, last, (p, begin, end, *found)))
-        out = []
-        for p in sorted(whole.keys() | inside.keys()):
-            notices = [row for _, _, row in sorted(inside.get(p, []))]
-            if p in whole and all(row[3] == UNKNOWN for row in notices):
-                notices = [(p, int(breaks[p]), int(breaks[p + 1]), *whole[p])]
-            out += notices
-        return out
+        parts = [r for r in passages(column, self.keys).tolist()
+                 if r[0] != r[1] or whole.get(r[0], (UNKNOWN,))[0] == UNKNOWN]
+        texts = [data[r[4]:r[5]].tobytes().replace(b"\n", b" ") for r in parts]
+        judged = self.judge(pa.array(texts, pa.binary()), MIN_OVERLAP)
+        found = [(parts[i][0], *parts[i][2:], *verdict) for i, verdict in judged.items()]
+        found += [(p, *2 * (int(breaks[p]), int(breaks[p + 1])), *verdict) for p, verdict in whole.items()]
+        taken, out = [], []
+        for p, first, last, begin, end, *verdict in sorted(found, key=lambda row: (row[5] == UNKNOWN, -row[7], row[1], row[2])):
+            place = bisect_left(taken, (first, last))
+            if (place == 0 or taken[place - 1][1] <= first) and (place == len(taken) or taken[place][0] >= last):
+                taken.insert(place, (first, last))
+                out.append((p, begin, end, *verdict))
+        return sorted(out)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -218,9 +258,9 @@ def train(docs: DataFrame) -> NoticeModel:
 
 
 def licence_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
-    """Every paragraph that reads like a licence notice, and every notice within other paragraphs.
+    """Every paragraph that reads like a licence notice, and every notice within other paragraphs or across their lines.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  Returns ``doc_id``, ``paragraph`` (the line, from 0),
+    Takes ``doc_id`` and ``text``; other columns are ignored.  Returns ``doc_id``, ``paragraph`` (its first line, from 0),
     ``family``, ``probability``, ``overlap`` (with the family's closest notice) and ``text``: the paragraph, or the passage
     of it that is the notice.  NULL and empty texts have no notices; repeated rows are each searched.
     """

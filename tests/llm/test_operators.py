@@ -357,6 +357,45 @@ def test_licence_notices_inside_long_paragraphs(spark):
     assert got == [(90, 1, "mit"), (91, 0, "apache"), (92, 0, "apache"), (92, 0, "mit")]
 
 
+def test_licence_notices_over_several_lines(spark):
+    """Wrapped notices are found whole, as text and as a comment; their families are told apart."""
+    import textwrap
+
+    from perkline.llm.licences import NOTICES, licence_notices, train
+    rows = [(i, "\n".join(" ".join(words(100 * i + k, 12)) for k in range(5))) for i in range(40)]
+    long = [(family, notice) for family, notice in NOTICES if len(notice) > 150]
+    want = set()
+    for i, (family, notice) in enumerate(long):
+        lines = textwrap.wrap(notice, 75)
+        rows += [(100 + i, "\n".join(["Some title", "", *lines, "", "more text"])),
+                 (200 + i, "\n".join(["/*", *[" * " + line for line in lines], " */"]))]
+        want |= {(100 + i, 2, family), (200 + i, 1, family)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.paragraph, r.family) for r in licence_notices(docs, train(docs)).collect()]
+    assert len(long) > 8 and {"gpl", "isc"} <= {f for f, _ in long}
+    assert sorted(got) == sorted(want)
+
+
+def test_licence_notices_with_changed_words(spark):
+    """Of notices with one word in fifteen replaced, nine in ten keep their family; plain text stays clean."""
+    import random
+
+    from perkline.llm.licences import NOTICES, licence_notices, train
+    draw = random.Random(5)
+    plain = [(i, "\n".join(" ".join(words(100 * i + k, 12)) for k in range(5))) for i in range(60)]
+    altered, want = [], {}
+    for i in range(400):
+        family, notice = NOTICES[i % len(NOTICES)]
+        copy = [draw.choice(words(i, 20)) if draw.random() < 1 / 15 else w for w in notice.split()]
+        altered.append((1000 + i, "\n".join([" ".join(words(i, 9)), "", " ".join(copy)])))
+        want[1000 + i] = family
+    docs = spark.createDataFrame(plain + altered, "doc_id long, text string")
+    model = train(spark.createDataFrame(plain, "doc_id long, text string"))
+    got = [(r.doc_id, r.family) for r in licence_notices(docs, model).collect() if r.family != "unknown"]
+    right = sum(want.get(i) == family for i, family in got)
+    assert right / len(want) >= 0.9 and right / len(got) >= 0.95, (right, len(got), len(want))
+
+
 def test_empty_tables(spark, docs):
     from perkline.llm import contamination, language, line_dedup, near_duplicates, packing, repeated_passages, simhash
     none = docs.where("false")
