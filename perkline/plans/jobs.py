@@ -210,6 +210,10 @@ def source_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.monitor_sources(spark, source_dir, report_warehouse(spark))
 
 
+def lapse_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.score_lapse_risk(spark, source_dir, report_warehouse(spark))
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return _open(spark, source_dir).cohort_retention
 

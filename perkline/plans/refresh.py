@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from perkline.plans.builder import ReportBuilder
+from perkline.plans.lapse import lapse_risk
 from perkline.settings import DEPLOYMENT, ReportSettings
 from perkline.sources.monitoring import schema_changes
 from perkline.sources.readers import read_source_table
@@ -300,3 +301,12 @@ def monitor_sources(spark: SparkSession, source_dir: str, warehouse: str, settin
     write_mart(schema_changes(spark, source_dir), warehouse, QUALITY, "schema_changes")
     write_mart(ReportBuilder.open(spark, source_dir, settings).source_monitoring, warehouse, QUALITY, "source_monitoring")
     return read_mart(spark, warehouse, QUALITY, "source_monitoring")
+
+
+def score_lapse_risk(spark: SparkSession, source_dir: str, warehouse: str, settings: ReportSettings = DEPLOYMENT) -> DataFrame:
+    """Store the risk of each current buyer to stop, and how good such risks were for the latest period whose end is known."""
+    raw = ReportBuilder.open(spark, source_dir, settings).src.raw
+    risks, reached = lapse_risk(raw("transactions"), raw("user_events"), settings.lapse_as_of, settings.lapse_days)
+    write_mart(reached, warehouse, QUALITY, "lapse_risk")
+    write_mart(risks, warehouse, "campaigns", "lapse_risk")
+    return read_mart(spark, warehouse, "campaigns", "lapse_risk")

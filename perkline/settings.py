@@ -28,6 +28,9 @@ class ReportSettings:
     excluded_plans: tuple[str, ...] = ("Sandbox Rewards", "Pilot Perks")
     # Days without a purchase before a user counts as inactive or dormant.
     inactivity_days: int = 30
+    # The day on which buyers are scored for their risk to stop, and the days without a purchase that count as stopping.
+    lapse_as_of: dt.date = dt.date(2024, 9, 15)
+    lapse_days: int = 90
     # The currency in which account profiles sum the spend.
     profile_currency: str = "GBP"
     # Instant used by the point-in-time card ownership report.
