@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from perkline.plans import refresh
 from perkline.plans.builder import ReportBuilder
 from perkline.session import report_warehouse
+from perkline.sources.history import DELIVERED, load_histories
 from perkline.sources.readers import register_sources
 from perkline.sources.staging import SourceTables
 
 #: The catalog schema that holds the raw tables.
 SOURCE_SCHEMA = "wallet"
+#: Arrival dates that share a load where a history starts with years of deliveries.
+BACKLOG_DATES = 92
 
 
 def _open(spark: SparkSession, source_dir: str) -> ReportBuilder:
@@ -210,6 +213,12 @@ def source_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.monitor_sources(spark, source_dir, report_warehouse(spark))
 
 
+def source_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load what the sources delivered into their stored histories, and count what these hold."""
+    sources = SourceTables(spark, source_dir)
+    return load_histories(spark, {name: sources.raw(name) for name in DELIVERED}, report_warehouse(spark), BACKLOG_DATES)
+
+
 def lapse_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.score_lapse_risk(spark, source_dir, report_warehouse(spark))
 

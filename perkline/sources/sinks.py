@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkline.session import modified_at
+from perkline.session import modified_at, path_exists
 
 DEFAULT_AREA = "reports"
 VERSIONS = 3
@@ -62,6 +62,18 @@ def read_mart(spark: SparkSession, warehouse: str, area: str | None, table: str)
     return spark.read.parquet(path)
 
 
+def empty_older_versions(spark: SparkSession, warehouse: str, area: str | None, table: str) -> None:
+    """Leave no rows of a stored report but the current ones.  Queries still reading an older version fail.
+
+    An emptied version gets no ``_SUCCESS`` file, so it never becomes the current one.
+    """
+    *older, (_, current) = _versions(spark, warehouse, area, table)
+    for _, path in older:
+        if path_exists(spark, path):
+            (spark.read.parquet(current).limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+             .mode("overwrite").parquet(path))
+
+
 def publish_table(spark: SparkSession, area: str | None, table: str, path: str) -> str:
     """Let the catalog name ``area.table`` stand for the files at ``path``, and return the name.
 

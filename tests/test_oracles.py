@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from perkline.plans import activity, api, cohorts, errors, finance, jobs, members
-from perkline.sources import key_tests, monitoring, quality, staging
+from perkline.sources import history, key_tests, monitoring, quality, staging
 
 CASES = [
     (jobs.user_brands, activity.USER_BRANDS_SQL),
@@ -43,6 +43,7 @@ CASES = [
     (jobs.stage_users, staging.STAGE_USERS_SQL),
     (jobs.source_tests, key_tests.SOURCE_TESTS_SQL),
     (jobs.source_monitoring, monitoring.SOURCE_MONITORING_SQL),
+    (jobs.source_history, history.SOURCE_HISTORY_SQL),
     (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
     (jobs.activation_funnel, cohorts.ACTIVATION_FUNNEL_SQL),
     (jobs.member_profiles, members.MEMBER_PROFILES_SQL),
