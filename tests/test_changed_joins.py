@@ -10,7 +10,8 @@ from tests.sources import add, card, removal, ue, write_sources
 T = dt.datetime
 
 
-@pytest.mark.parametrize("report, removed", [("card_journey_combined", "join_deleted_state")])
+@pytest.mark.parametrize("report, removed", [("card_journey_combined", "join_deleted_state"),
+                                             ("card_journey_snapshot", "join_removed_state")])
 def test_report_stacks_without_shared_partitions(spark, scratch, report, removed):
     users, start = range(1, 31), T(2024, 12, 1, 9)
     folder = write_sources(
