@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from perkline.operators import events
 from perkline.plans import jobs
 from tests.sources import add, card, txn, ue, write_sources
 
@@ -26,6 +27,13 @@ def test_plan_statuses_are_not_merged_into_few_tasks(spark, folder, report):
     assert "REPARTITION_BY_NUM" in _plan(getattr(jobs, report)(spark, folder))
 
 
+def test_large_inputs_are_dealt_to_more_tasks(spark, folder, monkeypatch):
+    adds = jobs.stage_card_adds(spark, folder)
+    assert events.deal_out(adds, "user_id").rdd.getNumPartitions() == 4
+    monkeypatch.setattr(events, "INPUT_BYTES_OF_TASK", 100)
+    assert events.deal_out(adds, "user_id").rdd.getNumPartitions() > 20
+
+
 def test_funnel_finds_sign_ups_once(spark, folder):
     report = jobs.activation_funnel(spark, folder)
     assert _plan(report).count("EqualTo(event_type,CREATED)") == 1
