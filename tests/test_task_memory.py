@@ -1,6 +1,7 @@
 """Reports with many sorts in a row keep each task small: fixed shuffle partitions, and no input worked out repeatedly."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -34,6 +35,12 @@ def test_large_inputs_are_dealt_to_more_tasks(spark, folder, monkeypatch):
     assert events.deal_out(adds, "user_id").rdd.getNumPartitions() > 20
 
 
+def test_daily_plan_registrations_use_more_tasks_for_large_inputs(spark, folder, monkeypatch):
+    monkeypatch.setattr(events, "INPUT_BYTES_OF_TASK", 100)
+    dealt = re.findall(r"hashpartitioning\(user_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", _plan(jobs.plan_registrations_daily(spark, folder)))
+    assert dealt and min(map(int, dealt)) > 20
+
+
 def test_funnel_finds_sign_ups_once(spark, folder):
     report = jobs.activation_funnel(spark, folder)
     assert _plan(report).count("EqualTo(event_type,CREATED)") == 1
