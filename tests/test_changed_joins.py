@@ -25,3 +25,22 @@ def test_report_stacks_without_shared_partitions(spark, scratch, report, removed
     assert "Exchange" in plan[:plan.index("Union")]
     rows = {r.date: r for r in report.collect()}
     assert (rows[dt.date(2024, 12, 10)][removed], rows[dt.date(2024, 12, 10)].join_success_state) == (3, 27)
+
+
+def test_journey_events_are_dealt_anew_after_stacking(spark, scratch):
+    start = T(2024, 12, 1)
+    folder = write_sources(spark, scratch, user_events=[ue(u, start, "CREATED") for u in range(3000)],
+                           card_adds=[add(u, u, start, "SUCCESS") for u in range(3000)], card_removals=[removal(1, 1, start)])
+    # Only the removals are small enough to be broadcast, and the session lets a union keep the partitions that its inputs share.
+    eager = {"spark.sql.autoBroadcastJoinThreshold": "2000", "spark.sql.unionOutputPartitioning": "true"}
+    events = jobs.join_journey_events(spark, folder)
+    before = {name: spark.conf.get(name) for name in eager}
+    try:
+        for name, value in eager.items():
+            spark.conf.set(name, value)
+        plan = events._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert "Exchange" in plan[:plan.index("Union")]
