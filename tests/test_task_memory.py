@@ -41,6 +41,18 @@ def test_daily_plan_registrations_use_more_tasks_for_large_inputs(spark, folder,
     assert dealt and min(map(int, dealt)) > 20
 
 
+@pytest.mark.parametrize("given, used", [("64MB", 16 << 20), ("8m", "8m")])
+def test_reports_merge_little_data_for_one_task(spark, folder, given, used):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, given)
+        jobs.card_holders_running(spark, folder)
+        assert spark.conf.get(size) == str(used)
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_funnel_finds_sign_ups_once(spark, folder):
     report = jobs.activation_funnel(spark, folder)
     assert _plan(report).count("EqualTo(event_type,CREATED)") == 1
