@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from perkline import session
 from perkline.operators import events
 from perkline.plans import jobs
 from tests.sources import add, card, txn, ue, write_sources
@@ -53,6 +54,15 @@ def test_reports_merge_little_data_for_one_task(spark, folder, given, used):
         spark.conf.set(size, before)
 
 
+def test_reports_shuffle_large_sources_into_more_parts(spark, folder, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_BYTES_OF_TASK", 100)
+    try:
+        parts = re.findall(r"hashpartitioning\(.*?, (\d+)\), ENSURE_REQUIREMENTS", _plan(jobs.user_status_history(spark, folder)))
+        assert parts and min(map(int, parts)) > 20
+    finally:
+        spark.conf.unset(session.FIRST_PARTITIONS_CONF)
+
+
 def test_funnel_finds_sign_ups_once(spark, folder):
     report = jobs.activation_funnel(spark, folder)
     assert _plan(report).count("EqualTo(event_type,CREATED)") == 1
